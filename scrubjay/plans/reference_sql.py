@@ -1,0 +1,31 @@
+"""DuckDB SQL stating what a job returns, used to test the Spark jobs.
+
+Each ``sql/<job>.sql`` file computes one job's result over the tables
+registered as views under their own names.  A file whose first line is
+``-- with: <name>`` continues the CTE list of ``sql/<name>.sql``.  Dates are
+taken from ``CURRENT_DATE``, matching the jobs' default of the run date.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def _read(name: str) -> str:
+    return (resources.files("scrubjay.plans") / "sql" / f"{name}.sql").read_text()
+
+
+def reference_sql(name: str) -> str:
+    """The SQL of job ``name``, with any CTE prelude it builds on."""
+    text = _read(name)
+    first = text.splitlines()[0] if text else ""
+    if first.startswith("-- with:"):
+        prelude = first.split(":", 1)[1].strip()
+        return _read(prelude) + "\n" + text
+    return text
+
+
+def available() -> list[str]:
+    folder = resources.files("scrubjay.plans") / "sql"
+    return sorted(p.name[:-4] for p in folder.iterdir()
+                  if p.name.endswith(".sql") and not p.name.startswith("_"))

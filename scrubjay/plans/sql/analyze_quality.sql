@@ -1,0 +1,8 @@
+SELECT 'users' AS table_name, count(*) AS total_rows,
+       count(*) FILTER (WHERE auth_id IS NULL) AS null_auth_id,
+       count(*) FILTER (WHERE full_name IS NULL OR trim(full_name, ' ') = '') AS null_full_name,
+       count(*) FILTER (WHERE username IS NULL OR trim(username, ' ') = '') AS null_username,
+       count(*) FILTER (WHERE phone_number IS NULL OR trim(phone_number, ' ') = '') AS null_phone,
+       (SELECT count(*) FROM users x JOIN auth a ON x.auth_id = a.id
+        WHERE a.email IS NOT NULL AND NOT regexp_full_match(a.email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}')) AS invalid_emails
+FROM users

@@ -1,0 +1,4 @@
+SELECT id, username, birth_date,
+       CASE WHEN birth_date > CURRENT_DATE THEN 'Future Date' ELSE 'Too Old' END AS date_status
+FROM users WHERE birth_date > CURRENT_DATE OR birth_date < DATE '1900-01-01'
+ORDER BY id LIMIT 5

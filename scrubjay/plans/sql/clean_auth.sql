@@ -1,0 +1,2 @@
+-- with: _clean_prelude
+SELECT id, email, password, created_at, updated_at FROM c_auth

@@ -1,0 +1,2 @@
+SELECT * REPLACE (nullif(trim(bio, ' '), '') AS bio, nullif(trim(long_bio, ' '), '') AS long_bio)
+FROM users

@@ -1,0 +1,6 @@
+-- with: _clean_prelude
+SELECT 'auth' AS table_name, id FROM c_auth
+UNION ALL SELECT 'users', id FROM c_users
+UNION ALL SELECT 'user_roles', id FROM c_roles
+UNION ALL SELECT 'user_divisions', id FROM c_divisions
+UNION ALL SELECT 'user_logs', id FROM c_logs

@@ -1,0 +1,2 @@
+-- with: _clean_prelude
+SELECT id, user_id, division_name, created_at FROM c_divisions

@@ -1,0 +1,2 @@
+-- with: _clean_prelude
+SELECT id, user_id, action, created_at FROM c_logs

@@ -1,0 +1,2 @@
+-- with: _clean_prelude
+SELECT id, user_id, role, created_at FROM c_roles

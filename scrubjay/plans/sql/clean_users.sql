@@ -1,0 +1,4 @@
+-- with: _clean_prelude
+SELECT id, auth_id, full_name, username, birth_date, bio, long_bio, profile_json, address,
+       phone_number, created_at, updated_at
+FROM c_users

@@ -1,0 +1,17 @@
+-- with: _clean_prelude
+SELECT 'auth' AS table_name, id, 'invalid_email' AS removed_by FROM auth
+  WHERE id NOT IN (SELECT id FROM a2)
+UNION ALL SELECT 'auth', id, 'duplicate_email' FROM a2 WHERE id NOT IN (SELECT id FROM c_auth)
+UNION ALL SELECT 'users', id, 'orphan_user' FROM users WHERE id NOT IN (SELECT id FROM u2)
+UNION ALL SELECT 'users', id, 'duplicate_username' FROM u2 WHERE id NOT IN (SELECT id FROM u3)
+UNION ALL SELECT 'users', id, 'incomplete_user' FROM u3 WHERE id NOT IN (SELECT id FROM c_users)
+UNION ALL SELECT 'user_roles', id, 'bad_reference_or_blank' FROM user_roles
+  WHERE id NOT IN (SELECT id FROM r1)
+UNION ALL SELECT 'user_roles', id, 'duplicate_assignment' FROM r2
+  WHERE id NOT IN (SELECT id FROM c_roles)
+UNION ALL SELECT 'user_divisions', id, 'bad_reference_or_blank' FROM user_divisions
+  WHERE id NOT IN (SELECT id FROM d1)
+UNION ALL SELECT 'user_divisions', id, 'duplicate_assignment' FROM d2
+  WHERE id NOT IN (SELECT id FROM c_divisions)
+UNION ALL SELECT 'user_logs', id, 'bad_reference_or_blank' FROM user_logs
+  WHERE id NOT IN (SELECT id FROM l1)

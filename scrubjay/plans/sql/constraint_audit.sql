@@ -1,0 +1,39 @@
+SELECT 'auth' AS table_name, 'PRIMARY KEY' AS constraint_type, 'id' AS column_name,
+       (SELECT count(*) FROM auth WHERE id IS NULL OR id IN (SELECT id FROM auth GROUP BY id HAVING count(*) > 1)) AS violations
+UNION ALL SELECT 'users', 'PRIMARY KEY', 'id',
+       (SELECT count(*) FROM users WHERE id IS NULL OR id IN (SELECT id FROM users GROUP BY id HAVING count(*) > 1))
+UNION ALL SELECT 'user_roles', 'PRIMARY KEY', 'id',
+       (SELECT count(*) FROM user_roles WHERE id IS NULL OR id IN (SELECT id FROM user_roles GROUP BY id HAVING count(*) > 1))
+UNION ALL SELECT 'user_divisions', 'PRIMARY KEY', 'id',
+       (SELECT count(*) FROM user_divisions WHERE id IS NULL OR id IN (SELECT id FROM user_divisions GROUP BY id HAVING count(*) > 1))
+UNION ALL SELECT 'user_logs', 'PRIMARY KEY', 'id',
+       (SELECT count(*) FROM user_logs WHERE id IS NULL OR id IN (SELECT id FROM user_logs GROUP BY id HAVING count(*) > 1))
+UNION ALL SELECT 'auth', 'UNIQUE', 'email',
+       (SELECT count(*) FROM auth WHERE email IN (SELECT email FROM auth GROUP BY email HAVING count(*) > 1))
+UNION ALL SELECT 'users', 'UNIQUE', 'username',
+       (SELECT count(*) FROM users WHERE username IN (SELECT username FROM users GROUP BY username HAVING count(*) > 1))
+UNION ALL SELECT 'auth', 'NOT NULL', 'email', (SELECT count(*) FROM auth WHERE email IS NULL)
+UNION ALL SELECT 'auth', 'NOT NULL', 'password', (SELECT count(*) FROM auth WHERE password IS NULL)
+UNION ALL SELECT 'users', 'NOT NULL', 'full_name', (SELECT count(*) FROM users WHERE full_name IS NULL)
+UNION ALL SELECT 'users', 'NOT NULL', 'username', (SELECT count(*) FROM users WHERE username IS NULL)
+UNION ALL SELECT 'user_roles', 'NOT NULL', 'role', (SELECT count(*) FROM user_roles WHERE role IS NULL)
+UNION ALL SELECT 'user_logs', 'NOT NULL', 'action', (SELECT count(*) FROM user_logs WHERE action IS NULL)
+UNION ALL SELECT 'user_divisions', 'NOT NULL', 'division_name', (SELECT count(*) FROM user_divisions WHERE division_name IS NULL)
+UNION ALL SELECT 'users', 'FOREIGN KEY', 'auth_id',
+       (SELECT count(*) FROM users u WHERE u.auth_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM auth a WHERE a.id = u.auth_id))
+UNION ALL SELECT 'user_roles', 'FOREIGN KEY', 'user_id',
+       (SELECT count(*) FROM user_roles c WHERE c.user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users p WHERE p.id = c.user_id))
+UNION ALL SELECT 'user_logs', 'FOREIGN KEY', 'user_id',
+       (SELECT count(*) FROM user_logs c WHERE c.user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users p WHERE p.id = c.user_id))
+UNION ALL SELECT 'user_divisions', 'FOREIGN KEY', 'user_id',
+       (SELECT count(*) FROM user_divisions c WHERE c.user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users p WHERE p.id = c.user_id))
+UNION ALL SELECT 'auth', 'LENGTH', 'email', (SELECT count(*) FROM auth WHERE length(email) > 100)
+UNION ALL SELECT 'auth', 'LENGTH', 'password', (SELECT count(*) FROM auth WHERE length(password) > 255)
+UNION ALL SELECT 'users', 'LENGTH', 'full_name', (SELECT count(*) FROM users WHERE length(full_name) > 100)
+UNION ALL SELECT 'users', 'LENGTH', 'username', (SELECT count(*) FROM users WHERE length(username) > 50)
+UNION ALL SELECT 'users', 'LENGTH', 'phone_number', (SELECT count(*) FROM users WHERE length(phone_number) > 20)
+UNION ALL SELECT 'user_roles', 'LENGTH', 'role', (SELECT count(*) FROM user_roles WHERE length(role) > 50)
+UNION ALL SELECT 'user_logs', 'LENGTH', 'action', (SELECT count(*) FROM user_logs WHERE length(action) > 100)
+UNION ALL SELECT 'user_divisions', 'LENGTH', 'division_name', (SELECT count(*) FROM user_divisions WHERE length(division_name) > 100)
+UNION ALL SELECT 'users', 'JSON', 'profile_json',
+       (SELECT count(*) FROM users WHERE profile_json IS NOT NULL AND NOT json_valid(profile_json))

@@ -1,0 +1,2 @@
+SELECT * FROM user_divisions
+WHERE (user_id NOT IN (SELECT id FROM users) OR division_name IS NULL OR trim(division_name, ' ') = '') IS NOT TRUE

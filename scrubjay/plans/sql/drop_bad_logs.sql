@@ -1,0 +1,2 @@
+SELECT * FROM user_logs
+WHERE (user_id NOT IN (SELECT id FROM users) OR action IS NULL OR trim(action, ' ') = '') IS NOT TRUE

@@ -1,0 +1,2 @@
+SELECT * FROM user_roles
+WHERE (user_id NOT IN (SELECT id FROM users) OR role IS NULL OR trim(role, ' ') = '') IS NOT TRUE

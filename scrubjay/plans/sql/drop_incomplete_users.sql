@@ -1,0 +1,3 @@
+SELECT * FROM users
+WHERE NOT (full_name IS NULL OR trim(full_name, ' ') = '' OR username IS NULL
+           OR trim(username, ' ') = '')

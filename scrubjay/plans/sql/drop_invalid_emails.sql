@@ -1,0 +1,2 @@
+SELECT * FROM auth
+WHERE (email IS NULL OR email = '' OR NOT regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}')) IS NOT TRUE

@@ -1,0 +1 @@
+SELECT * FROM users WHERE auth_id IN (SELECT id FROM auth)

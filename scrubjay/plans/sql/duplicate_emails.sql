@@ -1,0 +1,3 @@
+SELECT a.email, count(*) AS duplicate_count
+FROM users u JOIN auth a ON u.auth_id = a.id
+WHERE a.email IS NOT NULL GROUP BY a.email HAVING count(*) > 1

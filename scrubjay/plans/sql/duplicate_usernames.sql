@@ -1,0 +1,2 @@
+SELECT username, count(*) AS duplicate_count FROM users
+WHERE username IS NOT NULL GROUP BY username HAVING count(*) > 1

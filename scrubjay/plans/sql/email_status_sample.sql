@@ -1,0 +1,4 @@
+SELECT u.id, u.username, a.email, 'Invalid' AS email_status
+FROM users u JOIN auth a ON u.auth_id = a.id
+WHERE a.email IS NOT NULL AND NOT regexp_full_match(a.email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}')
+ORDER BY u.id LIMIT 5

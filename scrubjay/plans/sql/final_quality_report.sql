@@ -1,0 +1,10 @@
+-- with: _clean_prelude
+SELECT 'FINAL REPORT' AS report_type, 'users' AS table_name,
+       count(*) AS total_clean_rows,
+       count(*) FILTER (WHERE auth_id IS NULL) AS remaining_null_auth_id,
+       count(*) FILTER (WHERE full_name IS NULL OR trim(full_name, ' ') = '') AS remaining_null_full_name,
+       count(*) FILTER (WHERE username IS NULL OR trim(username, ' ') = '') AS remaining_null_username,
+       count(*) FILTER (WHERE phone_number IS NOT NULL
+                        AND NOT regexp_full_match(phone_number, '\+?[0-9]{10,15}')) AS invalid_phone_numbers,
+       count(*) FILTER (WHERE birth_date > CURRENT_DATE OR birth_date < DATE '1900-01-01') AS invalid_birth_dates
+FROM c_users

@@ -1,0 +1,2 @@
+SELECT id, username, birth_date FROM users
+WHERE birth_date > CURRENT_DATE OR birth_date < DATE '1900-01-01'

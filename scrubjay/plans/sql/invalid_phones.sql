@@ -1,0 +1,2 @@
+SELECT id, username, phone_number FROM users
+WHERE phone_number IS NOT NULL AND NOT regexp_full_match(phone_number, '\+?[0-9]{10,15}')

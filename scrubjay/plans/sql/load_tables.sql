@@ -1,0 +1,5 @@
+SELECT 'auth' AS table_name, count(*) AS row_count FROM auth
+UNION ALL SELECT 'users', count(*) FROM users
+UNION ALL SELECT 'user_roles', count(*) FROM user_roles
+UNION ALL SELECT 'user_divisions', count(*) FROM user_divisions
+UNION ALL SELECT 'user_logs', count(*) FROM user_logs

@@ -1,0 +1 @@
+SELECT id, user_id, lower(trim(action, ' ')) AS action, created_at FROM user_logs

@@ -1,0 +1,4 @@
+SELECT id, user_id,
+       trim(regexp_replace(division_name, '[ \t\n\x0B\f\r]+', ' ', 'g'), ' ') AS division_name,
+       created_at
+FROM user_divisions

@@ -1,0 +1 @@
+SELECT id, lower(trim(email, ' ')) AS email, password, created_at, updated_at FROM auth

@@ -1,0 +1,2 @@
+SELECT * REPLACE (trim(regexp_replace(full_name, '[ \t\n\x0B\f\r]+', ' ', 'g'), ' ') AS full_name)
+FROM users

@@ -1,0 +1 @@
+SELECT id, user_id, lower(trim(role, ' ')) AS role, created_at FROM user_roles

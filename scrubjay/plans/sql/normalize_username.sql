@@ -1,0 +1 @@
+SELECT * REPLACE (lower(trim(username, ' ')) AS username) FROM users

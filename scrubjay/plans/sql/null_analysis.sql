@@ -1,0 +1,5 @@
+SELECT count(*) FILTER (WHERE auth_id IS NULL) AS null_auth_id,
+       count(*) FILTER (WHERE full_name IS NULL OR trim(full_name, ' ') = '') AS null_full_name,
+       count(*) FILTER (WHERE username IS NULL OR trim(username, ' ') = '') AS null_username,
+       count(*) FILTER (WHERE phone_number IS NULL OR trim(phone_number, ' ') = '') AS null_phone
+FROM users

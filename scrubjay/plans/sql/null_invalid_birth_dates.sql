@@ -1,0 +1,2 @@
+SELECT * REPLACE (CASE WHEN birth_date > CURRENT_DATE OR birth_date < DATE '1900-01-01'
+                       THEN NULL ELSE birth_date END AS birth_date) FROM users

@@ -1,0 +1,8 @@
+SELECT 'users' AS table_name, count(*) AS total_rows,
+       count(*) FILTER (WHERE u.auth_id IS NULL) AS null_auth_id,
+       count(*) FILTER (WHERE u.full_name IS NULL OR trim(u.full_name, ' ') = '') AS null_full_name,
+       count(*) FILTER (WHERE u.username IS NULL OR trim(u.username, ' ') = '') AS null_username,
+       count(*) FILTER (WHERE u.birth_date IS NULL) AS null_birth_date,
+       count(*) FILTER (WHERE u.phone_number IS NULL OR trim(u.phone_number, ' ') = '') AS null_phone,
+       count(*) FILTER (WHERE a.id IS NULL OR a.email IS NULL OR trim(a.email, ' ') = '') AS null_email
+FROM users u LEFT JOIN auth a ON u.auth_id = a.id

@@ -1,0 +1,2 @@
+SELECT * REPLACE (CASE WHEN length(regexp_replace(phone_number, '[^0-9]', '', 'g')) >= 10
+                       THEN phone_number END AS phone_number) FROM users

@@ -1,0 +1,2 @@
+SELECT u.id, u.username, u.auth_id FROM users u
+WHERE NOT EXISTS (SELECT 1 FROM auth a WHERE a.id = u.auth_id)

@@ -1,0 +1,3 @@
+SELECT id, username, phone_number, 'Invalid' AS phone_status FROM users
+WHERE phone_number IS NOT NULL AND NOT regexp_full_match(phone_number, '\+?[0-9]{10,15}')
+ORDER BY id LIMIT 5

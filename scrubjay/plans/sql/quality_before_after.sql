@@ -1,0 +1,29 @@
+-- with: _clean_prelude
+, before_m AS (
+  SELECT count(*) AS total_rows,
+         count(*) FILTER (WHERE auth_id IS NULL) AS null_auth_id,
+         count(*) FILTER (WHERE full_name IS NULL OR trim(full_name, ' ') = '') AS null_full_name,
+         count(*) FILTER (WHERE username IS NULL OR trim(username, ' ') = '') AS null_username,
+         count(*) FILTER (WHERE phone_number IS NULL OR trim(phone_number, ' ') = '') AS null_phone,
+         (SELECT count(*) FROM users x JOIN auth y ON x.auth_id = y.id
+          WHERE y.email IS NOT NULL AND NOT regexp_full_match(y.email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}')) AS invalid_emails
+  FROM users
+), after_m AS (
+  SELECT count(*) AS total_rows,
+         count(*) FILTER (WHERE auth_id IS NULL) AS null_auth_id,
+         count(*) FILTER (WHERE full_name IS NULL OR trim(full_name, ' ') = '') AS null_full_name,
+         count(*) FILTER (WHERE username IS NULL OR trim(username, ' ') = '') AS null_username,
+         count(*) FILTER (WHERE phone_number IS NULL OR trim(phone_number, ' ') = '') AS null_phone,
+         (SELECT count(*) FROM c_users x JOIN c_auth y ON x.auth_id = y.id
+          WHERE y.email IS NOT NULL AND NOT regexp_full_match(y.email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}')) AS invalid_emails
+  FROM c_users
+)
+SELECT m.measure,
+       CASE m.measure WHEN 'total_rows' THEN b.total_rows WHEN 'null_auth_id' THEN b.null_auth_id
+         WHEN 'null_full_name' THEN b.null_full_name WHEN 'null_username' THEN b.null_username
+         WHEN 'null_phone' THEN b.null_phone ELSE b.invalid_emails END AS before_value,
+       CASE m.measure WHEN 'total_rows' THEN a.total_rows WHEN 'null_auth_id' THEN a.null_auth_id
+         WHEN 'null_full_name' THEN a.null_full_name WHEN 'null_username' THEN a.null_username
+         WHEN 'null_phone' THEN a.null_phone ELSE a.invalid_emails END AS after_value
+FROM (VALUES ('total_rows'), ('null_auth_id'), ('null_full_name'), ('null_username'),
+             ('null_phone'), ('invalid_emails')) m(measure), before_m b, after_m a

@@ -1,0 +1,56 @@
+-- One row per column; secrets (auth.password) are left out.
+SELECT 'auth' AS table_name, 'id' AS column_name, count(*) AS row_count, count(*) - count(id) AS null_count, count(DISTINCT id) AS distinct_count, CAST(min(id) AS VARCHAR) AS min_value, CAST(max(id) AS VARCHAR) AS max_value FROM auth
+UNION ALL
+SELECT 'auth' AS table_name, 'email' AS column_name, count(*) AS row_count, count(*) - count(email) AS null_count, count(DISTINCT email) AS distinct_count, CAST(min(email) AS VARCHAR) AS min_value, CAST(max(email) AS VARCHAR) AS max_value FROM auth
+UNION ALL
+SELECT 'auth' AS table_name, 'created_at' AS column_name, count(*) AS row_count, count(*) - count(created_at) AS null_count, count(DISTINCT created_at) AS distinct_count, strftime(min(created_at), '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond(min(created_at)) % 1000000 = 0 THEN '' ELSE '.' || rtrim(lpad(CAST(microsecond(min(created_at)) % 1000000 AS VARCHAR), 6, '0'), '0') END AS min_value, strftime(max(created_at), '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond(max(created_at)) % 1000000 = 0 THEN '' ELSE '.' || rtrim(lpad(CAST(microsecond(max(created_at)) % 1000000 AS VARCHAR), 6, '0'), '0') END AS max_value FROM auth
+UNION ALL
+SELECT 'auth' AS table_name, 'updated_at' AS column_name, count(*) AS row_count, count(*) - count(updated_at) AS null_count, count(DISTINCT updated_at) AS distinct_count, strftime(min(updated_at), '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond(min(updated_at)) % 1000000 = 0 THEN '' ELSE '.' || rtrim(lpad(CAST(microsecond(min(updated_at)) % 1000000 AS VARCHAR), 6, '0'), '0') END AS min_value, strftime(max(updated_at), '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond(max(updated_at)) % 1000000 = 0 THEN '' ELSE '.' || rtrim(lpad(CAST(microsecond(max(updated_at)) % 1000000 AS VARCHAR), 6, '0'), '0') END AS max_value FROM auth
+UNION ALL
+SELECT 'users' AS table_name, 'id' AS column_name, count(*) AS row_count, count(*) - count(id) AS null_count, count(DISTINCT id) AS distinct_count, CAST(min(id) AS VARCHAR) AS min_value, CAST(max(id) AS VARCHAR) AS max_value FROM users
+UNION ALL
+SELECT 'users' AS table_name, 'auth_id' AS column_name, count(*) AS row_count, count(*) - count(auth_id) AS null_count, count(DISTINCT auth_id) AS distinct_count, CAST(min(auth_id) AS VARCHAR) AS min_value, CAST(max(auth_id) AS VARCHAR) AS max_value FROM users
+UNION ALL
+SELECT 'users' AS table_name, 'full_name' AS column_name, count(*) AS row_count, count(*) - count(full_name) AS null_count, count(DISTINCT full_name) AS distinct_count, CAST(min(full_name) AS VARCHAR) AS min_value, CAST(max(full_name) AS VARCHAR) AS max_value FROM users
+UNION ALL
+SELECT 'users' AS table_name, 'username' AS column_name, count(*) AS row_count, count(*) - count(username) AS null_count, count(DISTINCT username) AS distinct_count, CAST(min(username) AS VARCHAR) AS min_value, CAST(max(username) AS VARCHAR) AS max_value FROM users
+UNION ALL
+SELECT 'users' AS table_name, 'birth_date' AS column_name, count(*) AS row_count, count(*) - count(birth_date) AS null_count, count(DISTINCT birth_date) AS distinct_count, strftime(min(birth_date), '%Y-%m-%d') AS min_value, strftime(max(birth_date), '%Y-%m-%d') AS max_value FROM users
+UNION ALL
+SELECT 'users' AS table_name, 'bio' AS column_name, count(*) AS row_count, count(*) - count(bio) AS null_count, count(DISTINCT bio) AS distinct_count, CAST(min(bio) AS VARCHAR) AS min_value, CAST(max(bio) AS VARCHAR) AS max_value FROM users
+UNION ALL
+SELECT 'users' AS table_name, 'long_bio' AS column_name, count(*) AS row_count, count(*) - count(long_bio) AS null_count, count(DISTINCT long_bio) AS distinct_count, CAST(min(long_bio) AS VARCHAR) AS min_value, CAST(max(long_bio) AS VARCHAR) AS max_value FROM users
+UNION ALL
+SELECT 'users' AS table_name, 'profile_json' AS column_name, count(*) AS row_count, count(*) - count(profile_json) AS null_count, count(DISTINCT profile_json) AS distinct_count, CAST(min(profile_json) AS VARCHAR) AS min_value, CAST(max(profile_json) AS VARCHAR) AS max_value FROM users
+UNION ALL
+SELECT 'users' AS table_name, 'address' AS column_name, count(*) AS row_count, count(*) - count(address) AS null_count, count(DISTINCT address) AS distinct_count, CAST(min(address) AS VARCHAR) AS min_value, CAST(max(address) AS VARCHAR) AS max_value FROM users
+UNION ALL
+SELECT 'users' AS table_name, 'phone_number' AS column_name, count(*) AS row_count, count(*) - count(phone_number) AS null_count, count(DISTINCT phone_number) AS distinct_count, CAST(min(phone_number) AS VARCHAR) AS min_value, CAST(max(phone_number) AS VARCHAR) AS max_value FROM users
+UNION ALL
+SELECT 'users' AS table_name, 'created_at' AS column_name, count(*) AS row_count, count(*) - count(created_at) AS null_count, count(DISTINCT created_at) AS distinct_count, strftime(min(created_at), '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond(min(created_at)) % 1000000 = 0 THEN '' ELSE '.' || rtrim(lpad(CAST(microsecond(min(created_at)) % 1000000 AS VARCHAR), 6, '0'), '0') END AS min_value, strftime(max(created_at), '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond(max(created_at)) % 1000000 = 0 THEN '' ELSE '.' || rtrim(lpad(CAST(microsecond(max(created_at)) % 1000000 AS VARCHAR), 6, '0'), '0') END AS max_value FROM users
+UNION ALL
+SELECT 'users' AS table_name, 'updated_at' AS column_name, count(*) AS row_count, count(*) - count(updated_at) AS null_count, count(DISTINCT updated_at) AS distinct_count, strftime(min(updated_at), '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond(min(updated_at)) % 1000000 = 0 THEN '' ELSE '.' || rtrim(lpad(CAST(microsecond(min(updated_at)) % 1000000 AS VARCHAR), 6, '0'), '0') END AS min_value, strftime(max(updated_at), '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond(max(updated_at)) % 1000000 = 0 THEN '' ELSE '.' || rtrim(lpad(CAST(microsecond(max(updated_at)) % 1000000 AS VARCHAR), 6, '0'), '0') END AS max_value FROM users
+UNION ALL
+SELECT 'user_roles' AS table_name, 'id' AS column_name, count(*) AS row_count, count(*) - count(id) AS null_count, count(DISTINCT id) AS distinct_count, CAST(min(id) AS VARCHAR) AS min_value, CAST(max(id) AS VARCHAR) AS max_value FROM user_roles
+UNION ALL
+SELECT 'user_roles' AS table_name, 'user_id' AS column_name, count(*) AS row_count, count(*) - count(user_id) AS null_count, count(DISTINCT user_id) AS distinct_count, CAST(min(user_id) AS VARCHAR) AS min_value, CAST(max(user_id) AS VARCHAR) AS max_value FROM user_roles
+UNION ALL
+SELECT 'user_roles' AS table_name, 'role' AS column_name, count(*) AS row_count, count(*) - count(role) AS null_count, count(DISTINCT role) AS distinct_count, CAST(min(role) AS VARCHAR) AS min_value, CAST(max(role) AS VARCHAR) AS max_value FROM user_roles
+UNION ALL
+SELECT 'user_roles' AS table_name, 'created_at' AS column_name, count(*) AS row_count, count(*) - count(created_at) AS null_count, count(DISTINCT created_at) AS distinct_count, strftime(min(created_at), '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond(min(created_at)) % 1000000 = 0 THEN '' ELSE '.' || rtrim(lpad(CAST(microsecond(min(created_at)) % 1000000 AS VARCHAR), 6, '0'), '0') END AS min_value, strftime(max(created_at), '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond(max(created_at)) % 1000000 = 0 THEN '' ELSE '.' || rtrim(lpad(CAST(microsecond(max(created_at)) % 1000000 AS VARCHAR), 6, '0'), '0') END AS max_value FROM user_roles
+UNION ALL
+SELECT 'user_divisions' AS table_name, 'id' AS column_name, count(*) AS row_count, count(*) - count(id) AS null_count, count(DISTINCT id) AS distinct_count, CAST(min(id) AS VARCHAR) AS min_value, CAST(max(id) AS VARCHAR) AS max_value FROM user_divisions
+UNION ALL
+SELECT 'user_divisions' AS table_name, 'user_id' AS column_name, count(*) AS row_count, count(*) - count(user_id) AS null_count, count(DISTINCT user_id) AS distinct_count, CAST(min(user_id) AS VARCHAR) AS min_value, CAST(max(user_id) AS VARCHAR) AS max_value FROM user_divisions
+UNION ALL
+SELECT 'user_divisions' AS table_name, 'division_name' AS column_name, count(*) AS row_count, count(*) - count(division_name) AS null_count, count(DISTINCT division_name) AS distinct_count, CAST(min(division_name) AS VARCHAR) AS min_value, CAST(max(division_name) AS VARCHAR) AS max_value FROM user_divisions
+UNION ALL
+SELECT 'user_divisions' AS table_name, 'created_at' AS column_name, count(*) AS row_count, count(*) - count(created_at) AS null_count, count(DISTINCT created_at) AS distinct_count, strftime(min(created_at), '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond(min(created_at)) % 1000000 = 0 THEN '' ELSE '.' || rtrim(lpad(CAST(microsecond(min(created_at)) % 1000000 AS VARCHAR), 6, '0'), '0') END AS min_value, strftime(max(created_at), '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond(max(created_at)) % 1000000 = 0 THEN '' ELSE '.' || rtrim(lpad(CAST(microsecond(max(created_at)) % 1000000 AS VARCHAR), 6, '0'), '0') END AS max_value FROM user_divisions
+UNION ALL
+SELECT 'user_logs' AS table_name, 'id' AS column_name, count(*) AS row_count, count(*) - count(id) AS null_count, count(DISTINCT id) AS distinct_count, CAST(min(id) AS VARCHAR) AS min_value, CAST(max(id) AS VARCHAR) AS max_value FROM user_logs
+UNION ALL
+SELECT 'user_logs' AS table_name, 'user_id' AS column_name, count(*) AS row_count, count(*) - count(user_id) AS null_count, count(DISTINCT user_id) AS distinct_count, CAST(min(user_id) AS VARCHAR) AS min_value, CAST(max(user_id) AS VARCHAR) AS max_value FROM user_logs
+UNION ALL
+SELECT 'user_logs' AS table_name, 'action' AS column_name, count(*) AS row_count, count(*) - count(action) AS null_count, count(DISTINCT action) AS distinct_count, CAST(min(action) AS VARCHAR) AS min_value, CAST(max(action) AS VARCHAR) AS max_value FROM user_logs
+UNION ALL
+SELECT 'user_logs' AS table_name, 'created_at' AS column_name, count(*) AS row_count, count(*) - count(created_at) AS null_count, count(DISTINCT created_at) AS distinct_count, strftime(min(created_at), '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond(min(created_at)) % 1000000 = 0 THEN '' ELSE '.' || rtrim(lpad(CAST(microsecond(min(created_at)) % 1000000 AS VARCHAR), 6, '0'), '0') END AS min_value, strftime(max(created_at), '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond(max(created_at)) % 1000000 = 0 THEN '' ELSE '.' || rtrim(lpad(CAST(microsecond(max(created_at)) % 1000000 AS VARCHAR), 6, '0'), '0') END AS max_value FROM user_logs

@@ -1,0 +1 @@
+SELECT 'users' AS table_name, count(*) AS total_rows FROM users

@@ -1,0 +1,5 @@
+SELECT u.id AS user_id,
+       (SELECT count(*) FROM user_logs l WHERE l.user_id = u.id) AS log_count,
+       (SELECT count(*) FROM user_roles r WHERE r.user_id = u.id) AS role_count,
+       (SELECT count(*) FROM user_divisions d WHERE d.user_id = u.id) AS division_count
+FROM users u

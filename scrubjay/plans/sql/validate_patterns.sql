@@ -1,0 +1,13 @@
+(SELECT 'email' AS check_name, u.id, u.username, a.email AS value, 'Invalid' AS status
+ FROM users u JOIN auth a ON u.auth_id = a.id
+ WHERE a.email IS NOT NULL AND NOT regexp_full_match(a.email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}')
+ ORDER BY u.id LIMIT 5)
+UNION ALL
+(SELECT 'phone', id, username, phone_number, 'Invalid' FROM users
+ WHERE phone_number IS NOT NULL AND NOT regexp_full_match(phone_number, '\+?[0-9]{10,15}')
+ ORDER BY id LIMIT 5)
+UNION ALL
+(SELECT 'birth_date', id, username, strftime(birth_date, '%Y-%m-%d'),
+        CASE WHEN birth_date > CURRENT_DATE THEN 'Future Date' ELSE 'Too Old' END
+ FROM users WHERE birth_date > CURRENT_DATE OR birth_date < DATE '1900-01-01'
+ ORDER BY id LIMIT 5)

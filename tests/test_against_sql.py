@@ -1,0 +1,30 @@
+"""Every job that has reference SQL returns the same multiset of rows."""
+
+import pytest
+
+from scrubjay import jobs
+from scrubjay.plans.reference_sql import available, reference_sql
+from tests.conftest import as_multiset, duck
+
+JOB_NAMES = available()
+
+
+def job_function(name):
+    return getattr(jobs, name)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("name", JOB_NAMES)
+def test_job_matches_sql(spark, request, folder, name):
+    root = request.getfixturevalue(folder)
+    df = job_function(name)(spark, root)
+    got = df.collect()
+    con = duck(root)
+    want = con.execute(reference_sql(name)).fetchall()
+    columns = [d[0] for d in con.description]
+    assert df.columns == columns
+    g, w = as_multiset(got), as_multiset(want)
+    if g != w:
+        missing = list((w - g).items())[:5]
+        extra = list((g - w).items())[:5]
+        pytest.fail(f"{name}: {len(got)} rows vs {len(want)}; missing {missing}; extra {extra}")
