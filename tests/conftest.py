@@ -61,3 +61,14 @@ def as_multiset(rows):
     from collections import Counter
 
     return Counter(tuple(normalise(v) for v in r) for r in rows)
+
+
+def plan_text(df) -> str:
+    """The physical plan as printed by ``explain``."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
