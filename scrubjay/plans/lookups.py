@@ -31,16 +31,21 @@ def _child_count(child: DataFrame, name: str, user_id: int | None) -> DataFrame:
             .groupBy(F.col("user_id").alias("cid")).agg(F.count(F.lit(1)).alias(name)))
 
 
-def user_child_counts(tables: Tables, user_id: int | None = None) -> DataFrame:
-    """Per user: numbers of log, role and division rows, 0 when none."""
-    users = _only(tables.users, "id", user_id).select(F.col("id").alias("user_id"))
-    out = users
+def _with_counts(df: DataFrame, key: str, tables: Tables, user_id: int | None) -> DataFrame:
+    """Adds log, role and division counts of ``df[key]``, 0 when none."""
     for child, name in ((tables.user_logs, "log_count"), (tables.user_roles, "role_count"),
                         (tables.user_divisions, "division_count")):
         counts = _child_count(child, name, user_id)
-        out = (out.join(counts, out["user_id"] == counts["cid"], "left")
-               .drop("cid").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint")))
-    return out.select("user_id", "log_count", "role_count", "division_count")
+        df = (df.join(counts, df[key] == counts["cid"], "left").drop("cid")
+              .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint")))
+    return df
+
+
+def user_child_counts(tables: Tables, user_id: int | None = None) -> DataFrame:
+    """Per user: numbers of log, role and division rows, 0 when none."""
+    users = _only(tables.users, "id", user_id).select(F.col("id").alias("user_id"))
+    return _with_counts(users, "user_id", tables, user_id).select(
+        "user_id", "log_count", "role_count", "division_count")
 
 
 def _emails(auth: DataFrame) -> DataFrame:
@@ -64,8 +69,7 @@ def user_profile(tables: Tables, user_id: int | None = None) -> DataFrame:
     users = _only(tables.users, "id", user_id)
     emails = _emails(tables.auth)
     wide = users.join(emails, users["auth_id"] == emails["account_id"], "left").drop("account_id")
-    counts = user_child_counts(tables, user_id).withColumnRenamed("user_id", "cid")
-    wide = wide.join(counts, wide["id"] == counts["cid"], "left").drop("cid")
+    wide = _with_counts(wide, "id", tables, user_id)
     pairs = _fan_out(tables, user_id)
     return (pairs.join(wide, pairs["pid"] == wide["id"], "inner")
             .select(*PROFILE_COLUMNS))

@@ -40,6 +40,19 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _side_by_side(parts: list[DataFrame]) -> DataFrame:
+    """One row from single-row frames with disjoint columns.
+
+    The rows are stacked (missing columns NULL) and folded by one global
+    aggregate, so no join between the parts is needed.
+    """
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    columns = [c for p in parts for c in p.columns]
+    return stacked.agg(*[F.max(c).alias(c) for c in columns])
+
+
 def _bad_emails(auth: DataFrame) -> DataFrame:
     """Accounts with a non-NULL, malformed e-mail: ``(account_id, email)``."""
     return (auth.where(F.col("email").isNotNull() & invalid_email("email"))
@@ -144,9 +157,7 @@ def analyze_quality(users: DataFrame, auth: DataFrame) -> DataFrame:
         _count_if(blank("username"), "null_username"),
         _count_if(blank("phone_number"), "null_phone"),
     )
-    # Both sides are single rows; the join key is the constant table label.
-    emails = _invalid_email_users(users, auth).withColumn("table_name", F.lit("users"))
-    return profile.join(emails, "table_name", "inner")
+    return _side_by_side([profile, _invalid_email_users(users, auth)])
 
 
 def analyze_quality_report(users: DataFrame, auth: DataFrame) -> dict[str, DataFrame]:
@@ -200,17 +211,13 @@ def register_quality_monitor(users: DataFrame, name: str = "data_quality_monitor
 
 def cleaning_summary(tables: Tables, now: TimeLike = None) -> DataFrame:
     """Row counts of the five tables in one row, with the report time."""
-    counts = [df.agg(F.count(F.lit(1)).alias(alias)).withColumn("__one", F.lit(1))
+    counts = [df.agg(F.count(F.lit(1)).alias(alias))
               for alias, df in (("total_users", tables.users),
                                 ("total_auth_records", tables.auth),
                                 ("total_roles", tables.user_roles),
                                 ("total_divisions", tables.user_divisions),
                                 ("total_logs", tables.user_logs))]
-    # Five single-row aggregates joined on a constant: one row in, one row out.
-    row = counts[0]
-    for c in counts[1:]:
-        row = row.join(c, "__one", "inner")
-    return row.select(
+    return _side_by_side(counts).select(
         F.lit("Data Cleaning Summary").alias("report_title"),
         "total_users", "total_auth_records", "total_roles", "total_divisions", "total_logs",
         as_timestamp(now).alias("report_generated_at"),
@@ -302,14 +309,12 @@ def validate_patterns(users: DataFrame, auth: DataFrame, as_of: DateLike = None,
 
 def _issue(rows: DataFrame, value: Column, label: str) -> DataFrame:
     """issue_count = rows; sample_records = sorted distinct values joined."""
-    counted = rows.agg(F.count(F.lit(1)).alias("issue_count")).withColumn("__one", F.lit(1))
-    # Distinct values are found by a distributed aggregate first; only the
-    # distinct values reach the final string.
-    values = rows.select(value.alias("v")).where(F.col("v").isNotNull()).distinct()
-    joined = values.agg(
-        F.expr("listagg(v, ', ') WITHIN GROUP (ORDER BY v)").alias("sample_records")
-    ).withColumn("__one", F.lit(1))
-    return counted.join(joined, "__one", "inner").select(
+    # The distinct aggregate is planned in two phases: values are first
+    # de-duplicated by a shuffle on the value, then joined into one string.
+    joined = rows.select(value.alias("v")).agg(
+        F.count(F.lit(1)).alias("issue_count"),
+        F.expr("listagg(DISTINCT v, ', ') WITHIN GROUP (ORDER BY v)").alias("sample_records"))
+    return joined.select(
         F.lit(label).alias("issue_type"), "issue_count",
         F.when(F.col("issue_count") > 0, F.col("sample_records")).alias("sample_records"))
 
