@@ -28,7 +28,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubjay.functions.rules import (
@@ -45,6 +45,7 @@ from scrubjay.operators.dedupe import mark_later_than_oldest
 from scrubjay.operators.references import mark_dangling, mark_orphans
 from scrubjay.operators.removal import REMOVED_BY, live, mark, removed, start, survivors
 from scrubjay.schemas import SCHEMAS, TABLE_NAMES, Tables
+from scrubjay.session import shared_dir
 
 # Names of the removal rules, as recorded in the quarantine.
 INVALID_EMAIL = "invalid_email"
@@ -62,21 +63,37 @@ DateLike = dt.date | str | None
 # Column rewrites: every row stays, only the named column changes.
 # --------------------------------------------------------------------------
 
+def email_normalized(c) -> Column:
+    return lower_trim(c)
+
+
+def phone_stripped(c) -> Column:
+    return digits_and_plus(c)
+
+
+def phone_long_enough(c) -> Column:
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(F.length(digits_only(c)) >= 10, c)
+
+
+def birth_date_possible(c, as_of: DateLike = None) -> Column:
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(~bad_birth_date(c, as_of), c)
+
+
 def normalize_email(auth: DataFrame) -> DataFrame:
     """Trims and lower-cases ``email``."""
-    return auth.withColumn("email", lower_trim("email"))
+    return auth.withColumn("email", email_normalized("email"))
 
 
 def strip_phone(users: DataFrame) -> DataFrame:
     """Keeps only the ASCII digits and '+' signs of ``phone_number``."""
-    return users.withColumn("phone_number", digits_and_plus("phone_number"))
+    return users.withColumn("phone_number", phone_stripped("phone_number"))
 
 
 def null_short_phones(users: DataFrame) -> DataFrame:
     """Sets ``phone_number`` to NULL when it holds fewer than ten digits."""
-    phone = F.col("phone_number")
-    return users.withColumn(
-        "phone_number", F.when(F.length(digits_only(phone)) >= 10, phone))
+    return users.withColumn("phone_number", phone_long_enough("phone_number"))
 
 
 def normalize_username(users: DataFrame) -> DataFrame:
@@ -91,14 +108,12 @@ def normalize_full_name(users: DataFrame) -> DataFrame:
 
 def null_invalid_birth_dates(users: DataFrame, as_of: DateLike = None) -> DataFrame:
     """Sets ``birth_date`` to NULL when after ``as_of`` or before 1900."""
-    d = F.col("birth_date")
-    return users.withColumn("birth_date", F.when(~bad_birth_date(d, as_of), d))
+    return users.withColumn("birth_date", birth_date_possible("birth_date", as_of))
 
 
 def clean_bios(users: DataFrame) -> DataFrame:
     """Trims ``bio`` and ``long_bio``; a value left empty becomes NULL."""
-    return (users.withColumn("bio", trim_to_null("bio"))
-            .withColumn("long_bio", trim_to_null("long_bio")))
+    return users.withColumns({"bio": trim_to_null("bio"), "long_bio": trim_to_null("long_bio")})
 
 
 def normalize_roles(user_roles: DataFrame) -> DataFrame:
@@ -117,10 +132,20 @@ def normalize_actions(user_logs: DataFrame) -> DataFrame:
 
 
 def rewrite_users(users: DataFrame, as_of: DateLike = None) -> DataFrame:
-    """All user column rewrites, in order."""
-    return (users.transform(strip_phone).transform(null_short_phones)
-            .transform(normalize_username).transform(normalize_full_name)
-            .transform(null_invalid_birth_dates, as_of).transform(clean_bios))
+    """All user column rewrites, in their order, as one projection.
+
+    Phone: strip to digits and '+', then NULL under ten digits; username:
+    trim and lower-case; full name: collapse white space; birth date: NULL
+    when impossible; bios: trim, empty to NULL.
+    """
+    return users.withColumns({
+        "phone_number": phone_long_enough(phone_stripped("phone_number")),
+        "username": lower_trim("username"),
+        "full_name": collapse_whitespace("full_name"),
+        "birth_date": birth_date_possible("birth_date", as_of),
+        "bio": trim_to_null("bio"),
+        "long_bio": trim_to_null("long_bio"),
+    })
 
 
 # --------------------------------------------------------------------------
@@ -245,11 +270,26 @@ def marked_child(child: DataFrame, users_marked: DataFrame, value: str,
     return out
 
 
-def marked_tables(tables: Tables, as_of: DateLike = None) -> Tables:
-    """All five tables, rewritten, with a ``removed_by`` mark column."""
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the shared checkpoint folder and cuts its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def marked_tables(tables: Tables, as_of: DateLike = None,
+                  reuse_user_ids: bool = True) -> Tables:
+    """All five tables, rewritten, with a ``removed_by`` mark column.
+
+    The clean user ids feed the three child tables.  With
+    ``reuse_user_ids`` they are computed once and checkpointed (one bigint
+    per user), instead of re-running the user clean inside each child's
+    plan; this runs a job when called.
+    """
     auth_step2, auth_final = marked_auth(tables.auth)
     users = marked_users(tables.users, auth_step2, as_of)
     clean_user_ids = users.filter(live()).select("id")
+    if reuse_user_ids:
+        clean_user_ids = materialize(clean_user_ids)
     return Tables(
         auth=auth_final,
         users=users,
@@ -297,6 +337,7 @@ def _clean_user_ids(users: DataFrame, auth: DataFrame, as_of: DateLike) -> DataF
     return marked_users(users, step2, as_of).filter(live()).select("id")
 
 
+
 def clean_user_roles(user_roles: DataFrame, users: DataFrame, auth: DataFrame,
                      as_of: DateLike = None) -> DataFrame:
     ids = _clean_user_ids(users, auth, as_of)
@@ -351,9 +392,18 @@ class FixedPoint:
     rounds: int
 
 
-def _changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows of ``before`` that were removed or whose values changed."""
-    return before.exceptAll(after)
+def _unchanged(before: Tables, after: Tables, compare_values: bool) -> bool:
+    """True when no table lost a row and, if asked, no value changed."""
+    counts = [(before.get(n).count(), after.get(n).count()) for n in TABLE_NAMES]
+    if any(b != a for b, a in counts):
+        return False
+    if not compare_values:
+        return True
+    diffs = None
+    for n in TABLE_NAMES:
+        d = before.get(n).exceptAll(after.get(n)).select(F.lit(1).alias("d")).limit(1)
+        diffs = d if diffs is None else diffs.unionByName(d)
+    return diffs.isEmpty()
 
 
 def clean_to_fixed_point(tables: Tables, as_of: DateLike = None,
@@ -362,18 +412,16 @@ def clean_to_fixed_point(tables: Tables, as_of: DateLike = None,
 
     Each round's tables are checkpointed to the shared checkpoint folder, so
     the lineage stays short and a lost executor recomputes one round only.
-    A round changes nothing when no table lost a row or a value; rewrites
-    are idempotent and rounds only remove rows, so this terminates.
+    Rounds only remove rows and the rewrites are idempotent, so the loop
+    ends, and after the first round a round that removes no row changes no
+    value either: values are compared in the first round only, later rounds
+    compare row counts.
     """
-    current = Tables.from_dict({n: df.checkpoint(eager=True) for n, df in tables.items()})
+    current = Tables.from_dict({n: materialize(df) for n, df in tables.items()})
     for rounds in range(1, max_rounds + 1):
         cleaned = clean_tables(current, as_of)
-        cleaned = Tables.from_dict({n: df.checkpoint(eager=True) for n, df in cleaned.items()})
-        changed = None
-        for n in TABLE_NAMES:
-            diff = _changed_rows(current.get(n), cleaned.get(n)).select(F.lit(1)).limit(1)
-            changed = diff if changed is None else changed.unionByName(diff)
-        if changed.isEmpty():
+        cleaned = Tables.from_dict({n: materialize(df) for n, df in cleaned.items()})
+        if _unchanged(current, cleaned, compare_values=rounds == 1):
             return FixedPoint(cleaned, rounds)
         current = cleaned
     raise RuntimeError(f"cleaning did not settle within {max_rounds} rounds")

@@ -8,6 +8,8 @@ being silently cast.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,11 +58,14 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None,
 
 
 def load_tables(spark: SparkSession, root: str, create_missing: bool = False) -> Tables:
-    """The five account tables of a folder, each with its declared schema."""
-    return Tables.from_dict({
-        name: read_table(spark, root, name, create_missing=create_missing)
-        for name in TABLE_NAMES
-    })
+    """The five account tables of a folder, each with its declared schema.
+
+    The five schema checks read only Parquet footers; they run concurrently.
+    """
+    with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
+        frames = pool.map(lambda n: read_table(spark, root, n, create_missing=create_missing),
+                          TABLE_NAMES)
+        return Tables.from_dict(dict(zip(TABLE_NAMES, frames)))
 
 
 def read_incoming_logs(spark: SparkSession, root: str) -> DataFrame:
