@@ -52,6 +52,21 @@ def _emails(auth: DataFrame) -> DataFrame:
     return auth.select(F.col("id").alias("account_id"), "email")
 
 
+def _emails_for(tables: Tables, user_id: int | None) -> DataFrame:
+    """Account e-mails, narrowed to the one account of ``user_id`` if given.
+
+    For one user the account id is read first (ids are unique, so this is
+    at most one value), so the account scan can skip every row group that
+    cannot hold it instead of reading the whole table.
+    """
+    emails = _emails(tables.auth)
+    if user_id is None:
+        return emails
+    accounts = [r[0] for r in _only(tables.users, "id", user_id).select("auth_id").collect()
+                if r[0] is not None]
+    return emails.where(F.col("account_id").isin(accounts))
+
+
 def _fan_out(tables: Tables, user_id: int | None) -> DataFrame:
     """Narrow ``(pid, role, division_name)``: max(1, roles) x max(1, divisions) per user."""
     ids = _only(tables.users, "id", user_id).select(F.col("id").alias("pid"))
@@ -67,9 +82,19 @@ def _fan_out(tables: Tables, user_id: int | None) -> DataFrame:
 def user_profile(tables: Tables, user_id: int | None = None) -> DataFrame:
     """Users with e-mail, each role x division pair and per-user counts."""
     users = _only(tables.users, "id", user_id)
-    emails = _emails(tables.auth)
+    emails = _emails_for(tables, user_id)
     wide = users.join(emails, users["auth_id"] == emails["account_id"], "left").drop("account_id")
     wide = _with_counts(wide, "id", tables, user_id)
+    if user_id is not None:
+        # One user: every side is that user's few rows, so the roles and
+        # divisions are joined straight onto the single user row.
+        roles = _only(tables.user_roles, "user_id", user_id).select(
+            F.col("user_id").alias("rid"), "role")
+        divisions = _only(tables.user_divisions, "user_id", user_id).select(
+            F.col("user_id").alias("did"), "division_name")
+        out = wide.join(roles, wide["id"] == roles["rid"], "left")
+        return (out.join(divisions, out["id"] == divisions["did"], "left")
+                .select(*PROFILE_COLUMNS))
     pairs = _fan_out(tables, user_id)
     return (pairs.join(wide, pairs["pid"] == wide["id"], "inner")
             .select(*PROFILE_COLUMNS))
@@ -112,7 +137,7 @@ def user_detail(tables: Tables, user_id: int | None = None) -> DataFrame:
     taken by a grouped ``max_by`` rather than a per-user sort.
     """
     users = _only(tables.users, "id", user_id)
-    emails = _emails(tables.auth)
+    emails = _emails_for(tables, user_id)
     latest = (_only(tables.user_divisions, "user_id", user_id)
               .where(F.col("user_id").isNotNull())
               .groupBy(F.col("user_id").alias("did"))
