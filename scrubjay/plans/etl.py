@@ -14,11 +14,12 @@ produces the same published tables and summary.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scrubjay.plans import audit, cleaning, quality
-from scrubjay.schemas import SCHEMAS, Tables
+from scrubjay.schemas import SCHEMAS, TABLE_NAMES, Tables
 from scrubjay.sources.layout import write_lookup_layouts
 from scrubjay.sources.store import Entry, Store, new_attempt
 
@@ -42,18 +43,22 @@ def _clean_in_stages(store: Store, tables: Tables, as_of: dt.date) -> Tables:
         return store.read(entries[name], SCHEMAS[name])
 
     auth_step2, auth_final = cleaning.marked_auth(tables.auth)
-    put("auth", cleaning.survivors(auth_final))
-    users = put("users", cleaning.survivors(
-        cleaning.marked_users(tables.users, auth_step2, as_of)))
+    _, users = _concurrently([
+        lambda: put("auth", cleaning.survivors(auth_final)),
+        lambda: put("users", cleaning.survivors(
+            cleaning.marked_users(tables.users, auth_step2, as_of))),
+    ])
     ids = users.select("id")
-    put("user_roles", cleaning.survivors(cleaning.marked_child(
-        tables.user_roles, ids, "role", cleaning.normalize_roles, ["user_id", "role"])))
-    put("user_divisions", cleaning.survivors(cleaning.marked_child(
-        tables.user_divisions, ids, "division_name", cleaning.normalize_divisions,
-        ["user_id", "division_name"])))
-    put("user_logs", cleaning.survivors(cleaning.marked_child(
-        tables.user_logs, ids, "action", cleaning.normalize_actions, None)))
-    store.commit("published", version, attempt, list(entries.values()))
+    _concurrently([
+        lambda: put("user_roles", cleaning.survivors(cleaning.marked_child(
+            tables.user_roles, ids, "role", cleaning.normalize_roles, ["user_id", "role"]))),
+        lambda: put("user_divisions", cleaning.survivors(cleaning.marked_child(
+            tables.user_divisions, ids, "division_name", cleaning.normalize_divisions,
+            ["user_id", "division_name"]))),
+        lambda: put("user_logs", cleaning.survivors(cleaning.marked_child(
+            tables.user_logs, ids, "action", cleaning.normalize_actions, None))),
+    ])
+    store.commit("published", version, attempt, [entries[n] for n in TABLE_NAMES])
     return store.published()
 
 
@@ -61,6 +66,16 @@ def _save(store: Store, run: str, name: str, df: DataFrame) -> None:
     df.write.mode("errorifexists").parquet(f"{store.root}/reports/{run}/{name}")
 
 
+def _concurrently(tasks: list) -> list:
+    """Runs independent Spark actions as concurrent jobs; returns their results.
+
+    Each task is a no-argument callable.  Spark schedules the jobs side by
+    side, so small outputs do not wait for one another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(tasks)))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def run_etl(spark: SparkSession, tables: Tables, store_root: str,
             as_of: dt.date | None = None, now: dt.datetime | None = None) -> DataFrame:
     """Runs the whole job and returns the closing summary of the published tables."""
@@ -69,12 +84,9 @@ def run_etl(spark: SparkSession, tables: Tables, store_root: str,
     store = Store(spark, store_root)
     run = new_attempt()
 
-    _save(store, run, "profile_before", quality.analyze_quality(tables.users, tables.auth))
-    _save(store, run, "duplicate_usernames_sample_before",
-          quality.duplicate_usernames_sample(tables.users))
-    store.backup(tables)
-
     pre = {
+        "profile_before": quality.analyze_quality(tables.users, tables.auth),
+        "duplicate_usernames_sample_before": quality.duplicate_usernames_sample(tables.users),
         "null_profile": quality.null_profile(tables.users, tables.auth),
         "duplicate_usernames": quality.duplicate_usernames(tables.users),
         "duplicate_emails": quality.duplicate_emails(tables.users, tables.auth),
@@ -83,24 +95,25 @@ def run_etl(spark: SparkSession, tables: Tables, store_root: str,
         "invalid_birth_dates": quality.invalid_birth_dates(tables.users, as_of),
         "orphan_users": quality.orphan_users(tables.users, tables.auth),
     }
-    for name, df in pre.items():
-        _save(store, run, name, df)
+    # The backup is taken before anything else is written; the reports of
+    # the input tables run beside it.
+    _concurrently([lambda: store.backup(tables)]
+                  + [lambda n=n, df=df: _save(store, run, n, df) for n, df in pre.items()])
 
     published = _clean_in_stages(store, tables, as_of)
 
-    _save(store, run, "final_quality_report",
-          quality.final_quality_report(published.users, as_of))
-    _save(store, run, "remaining_duplicates",
-          quality.remaining_duplicates(published.users, published.auth))
     version = store.latest("published").number
-    write_lookup_layouts(published, f"{store.root}/layouts/{version:012d}-{run}")
-    _save(store, run, "table_statistics", audit.table_statistics(published))
+    post = {
+        "final_quality_report": quality.final_quality_report(published.users, as_of),
+        "remaining_duplicates": quality.remaining_duplicates(published.users, published.auth),
+        "table_statistics": audit.table_statistics(published),
+        "profile_after": quality.analyze_quality(published.users, published.auth),
+        "duplicate_usernames_sample_after": quality.duplicate_usernames_sample(published.users),
+    }
+    _concurrently(
+        [lambda: write_lookup_layouts(published, f"{store.root}/layouts/{version:012d}-{run}")]
+        + [lambda n=n, df=df: _save(store, run, n, df) for n, df in post.items()])
 
     quality.register_quality_monitor(published.users, "data_quality_monitor", as_of)
     quality.register_validate_user_data(spark, published.users, published.auth, as_of)
-
-    _save(store, run, "profile_after", quality.analyze_quality(published.users, published.auth))
-    _save(store, run, "duplicate_usernames_sample_after",
-          quality.duplicate_usernames_sample(published.users))
-
     return quality.cleaning_summary(published, now)

@@ -10,6 +10,8 @@ one.  ``maxRecordsPerFile`` caps the size of each file.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,10 @@ def write_lookup_layouts(tables: Tables, root: str,
     Returns ``table_name, key_column, rows_written``.
     """
     spark = tables.users.sparkSession
-    out = [(t, k, write_layout(tables.get(t), layout_path(root, t, k), k)) for t, k in keys]
+    with ThreadPoolExecutor(max_workers=len(keys)) as pool:
+        counts = list(pool.map(lambda tk: write_layout(tables.get(tk[0]),
+                                                       layout_path(root, *tk), tk[1]), keys))
+    out = [(t, k, n) for (t, k), n in zip(keys, counts)]
     return spark.createDataFrame(out, "table_name string, key_column string, rows_written bigint")
 
 

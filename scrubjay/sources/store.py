@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -116,17 +117,19 @@ class Store:
 
         Returns ``table_name, backup_name, backup_rows, created``.
         """
-        out = []
-        for name, df in tables.items():
+        def one(name: str, df: DataFrame) -> tuple:
             backup_name = f"{name}{suffix}"
             existing = self.latest(backup_name)
             if existing is not None:
-                out.append((name, backup_name, existing.entries[backup_name].rows, False))
-                continue
+                return (name, backup_name, existing.entries[backup_name].rows, False)
             attempt = new_attempt()
             entry = self.write(df, backup_name, 1, attempt)
             self.commit(backup_name, 1, attempt, [entry])
-            out.append((name, backup_name, entry.rows, True))
+            return (name, backup_name, entry.rows, True)
+
+        # The five copies are independent Spark jobs and run side by side.
+        with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
+            out = list(pool.map(lambda item: one(*item), tables.items()))
         return self.spark.createDataFrame(
             out, "table_name string, backup_name string, backup_rows bigint, created boolean")
 
@@ -144,7 +147,9 @@ class Store:
         previous = self.latest(name)
         version = 1 if previous is None else previous.number + 1
         attempt = new_attempt()
-        entries = [self.write(tables.get(t), f"{name}/{t}", version, attempt) for t in write_order]
+        with ThreadPoolExecutor(max_workers=len(write_order)) as pool:
+            entries = list(pool.map(
+                lambda t: self.write(tables.get(t), f"{name}/{t}", version, attempt), write_order))
         entries = [Entry(t, e.paths, e.rows) for t, e in zip(write_order, entries)]
         return self.commit(name, version, attempt, entries)
 
