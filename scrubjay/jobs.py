@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scrubjay.plans import audit, cleaning, lookups, quality
 from scrubjay.sources import tables as source_tables
@@ -141,7 +142,13 @@ def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_statistics(spark: SparkSession, root: str) -> DataFrame:
-    return audit.table_statistics(_tables(spark, root))
+    """Computes and records the exact statistics; returns the recorded rows."""
+    from scrubjay.session import run_dir
+    from scrubjay.sources.store import Store
+
+    store = Store(spark, run_dir(spark, "statistics"))
+    audit.record_statistics(store, _tables(spark, root))
+    return audit.recorded_statistics(store)
 
 
 def approx_table_statistics(spark: SparkSession, root: str) -> DataFrame:
@@ -274,17 +281,33 @@ def clean_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleaning_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """``(table_name, id, removed_by)`` of every row the clean removes."""
-    return cleaning.quarantine_ids(_tables(spark, root), _today())
+    """Writes every removed row in full to a quarantine table per source
+    table, then lists ``(table_name, id, removed_by)`` from those tables."""
+    from scrubjay.session import run_dir
+    from scrubjay.sources.store import Store
+
+    store = Store(spark, run_dir(spark, "quarantine"))
+    cleaning.write_quarantine(store, _tables(spark, root), _today())
+    parts = [df.select(F.lit(n).alias("table_name"), "id", "removed_by")
+             for n, df in cleaning.read_quarantine(store).items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def clean_to_fixed_point(spark: SparkSession, root: str) -> DataFrame:
-    """``(table_name, id)`` of the tables once cleaning changes nothing."""
-    from scrubjay.session import shared_dir
+    """Cleans until nothing changes, publishes the stable tables with the
+    number of rounds taken, and lists ``(table_name, id)`` of what it published."""
+    from scrubjay.session import run_dir
+    from scrubjay.sources.store import Entry, Store
 
-    shared_dir(spark)
+    store = Store(spark, run_dir(spark, "fixed-point"))
     result = cleaning.clean_to_fixed_point(_tables(spark, root), _today())
-    return cleaning.surviving_ids(result.tables)
+    version = store.publish(result.tables)
+    store.commit("fixed_point_rounds", version.number, "rounds",
+                 [Entry("rounds", [], result.rounds)])
+    return cleaning.surviving_ids(store.published())
 
 
 # Lookups --------------------------------------------------------------------

@@ -26,6 +26,7 @@ network a single time.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -369,6 +370,29 @@ def surviving_ids(tables: Tables) -> DataFrame:
     return out
 
 
+def write_quarantine(store, tables: Tables, as_of: DateLike = None):
+    """Writes the removed rows of each table, in full with their rule, as one
+    committed version of five ``quarantine_<table>`` tables in ``store``."""
+    from scrubjay.sources.store import Entry, new_attempt
+
+    removed_rows = quarantine_tables(tables, as_of)
+    previous = store.latest("quarantine")
+    version = 1 if previous is None else previous.number + 1
+    attempt = new_attempt()
+    with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
+        entries = list(pool.map(
+            lambda n: store.write(removed_rows[n], f"quarantine/{n}", version, attempt),
+            TABLE_NAMES))
+    return store.commit("quarantine", version, attempt,
+                        [Entry(n, e.paths, e.rows) for n, e in zip(TABLE_NAMES, entries)])
+
+
+def read_quarantine(store) -> dict[str, DataFrame]:
+    """The quarantine tables of the latest committed version."""
+    version = store.latest("quarantine")
+    return {n: store.read(version.entries[n]) for n in TABLE_NAMES}
+
+
 def quarantine_ids(tables: Tables, as_of: DateLike = None) -> DataFrame:
     """``(table_name, id, removed_by)`` of every row the clean removes."""
     marked = marked_tables(tables, as_of)

@@ -1,0 +1,6 @@
+-- A first run into an empty store writes every backup.
+SELECT 'auth' AS table_name, 'auth_backup' AS backup_name, count(*) AS backup_rows, true AS created FROM auth
+UNION ALL SELECT 'users', 'users_backup', count(*), true FROM users
+UNION ALL SELECT 'user_roles', 'user_roles_backup', count(*), true FROM user_roles
+UNION ALL SELECT 'user_divisions', 'user_divisions_backup', count(*), true FROM user_divisions
+UNION ALL SELECT 'user_logs', 'user_logs_backup', count(*), true FROM user_logs

@@ -1,0 +1,6 @@
+-- with: _clean_prelude
+SELECT 'auth' AS table_name, count(*) AS rows_written FROM c_auth
+UNION ALL SELECT 'users', count(*) FROM c_users
+UNION ALL SELECT 'user_roles', count(*) FROM c_roles
+UNION ALL SELECT 'user_divisions', count(*) FROM c_divisions
+UNION ALL SELECT 'user_logs', count(*) FROM c_logs

@@ -1,0 +1,8 @@
+SELECT 'users' AS table_name, count(*) AS total_rows,
+       count(*) FILTER (WHERE auth_id IS NULL) AS null_auth_id,
+       count(*) FILTER (WHERE full_name IS NULL OR trim(full_name, ' ') = '') AS null_full_name,
+       count(*) FILTER (WHERE username IS NULL OR trim(username, ' ') = '') AS null_username,
+       count(*) FILTER (WHERE phone_number IS NOT NULL
+                        AND NOT regexp_full_match(phone_number, '\+?[0-9]{10,15}')) AS invalid_phone,
+       count(*) FILTER (WHERE birth_date > CURRENT_DATE OR birth_date < DATE '1900-01-01') AS invalid_birth_date
+FROM users

@@ -1,0 +1 @@
+SELECT user_id, count(*) AS log_count FROM user_logs WHERE user_id IS NOT NULL GROUP BY user_id

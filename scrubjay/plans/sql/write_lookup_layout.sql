@@ -1,0 +1,7 @@
+SELECT 'users' AS table_name, 'auth_id' AS key_column, count(*) AS rows_written FROM users
+UNION ALL SELECT 'users', 'username', count(*) FROM users
+UNION ALL SELECT 'user_roles', 'user_id', count(*) FROM user_roles
+UNION ALL SELECT 'user_logs', 'user_id', count(*) FROM user_logs
+UNION ALL SELECT 'user_divisions', 'user_id', count(*) FROM user_divisions
+UNION ALL SELECT 'user_divisions', 'division_name', count(*) FROM user_divisions
+UNION ALL SELECT 'auth', 'email', count(*) FROM auth

@@ -2,7 +2,7 @@
 
 import pytest
 
-from scrubjay import jobs
+from scrubjay import jobs, store_jobs, stream_jobs
 from scrubjay.plans.reference_sql import available, reference_sql
 from tests.conftest import as_multiset, duck
 
@@ -10,7 +10,10 @@ JOB_NAMES = available()
 
 
 def job_function(name):
-    return getattr(jobs, name)
+    for module in (jobs, store_jobs, stream_jobs):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])

@@ -1,0 +1,54 @@
+"""Cleaning to a fixed point equals iterating the reference clean in DuckDB."""
+
+import datetime as dt
+
+import duckdb
+import pytest
+
+from scrubjay.plans import cleaning
+from scrubjay.plans.reference_sql import reference_sql
+from scrubjay.sources.tables import load_tables
+from tests.conftest import duck
+
+NAMES = {"auth": "clean_auth", "users": "clean_users", "user_roles": "clean_user_roles",
+         "user_divisions": "clean_user_divisions", "user_logs": "clean_user_logs"}
+
+
+def iterate_in_duckdb(folder: str) -> tuple[dict[str, set[int]], int]:
+    con = duck(folder)
+    for t in NAMES:
+        con.execute(f"CREATE TABLE r0_{t} AS SELECT * FROM {t}")
+    rounds, current = 0, "r0"
+    while True:
+        rounds += 1
+        nxt = f"r{rounds}"
+        step = duckdb.connect()
+        step.execute("SET TimeZone = 'UTC'")
+        frames = {t: con.execute(f"SELECT * FROM {current}_{t}").df() for t in NAMES}
+        for t, frame in frames.items():
+            step.register(t, frame)
+        for t, query in NAMES.items():
+            out = step.execute(reference_sql(query)).df()
+            con.register(f"__{nxt}_{t}", out)
+            con.execute(f"CREATE TABLE {nxt}_{t} AS SELECT * FROM __{nxt}_{t}")
+        same = all(
+            con.execute(f"SELECT count(*) FROM (SELECT * FROM {current}_{t} EXCEPT ALL "
+                        f"SELECT * FROM {nxt}_{t})").fetchone()[0] == 0
+            and con.execute(f"SELECT count(*) FROM {current}_{t}").fetchone()[0]
+            == con.execute(f"SELECT count(*) FROM {nxt}_{t}").fetchone()[0]
+            for t in NAMES)
+        if same:
+            ids = {t: {r[0] for r in con.execute(f"SELECT id FROM {nxt}_{t}").fetchall()}
+                   for t in NAMES}
+            return ids, rounds
+        current = nxt
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_fixed_point_matches_iterated_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    want, want_rounds = iterate_in_duckdb(root)
+    got = cleaning.clean_to_fixed_point(load_tables(spark, root), dt.date.today())
+    assert got.rounds == want_rounds
+    for t in NAMES:
+        assert {r["id"] for r in got.tables.get(t).select("id").collect()} == want[t]
