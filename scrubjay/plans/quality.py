@@ -111,11 +111,14 @@ def _invalid_email_users(users: DataFrame, auth: DataFrame) -> DataFrame:
 
 
 def null_profile(users: DataFrame, auth: DataFrame) -> DataFrame:
-    """Missing values of users and of their account e-mails, in one row."""
-    accounts = auth.select(F.col("id").alias("account_id"), F.col("email"))
-    joined = users.select("auth_id", "full_name", "username", "birth_date", "phone_number").join(
-        accounts, F.col("auth_id") == accounts["account_id"], "left")
-    return joined.agg(
+    """Missing values of users and of their account e-mails, in one row.
+
+    The user columns are counted by one aggregate over ``users``.  For the
+    e-mail, users are first counted per ``auth_id``; only those distinct ids
+    meet the accounts, and a user whose ``auth_id`` is NULL, names no
+    account or names one with a blank e-mail counts as missing.
+    """
+    own = users.agg(
         F.lit("users").alias("table_name"),
         F.count(F.lit(1)).alias("total_rows"),
         _count_if(F.col("auth_id").isNull(), "null_auth_id"),
@@ -123,8 +126,18 @@ def null_profile(users: DataFrame, auth: DataFrame) -> DataFrame:
         _count_if(blank("username"), "null_username"),
         _count_if(F.col("birth_date").isNull(), "null_birth_date"),
         _count_if(blank("phone_number"), "null_phone"),
-        _count_if(F.col("account_id").isNull() | blank("email"), "null_email"),
     )
+    accounts = auth.select(F.col("id").alias("account_id"), "email")
+    per_account = _users_per_account(users)
+    with_email = (per_account.join(accounts, per_account["auth_id"] == accounts["account_id"],
+                                   "inner")
+                  .where(~blank("email"))
+                  .agg(F.coalesce(F.sum("n_users"), F.lit(0)).alias("__with_email")))
+    both = _side_by_side([own, with_email])
+    return both.select(
+        "table_name", "total_rows", "null_auth_id", "null_full_name", "null_username",
+        "null_birth_date", "null_phone",
+        (F.col("total_rows") - F.col("__with_email")).cast("bigint").alias("null_email"))
 
 
 def total_records(users: DataFrame) -> DataFrame:

@@ -27,12 +27,12 @@ def _stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
 
 def clean_user_ids(spark: SparkSession, root: str, folder: str,
                    as_of: dt.date | None = None) -> DataFrame:
-    """Ids of the cleaned users, written once to ``folder`` and read back."""
+    """Ids of the cleaned users, written once to ``folder`` as a bucketed table."""
     t = load_tables(spark, root)
     step2, _ = cleaning.marked_auth(t.auth)
     ids = cleaning.survivors(cleaning.marked_users(t.users, step2, as_of or dt.date.today()))
-    ids.select("id").write.mode("errorifexists").parquet(f"{folder}/clean_user_ids")
-    return spark.read.parquet(f"{folder}/clean_user_ids")
+    name = "scrubjay_clean_user_ids_" + folder.rstrip("/").rsplit("-", 1)[-1]
+    return log_streams.bucketed_ids(ids, f"{folder}/clean_user_ids", name)
 
 
 def stream_clean_logs(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,20 @@ from scrubjay.plans.ingest import LOG_COLUMNS, next_id
 from scrubjay.sources.store import Entry, Store, new_attempt
 
 
+def bucketed_ids(ids: DataFrame, path: str, table: str, buckets: int | None = None) -> DataFrame:
+    """Stores ids as a table bucketed and sorted on ``id`` and returns it.
+
+    A stream-static join re-reads its static side in every micro-batch.
+    Bucketed on the join key, that side is read bucket by bucket without a
+    shuffle, and only the (small) micro-batch is shuffled to meet it.
+    """
+    spark = ids.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (ids.select("id").write.bucketBy(n, "id").sortBy("id").option("path", path)
+     .mode("errorifexists").saveAsTable(table))
+    return spark.table(table)
+
+
 def clean_log_stream(logs: DataFrame, clean_user_ids: DataFrame, has_users: bool) -> DataFrame:
     """Arriving log rows kept by the log clean, with ``action`` normalised.
 
@@ -80,17 +94,46 @@ def start_user_log_counts(logs: DataFrame, store_root: str, checkpoint: str,
     return writer.start()
 
 
-def current_user_log_counts(spark: SparkSession, store_root: str) -> DataFrame:
-    """The latest count of every user in the change table."""
-    store = Store(spark, store_root)
-    paths = [p for _, e in store.history("user_log_counts") for p in e.paths]
+_COUNT_SCHEMA = "user_id bigint, log_count bigint, epoch bigint"
+
+
+def _count_changes(spark: SparkSession, store: Store) -> tuple[DataFrame | None, int]:
+    """The latest snapshot (if any) and every change committed after it."""
+    snapshot = store.latest("user_log_counts_snapshot")
+    folded = snapshot.number if snapshot is not None else 0
+    paths = [p for v, e in store.history("user_log_counts") if v > folded for p in e.paths]
+    if snapshot is not None:
+        paths = snapshot.entries["user_log_counts_snapshot"].paths + paths
     if not paths:
+        return None, folded
+    return spark.read.schema(_COUNT_SCHEMA).parquet(*paths), folded
+
+
+def current_user_log_counts(spark: SparkSession, store_root: str) -> DataFrame:
+    """The latest count of every user: the snapshot plus later changes."""
+    changes, _ = _count_changes(spark, Store(spark, store_root))
+    if changes is None:
         return spark.createDataFrame([], "user_id bigint, log_count bigint")
-    changes = spark.read.schema("user_id bigint, log_count bigint, epoch bigint").parquet(*paths)
     return changes.groupBy("user_id").agg(
         F.max_by("log_count", "epoch").cast("bigint").alias("log_count"))
 
 
+def compact_user_log_counts(spark: SparkSession, store_root: str) -> None:
+    """Folds the change table into a snapshot, so reads stay proportional to
+    the number of users rather than to the number of micro-batches."""
+    store = Store(spark, store_root)
+    latest = store.latest("user_log_counts")
+    changes, folded = _count_changes(spark, store)
+    if latest is None or changes is None or latest.number <= folded:
+        return
+    current = changes.where(F.col("epoch") <= latest.number - 1).groupBy("user_id").agg(
+        F.max_by("log_count", "epoch").cast("bigint").alias("log_count"),
+        F.max("epoch").alias("epoch"))
+    attempt = new_attempt()
+    entry = store.write(current, "user_log_counts_snapshot", latest.number, attempt)
+    store.commit("user_log_counts_snapshot", latest.number, attempt, [entry])
+
+
 def start_append_logs(incoming: DataFrame, user_logs: DataFrame, store_root: str,
                       checkpoint: str, base_paths: list[str],
                       available_now: bool = True) -> StreamingQuery:

@@ -68,7 +68,10 @@ def test_stream_user_log_counts_resumes(spark, sf001):
 
     land(slices, source, 0, 1)
     run()
-    land(slices, source, 1, 3)
+    land(slices, source, 1, 2)
+    run()
+    log_streams.compact_user_log_counts(spark, work)
+    land(slices, source, 2, 3)
     run()
     got = log_streams.current_user_log_counts(spark, work).collect()
     want = (t.user_logs.where("user_id is not null").groupBy("user_id").count().collect())
