@@ -431,7 +431,7 @@ def _unchanged(before: Tables, after: Tables, compare_values: bool) -> bool:
 
 
 def clean_to_fixed_point(tables: Tables, as_of: DateLike = None,
-                         max_rounds: int = 50) -> FixedPoint:
+                         max_rounds: int = 50, checkpoint_input: bool = False) -> FixedPoint:
     """Cleans the output of the clean again until a round changes nothing.
 
     Each round's tables are checkpointed to the shared checkpoint folder, so
@@ -440,8 +440,13 @@ def clean_to_fixed_point(tables: Tables, as_of: DateLike = None,
     ends, and after the first round a round that removes no row changes no
     value either: values are compared in the first round only, later rounds
     compare row counts.
+
+    The input is read as it is (table files need no copy); set
+    ``checkpoint_input`` when the input tables are themselves long plans.
     """
-    current = Tables.from_dict({n: materialize(df) for n, df in tables.items()})
+    current = tables
+    if checkpoint_input:
+        current = Tables.from_dict({n: materialize(df) for n, df in tables.items()})
     for rounds in range(1, max_rounds + 1):
         cleaned = clean_tables(current, as_of)
         cleaned = Tables.from_dict({n: materialize(df) for n, df in cleaned.items()})
