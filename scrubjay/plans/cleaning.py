@@ -264,8 +264,15 @@ def marked_users(users: DataFrame, auth_after_invalid: DataFrame,
 
 def marked_child(child: DataFrame, users_marked: DataFrame, value: str,
                  normalize, dedupe_keys: list[str] | None) -> DataFrame:
-    """A child table marked against the clean users."""
-    out = mark_bad_children(start(child), users_marked, value).transform(normalize)
+    """A child table marked against the clean users.
+
+    Rows removed by the first step keep their value as it was: the
+    normalisation only applies to the rows that reach it.
+    """
+    marked = mark_bad_children(start(child), users_marked, value)
+    out = (marked.withColumn("__before", F.col(value)).transform(normalize)
+           .withColumn(value, F.when(live(), F.col(value)).otherwise(F.col("__before")))
+           .drop("__before"))
     if dedupe_keys:
         out = mark_later_than_oldest(out, dedupe_keys, DUPLICATE_ASSIGNMENT)
     return out

@@ -155,3 +155,15 @@ def test_lookups_golden(golden):
         assert (prof[0]["log_count"], prof[0]["role_count"], prof[0]["division_count"]) == counts
     detail = lookups.user_detail(golden, 1).collect()
     assert len(detail) == 3 and {r["division_name"] for r in detail} == {"tech"}
+
+
+def test_quarantine_rows_are_kept_in_full(golden):
+    rows = cleaning.quarantine_tables(golden, AS_OF)
+    roles = {r["id"]: r for r in rows["user_roles"].collect()}
+    assert roles[7]["role"] == "  " and roles[7]["removed_by"] == "bad_reference_or_blank"
+    assert roles[2]["role"] == "admin" and roles[2]["removed_by"] == "duplicate_assignment"
+    users = {r["id"]: r for r in rows["users"].collect()}
+    assert users[7]["full_name"] == "Flo" and users[7]["removed_by"] == "duplicate_username"
+    assert set(rows["users"].columns) == set(golden.users.columns) | {"removed_by"}
+    logs = {r["id"]: r for r in rows["user_logs"].collect()}
+    assert logs[4]["action"] is None
