@@ -75,8 +75,15 @@ def invalid_email_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def analyze_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The users profile; its side output, the duplicate-username sample, is
+    written next to it under the shared folder."""
+    from scrubjay.session import run_dir
+
     t = _tables(spark, root)
-    return quality.analyze_quality(t.users, t.auth)
+    report = quality.analyze_quality_report(t.users, t.auth)
+    report["duplicate_usernames_sample"].write.parquet(
+        f"{run_dir(spark, 'analyze-quality')}/duplicate_usernames_sample")
+    return report["profile"]
 
 
 def validate_patterns(spark: SparkSession, root: str) -> DataFrame:
@@ -91,14 +98,14 @@ def cleaning_summary(spark: SparkSession, root: str) -> DataFrame:
 def data_quality_monitor(spark: SparkSession, root: str) -> DataFrame:
     """The monitor registered as a view over the tables, then read once."""
     users = _tables(spark, root).users
-    quality.register_quality_monitor(users, "data_quality_monitor", _today())
+    quality.register_quality_monitor(users, "data_quality_monitor")
     return spark.table("data_quality_monitor")
 
 
 def validate_user_data(spark: SparkSession, root: str) -> DataFrame:
     """The validation table function registered over the tables, then called."""
     t = _tables(spark, root)
-    quality.register_validate_user_data(spark, t.users, t.auth, _today())
+    quality.register_validate_user_data(spark, t.users, t.auth)
     return spark.sql("SELECT * FROM validate_user_data()")
 
 

@@ -194,7 +194,7 @@ def final_quality_report(users: DataFrame, as_of: DateLike = None) -> DataFrame:
     )
 
 
-def data_quality_monitor(users: DataFrame, as_of: DateLike = None,
+def data_quality_monitor(users: DataFrame, as_of: DateLike | Column = None,
                          now: TimeLike = None) -> DataFrame:
     """Remaining quality problems of users, stamped with the reading time."""
     phone, d = F.col("phone_number"), F.col("birth_date")
@@ -215,9 +215,10 @@ def register_quality_monitor(users: DataFrame, name: str = "data_quality_monitor
     """Registers the monitor as a temporary view recomputed at every read.
 
     The view keeps the plan, not a result: every query of it re-reads
-    ``users`` and stamps the time of that query.
+    ``users`` and stamps the time of that query.  Without ``as_of`` the
+    birth-date check uses the date of each read.
     """
-    view = data_quality_monitor(users, as_of)
+    view = data_quality_monitor(users, F.current_date() if as_of is None else as_of)
     view.createOrReplaceTempView(name)
     return view
 
@@ -332,7 +333,8 @@ def _issue(rows: DataFrame, value: Column, label: str) -> DataFrame:
         F.when(F.col("issue_count") > 0, F.col("sample_records")).alias("sample_records"))
 
 
-def validate_user_data(users: DataFrame, auth: DataFrame, as_of: DateLike = None) -> DataFrame:
+def validate_user_data(users: DataFrame, auth: DataFrame,
+                       as_of: DateLike | Column = None) -> DataFrame:
     """Counts and distinct offending values of three checks, always three rows.
 
     ``sample_records`` holds every distinct offending value, sorted by code
@@ -357,7 +359,8 @@ def register_validate_user_data(spark: SparkSession, users: DataFrame, auth: Dat
     lazy result, so each call re-reads the tables it was registered with.
     """
     view = f"__{name}_result"
-    validate_user_data(users, auth, as_of).createOrReplaceTempView(view)
+    day = F.current_date() if as_of is None else as_of
+    validate_user_data(users, auth, day).createOrReplaceTempView(view)
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}() "
         "RETURNS TABLE (issue_type STRING, issue_count BIGINT, sample_records STRING) "

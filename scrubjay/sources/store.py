@@ -73,19 +73,37 @@ class Store:
         return (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
                 .json(f"{self.root}/_commits/{name}"))
 
-    def latest(self, name: str) -> Version | None:
-        """The highest committed version of ``name``, or None."""
+    def _committed_folders(self, name: str) -> list[tuple[int, str]]:
+        """``(version, folder)`` of every complete commit record, by listing only.
+
+        A record folder is named ``<version>-<attempt>``; a write stopped
+        part-way leaves only Spark's hidden temporary files, which the
+        listing skips.
+        """
         try:
-            records = self._records(name)
-            rows = records.where(F.col("version") == records.agg(F.max("version")).first()[0])
-            rows = rows.collect()
+            listing = (self.spark.read.format("binaryFile")
+                       .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+                       .load(f"{self.root}/_commits/{name}").select("path").collect())
         except AnalysisException:
+            return []
+        folders = {r["path"].rsplit("/", 2)[-2] for r in listing}
+        return sorted((int(f.split("-", 1)[0]), f) for f in folders)
+
+    def latest(self, name: str) -> Version | None:
+        """The highest committed version of ``name``, or None.
+
+        Commit folders are listed without being read; only the newest one
+        is read.
+        """
+        folders = self._committed_folders(name)
+        if not folders:
             return None
-        if not rows:
-            return None
+        number, folder = folders[-1]
+        rows = (self.spark.read.schema(COMMIT_SCHEMA)
+                .json(f"{self.root}/_commits/{name}/{folder}").collect())
         entries = {r["table_name"]: Entry(r["table_name"], list(r["paths"]), r["rows"])
                    for r in rows}
-        return Version(rows[0]["version"], entries)
+        return Version(number, entries)
 
     def commit(self, name: str, version: int, attempt: str, entries: list[Entry]) -> Version:
         """Makes a version visible; one Spark write, atomic at job commit."""
