@@ -1,0 +1,83 @@
+"""Random small dirty tables: the Spark jobs equal the reference SQL.
+
+The tables are made up by the test: small pools of values with blanks,
+case and space variants, NULLs, shared keys, tied dates, dangling
+references and one user holding most child rows.
+"""
+
+import datetime as dt
+import os
+import tempfile
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from scrubjay import jobs
+from scrubjay.plans.reference_sql import reference_sql
+from scrubjay.schemas import SCHEMAS
+from tests.conftest import as_multiset, duck
+
+DATES = [None, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3)]
+EMAILS = [None, "", " ", "a@x.io", "A@X.IO", " a@x.io ", "b@x.io", "b@x.io\n", "bad", "c@x"]
+NAMES = [None, "", "  ", "\t", "Ann  Lee", " Bo ", "Cy\tDi"]
+USERNAMES = [None, "", " ", "ann", "ANN", " ann ", "bo", "bo bo"]
+PHONES = [None, "", "+6281234567890", "0812-3456-7890", "12345", "62+81234567890"]
+BIRTHS = [None, dt.date(1899, 12, 31), dt.date(1900, 1, 1), dt.date(1990, 5, 5),
+          dt.date(2999, 1, 1)]
+ROLES = [None, "", "  ", "admin", " Admin ", "USER", "user", "\tuser"]
+DIVISIONS = [None, "", "\t", "Tech", " Tech ", "tech", "Field   Ops"]
+ACTIONS = [None, "", " ", "login", " LOGIN ", "logout"]
+
+ARROW = {"bigint": pa.int64(), "string": pa.string(), "date": pa.date32(),
+         "timestamp_ntz": pa.timestamp("us")}
+
+
+def write(folder, name, rows):
+    fields = SCHEMAS[name].fields
+    schema = pa.schema([(f.name, ARROW[f.dataType.simpleString()]) for f in fields])
+    cols = {f.name: [r.get(f.name) for r in rows] for f in fields}
+    pq.write_table(pa.table(cols, schema=schema), os.path.join(folder, f"{name}.parquet"))
+
+
+@st.composite
+def dirty_tables(draw):
+    n_auth = draw(st.integers(0, 8))
+    n_users = draw(st.integers(0, 8))
+    def pick(pool):
+        return draw(st.sampled_from(pool))
+    auth = [{"id": i, "email": pick(EMAILS), "password": "x", "created_at": pick(DATES)}
+            for i in range(1, n_auth + 1)]
+    users = [{"id": i, "auth_id": draw(st.sampled_from([None, 99] + list(range(1, n_auth + 1)))),
+              "full_name": pick(NAMES), "username": pick(USERNAMES), "phone_number": pick(PHONES),
+              "birth_date": pick(BIRTHS), "bio": pick(NAMES), "created_at": pick(DATES)}
+             for i in range(1, n_users + 1)]
+    # One user (id 1) is the hot owner of most child rows.
+    owners = st.sampled_from([None, 1, 1, 1, 2, 3, 77])
+
+    def children(value, pool):
+        return [{"id": i, "user_id": draw(owners), value: pick(pool), "created_at": pick(DATES)}
+                for i in range(1, draw(st.integers(0, 10)) + 1)]
+
+    return {"auth": auth, "users": users, "user_roles": children("role", ROLES),
+            "user_divisions": children("division_name", DIVISIONS),
+            "user_logs": children("action", ACTIONS)}
+
+
+CHECKED = ["clean_tables", "cleaning_quarantine", "clean_users", "clean_user_divisions",
+           "user_profile", "user_detail", "null_profile", "validate_user_data",
+           "constraint_audit", "remaining_duplicates"]
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(dirty_tables())
+def test_random_tables_match_sql(spark, data):
+    folder = tempfile.mkdtemp(prefix="scrubjay-random-")
+    for name, rows in data.items():
+        write(folder, name, rows)
+    con = duck(folder)
+    for name in CHECKED:
+        got = getattr(jobs, name)(spark, folder).collect()
+        want = con.execute(reference_sql(name)).fetchall()
+        assert as_multiset(got) == as_multiset(want), (name, data)
