@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scrubjay.plans import audit, cleaning, quality
 from scrubjay.schemas import SCHEMAS, TABLE_NAMES, Tables
-from scrubjay.sources.layout import write_lookup_layouts
+from scrubjay.sources.layout import write_join_layout, write_lookup_layouts
 from scrubjay.sources.store import Entry, Store, new_attempt
 
 
@@ -77,8 +77,14 @@ def _concurrently(tasks: list) -> list:
 
 
 def run_etl(spark: SparkSession, tables: Tables, store_root: str,
-            as_of: dt.date | None = None, now: dt.datetime | None = None) -> DataFrame:
-    """Runs the whole job and returns the closing summary of the published tables."""
+            as_of: dt.date | None = None, now: dt.datetime | None = None,
+            join_layout_buckets: int | None = None) -> DataFrame:
+    """Runs the whole job and returns the closing summary of the published tables.
+
+    With ``join_layout_buckets`` the published tables are also stored
+    bucketed on their join keys (see ``write_join_layout``), for lookups
+    that join without shuffles.
+    """
     as_of = as_of or dt.date.today()
     now = now or dt.datetime.now()
     store = Store(spark, store_root)
@@ -110,9 +116,12 @@ def run_etl(spark: SparkSession, tables: Tables, store_root: str,
         "profile_after": quality.analyze_quality(published.users, published.auth),
         "duplicate_usernames_sample_after": quality.duplicate_usernames_sample(published.users),
     }
-    _concurrently(
-        [lambda: write_lookup_layouts(published, f"{store.root}/layouts/{version:012d}-{run}")]
-        + [lambda n=n, df=df: _save(store, run, n, df) for n, df in post.items()])
+    layouts = f"{store.root}/layouts/{version:012d}-{run}"
+    tasks = [lambda: write_lookup_layouts(published, layouts)]
+    if join_layout_buckets:
+        tasks.append(lambda: write_join_layout(published, f"{layouts}/joins",
+                                               f"scrubjay_published_{run}", join_layout_buckets))
+    _concurrently(tasks + [lambda n=n, df=df: _save(store, run, n, df) for n, df in post.items()])
 
     quality.register_quality_monitor(published.users, "data_quality_monitor", as_of)
     quality.register_validate_user_data(spark, published.users, published.auth, as_of)

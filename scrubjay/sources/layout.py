@@ -52,3 +52,31 @@ def lookup(spark: SparkSession, root: str, table: str, key: str, value) -> DataF
     """Rows of a laid-out table whose ``key`` equals ``value``."""
     return (spark.read.schema(SCHEMAS[table]).parquet(layout_path(root, table, key))
             .where(F.col(key) == F.lit(value)))
+
+
+# Join keys of the lookups: users by id, the child tables by user_id.
+JOIN_KEYS = (("users", "id"), ("user_roles", "user_id"), ("user_divisions", "user_id"),
+             ("user_logs", "user_id"), ("auth", "id"))
+
+
+def write_join_layout(tables: Tables, root: str, prefix: str, buckets: int) -> Tables:
+    """Stores the tables bucketed and sorted on their join keys, and returns them.
+
+    ``users`` by ``id`` and the child tables by ``user_id``, all into the same
+    number of buckets, so the joins and per-user aggregates of the lookups
+    read matching buckets side by side instead of shuffling either side.
+    The tables are registered as ``<prefix>_<name>`` over files under ``root``.
+    """
+    spark = tables.users.sparkSession
+
+    def one(name_key):
+        name, key = name_key
+        table = f"{prefix}_{name}"
+        (tables.get(name).write.bucketBy(buckets, key).sortBy(key)
+         .option("path", f"{root.rstrip('/')}/{name}/bucketed_by_{key}")
+         .mode("errorifexists").saveAsTable(table))
+        return name, spark.table(table)
+
+    with ThreadPoolExecutor(max_workers=len(JOIN_KEYS)) as pool:
+        frames = dict(pool.map(one, JOIN_KEYS))
+    return Tables.from_dict(frames)

@@ -37,7 +37,7 @@ def test_run_etl_publishes_the_clean_and_reruns_the_same(spark, odd):
 
     # A second run over the same store keeps the first backups and publishes
     # the same tables again.
-    second = etl.run_etl(spark, t, root, AS_OF, NOW).collect()
+    second = etl.run_etl(spark, t, root, AS_OF, NOW, join_layout_buckets=4).collect()
     assert second == first
     assert store.latest("published").number == 2
     assert all(not r["created"] for r in store.backup(t).collect())

@@ -117,3 +117,17 @@ def test_load_tables_types_and_missing(spark, sf001):
         pass
     else:
         raise AssertionError("an int id must not be read as bigint silently")
+
+
+def test_join_layout_gives_the_same_lookups(spark, sf001):
+    from scrubjay.plans import lookups
+    from scrubjay.sources.layout import write_join_layout
+
+    t = load_tables(spark, sf001)
+    bucketed = write_join_layout(t, fresh("join-layout"), "join_layout_test", 4)
+    for name, df in t.items():
+        assert bucketed.get(name).count() == df.count()
+    assert as_multiset(lookups.user_profile(bucketed).collect()) == as_multiset(
+        lookups.user_profile(t).collect())
+    assert as_multiset(lookups.user_child_counts(bucketed).collect()) == as_multiset(
+        lookups.user_child_counts(t).collect())
