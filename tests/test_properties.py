@@ -86,6 +86,7 @@ def test_empty_tables(spark):
 
 
 def test_no_users_means_every_child_row_goes(spark):
+    # Made-up rows for the test.
     t = tables(spark, user_roles=[{"id": 1, "user_id": None, "role": "user", "created_at": T1},
                                   {"id": 2, "user_id": 5, "role": "user", "created_at": T1}],
                users=[])
@@ -98,6 +99,7 @@ def test_no_users_means_every_child_row_goes(spark):
 
 
 def test_constraint_audit_unit_cases(spark):
+    # Made-up rows for the test: the e-mails, passwords and broken JSON are invented.
     long = "x" * 101
     t = tables(
         spark,
