@@ -55,16 +55,16 @@ def _emails(auth: DataFrame) -> DataFrame:
 def _emails_for(tables: Tables, user_id: int | None) -> DataFrame:
     """Account e-mails, narrowed to the one account of ``user_id`` if given.
 
-    For one user the account id is read first (ids are unique, so this is
-    at most one value), so the account scan can skip every row group that
-    cannot hold it instead of reading the whole table.
+    For one user the account id is a scalar subquery (user ids are unique,
+    so it is at most one value).  Spark evaluates it before the scan and
+    pushes the equality into the Parquet reader, which skips every row group
+    that cannot hold that account instead of reading the whole table.
     """
     emails = _emails(tables.auth)
     if user_id is None:
         return emails
-    accounts = [r[0] for r in _only(tables.users, "id", user_id).select("auth_id").collect()
-                if r[0] is not None]
-    return emails.where(F.col("account_id").isin(accounts))
+    account = _only(tables.users, "id", user_id).select("auth_id").scalar()
+    return emails.where(F.col("account_id") == account)
 
 
 def _fan_out(tables: Tables, user_id: int | None) -> DataFrame:
