@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubjay.schemas import LOOKUP_KEYS, SCHEMAS, Tables
+from scrubjay.schemas import LOOKUP_KEYS, SCHEMAS, SECRET_COLUMNS, Tables
 
 
 def layout_path(root: str, table: str, key: str) -> str:
@@ -59,13 +59,16 @@ JOIN_KEYS = (("users", "id"), ("user_roles", "user_id"), ("user_divisions", "use
              ("user_logs", "user_id"), ("auth", "id"))
 
 
-def write_join_layout(tables: Tables, root: str, prefix: str, buckets: int) -> Tables:
+def write_join_layout(tables: Tables, root: str, prefix: str, buckets: int,
+                      analyze: bool = True) -> Tables:
     """Stores the tables bucketed and sorted on their join keys, and returns them.
 
     ``users`` by ``id`` and the child tables by ``user_id``, all into the same
     number of buckets, so the joins and per-user aggregates of the lookups
     read matching buckets side by side instead of shuffling either side.
-    The tables are registered as ``<prefix>_<name>`` over files under ``root``.
+    The tables are registered as ``<prefix>_<name>`` over files under ``root``;
+    with ``analyze`` their table and column statistics are computed
+    (``ANALYZE TABLE``), so the planner sizes joins from real figures.
     """
     spark = tables.users.sparkSession
 
@@ -75,6 +78,10 @@ def write_join_layout(tables: Tables, root: str, prefix: str, buckets: int) -> T
         (tables.get(name).write.bucketBy(buckets, key).sortBy(key)
          .option("path", f"{root.rstrip('/')}/{name}/bucketed_by_{key}")
          .mode("errorifexists").saveAsTable(table))
+        if analyze:
+            secret = SECRET_COLUMNS.get(name, ())
+            cols = ", ".join(f"`{c}`" for c in SCHEMAS[name].fieldNames() if c not in secret)
+            spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {cols}")
         return name, spark.table(table)
 
     with ThreadPoolExecutor(max_workers=len(JOIN_KEYS)) as pool:
