@@ -26,19 +26,31 @@ def _only(df: DataFrame, column: str, user_id: int | None) -> DataFrame:
     return df if user_id is None else df.where(F.col(column) == F.lit(user_id))
 
 
-def _child_count(child: DataFrame, name: str, user_id: int | None) -> DataFrame:
-    return (_only(child, "user_id", user_id).where(F.col("user_id").isNotNull())
-            .groupBy(F.col("user_id").alias("cid")).agg(F.count(F.lit(1)).alias(name)))
+def _child_counts(tables: Tables, user_id: int | None) -> DataFrame:
+    """``cid, log_count, role_count, division_count`` of every user id seen.
+
+    The three child tables are stacked as narrow ``(user_id, kind)`` rows and
+    counted by one aggregate: one partial aggregation per map task, one
+    shuffle and one join for all three counts.
+    """
+    kinds = ((tables.user_logs, "log_count"), (tables.user_roles, "role_count"),
+             (tables.user_divisions, "division_count"))
+    stacked = None
+    for i, (child, _) in enumerate(kinds):
+        part = (_only(child, "user_id", user_id).where(F.col("user_id").isNotNull())
+                .select(F.col("user_id").alias("cid"), F.lit(i).alias("__kind")))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    return stacked.groupBy("cid").agg(*[
+        F.sum(F.when(F.col("__kind") == i, 1).otherwise(0)).cast("bigint").alias(name)
+        for i, (_, name) in enumerate(kinds)])
 
 
 def _with_counts(df: DataFrame, key: str, tables: Tables, user_id: int | None) -> DataFrame:
     """Adds log, role and division counts of ``df[key]``, 0 when none."""
-    for child, name in ((tables.user_logs, "log_count"), (tables.user_roles, "role_count"),
-                        (tables.user_divisions, "division_count")):
-        counts = _child_count(child, name, user_id)
-        df = (df.join(counts, df[key] == counts["cid"], "left").drop("cid")
-              .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint")))
-    return df
+    counts = _child_counts(tables, user_id)
+    names = ["log_count", "role_count", "division_count"]
+    return (df.join(counts, df[key] == counts["cid"], "left").drop("cid")
+            .withColumns({n: F.coalesce(F.col(n), F.lit(0)).cast("bigint") for n in names}))
 
 
 def user_child_counts(tables: Tables, user_id: int | None = None) -> DataFrame:
