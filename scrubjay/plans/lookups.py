@@ -79,16 +79,34 @@ def _emails_for(tables: Tables, user_id: int | None) -> DataFrame:
     return emails.where(F.col("account_id") == account)
 
 
+def _or_null_row(ids: DataFrame, child: DataFrame, value: str) -> DataFrame:
+    """``(uid, value)``: the child rows of each user, or one NULL row for a
+    user with none.  The child's user ids are made distinct before the anti
+    join, so a user with very many rows is one row there."""
+    having = child.select("uid").distinct()
+    missing = ids.join(having, "uid", "left_anti").select(
+        "uid", F.lit(None).cast("string").alias(value))
+    return child.unionByName(missing)
+
+
 def _fan_out(tables: Tables, user_id: int | None) -> DataFrame:
-    """Narrow ``(pid, role, division_name)``: max(1, roles) x max(1, divisions) per user."""
-    ids = _only(tables.users, "id", user_id).select(F.col("id").alias("pid"))
-    roles = _only(tables.user_roles, "user_id", user_id).select(
-        F.col("user_id").alias("rid"), "role")
-    divisions = _only(tables.user_divisions, "user_id", user_id).select(
-        F.col("user_id").alias("did"), "division_name")
-    with_roles = ids.join(roles, ids["pid"] == roles["rid"], "left").drop("rid")
-    return (with_roles.join(divisions, with_roles["pid"] == divisions["did"], "left")
-            .drop("did"))
+    """Narrow ``(pid, role, division_name)``: max(1, roles) x max(1, divisions) per user.
+
+    Built as an inner join of "roles or a NULL row" with "divisions or a NULL
+    row", so adaptive execution can split both sides of a user whose roles
+    and divisions are both very many, spreading that user's pairs over tasks.
+    Pairs of ids that name no user are dropped by the final join with users.
+    """
+    ids = _only(tables.users, "id", user_id).select(F.col("id").alias("uid"))
+    roles = (_only(tables.user_roles, "user_id", user_id).where(F.col("user_id").isNotNull())
+             .select(F.col("user_id").alias("uid"), "role"))
+    divisions = (_only(tables.user_divisions, "user_id", user_id)
+                 .where(F.col("user_id").isNotNull())
+                 .select(F.col("user_id").alias("uid"), "division_name"))
+    r = _or_null_row(ids, roles, "role")
+    d = _or_null_row(ids, divisions, "division_name").withColumnRenamed("uid", "duid")
+    return r.join(d, r["uid"] == d["duid"], "inner").select(
+        F.col("uid").alias("pid"), "role", "division_name")
 
 
 def user_profile(tables: Tables, user_id: int | None = None) -> DataFrame:
