@@ -26,25 +26,46 @@ from scrubjay.operators.removal import live, mark, start, survivors
 _OLDEST = "__oldest"
 
 
-def mark_later_than_oldest(df: DataFrame, keys: Sequence[str], reason: str,
-                           order: str = "created_at") -> DataFrame:
-    """Marks live rows dated after the earliest live row of their key."""
+def oldest_per_key(rows: DataFrame, keys: Sequence[str], order: str = "created_at",
+                   aliases: Sequence[str] | None = None) -> DataFrame:
+    """Earliest ``order`` of each key held by two or more rows.
+
+    Columns: the keys (renamed to ``aliases``) and ``__oldest``.  Rows with a
+    NULL key part are left out.  ``min`` and ``count`` are partially
+    aggregated before the shuffle, so a very common key is one row per task.
+    """
+    aliases = list(aliases or [f"__key{i}" for i in range(len(keys))])
+    keyed = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    return (rows.where(keyed)
+            .groupBy(*[F.col(k).alias(a) for k, a in zip(keys, aliases)])
+            .agg(F.min(order).alias(_OLDEST), F.count(F.lit(1)).alias("__rows"))
+            .where(F.col("__rows") > 1)
+            .drop("__rows"))
+
+
+def mark_against_oldest(df: DataFrame, groups: DataFrame, keys: Sequence[str], reason: str,
+                        order: str = "created_at") -> DataFrame:
+    """Marks live rows dated after the ``__oldest`` of their key in ``groups``.
+
+    ``groups`` holds one row per key (columns ``__key0``, ``__key1``, ...
+    and ``__oldest``), as made by ``oldest_per_key``.
+    """
     df = start(df)
     columns = df.columns
     aliases = [f"__key{i}" for i in range(len(keys))]
-    keyed = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys], live())
-    groups = (
-        df.filter(keyed)
-        .groupBy(*[F.col(k).alias(a) for k, a in zip(keys, aliases)])
-        .agg(F.min(order).alias(_OLDEST), F.count(F.lit(1)).alias("__rows"))
-        .filter(F.col("__rows") > 1)
-        .drop("__rows")
-    )
     on = reduce(lambda a, b: a & b, [df[k] == groups[a] for k, a in zip(keys, aliases)])
     joined = df.join(groups, on=on, how="left").select(*columns, _OLDEST)
     return mark(joined, reason, F.col(order) > F.col(_OLDEST)).drop(_OLDEST)
 
 
+def mark_later_than_oldest(df: DataFrame, keys: Sequence[str], reason: str,
+                           order: str = "created_at") -> DataFrame:
+    """Marks live rows dated after the earliest live row of their key."""
+    df = start(df)
+    groups = oldest_per_key(df.where(live()), keys, order)
+    return mark_against_oldest(df, groups, keys, reason, order)
+
+
 def keep_oldest(df: DataFrame, keys: Sequence[str], order: str = "created_at") -> DataFrame:
     """Rows not dated after the earliest row sharing their (non-NULL) key."""
     return survivors(mark_later_than_oldest(df, keys, "later_than_oldest", order))

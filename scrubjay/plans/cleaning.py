@@ -42,7 +42,7 @@ from scrubjay.functions.rules import (
     lower_trim,
     trim_to_null,
 )
-from scrubjay.operators.dedupe import mark_later_than_oldest
+from scrubjay.operators.dedupe import mark_against_oldest, mark_later_than_oldest, oldest_per_key
 from scrubjay.operators.references import mark_dangling, mark_orphans
 from scrubjay.operators.removal import REMOVED_BY, live, mark, removed, start, survivors
 from scrubjay.schemas import SCHEMAS, TABLE_NAMES, Tables
@@ -274,7 +274,17 @@ def marked_child(child: DataFrame, users_marked: DataFrame, value: str,
            .withColumn(value, F.when(live(), F.col(value)).otherwise(F.col("__before")))
            .drop("__before"))
     if dedupe_keys:
-        out = mark_later_than_oldest(out, dedupe_keys, DUPLICATE_ASSIGNMENT)
+        # The reference check keeps or removes all rows of a user id, so the
+        # earliest date per key is taken from the child rows that pass the
+        # blank check (pre-aggregated before any shuffle), and the small
+        # aggregate is then limited to the clean users.
+        if dedupe_keys[0] != "user_id":
+            raise ValueError("child keys start with user_id")
+        candidates = child.where(~blank(value)).transform(normalize)
+        groups = oldest_per_key(candidates, dedupe_keys)
+        user_ids = _ids(start(users_marked).filter(live()))
+        groups = groups.join(user_ids, groups["__key0"] == user_ids["id"], "left_semi")
+        out = mark_against_oldest(out, groups, dedupe_keys, DUPLICATE_ASSIGNMENT)
     return out
 
 
