@@ -47,7 +47,10 @@ def _child_counts(tables: Tables, user_id: int | None) -> DataFrame:
 
 def _with_counts(df: DataFrame, key: str, tables: Tables, user_id: int | None) -> DataFrame:
     """Adds log, role and division counts of ``df[key]``, 0 when none."""
-    counts = _child_counts(tables, user_id)
+    return _join_counts(df, key, _child_counts(tables, user_id))
+
+
+def _join_counts(df: DataFrame, key: str, counts: DataFrame) -> DataFrame:
     names = ["log_count", "role_count", "division_count"]
     return (df.join(counts, df[key] == counts["cid"], "left").drop("cid")
             .withColumns({n: F.coalesce(F.col(n), F.lit(0)).cast("bigint") for n in names}))
@@ -79,32 +82,29 @@ def _emails_for(tables: Tables, user_id: int | None) -> DataFrame:
     return emails.where(F.col("account_id") == account)
 
 
-def _or_null_row(ids: DataFrame, child: DataFrame, value: str) -> DataFrame:
-    """``(uid, value)``: the child rows of each user, or one NULL row for a
-    user with none.  The child's user ids are made distinct before the anti
-    join, so a user with very many rows is one row there."""
-    having = child.select("uid").distinct()
-    missing = ids.join(having, "uid", "left_anti").select(
-        "uid", F.lit(None).cast("string").alias(value))
-    return child.unionByName(missing)
-
-
-def _fan_out(tables: Tables, user_id: int | None) -> DataFrame:
+def _fan_out(tables: Tables, user_id: int | None, counts: DataFrame) -> DataFrame:
     """Narrow ``(pid, role, division_name)``: max(1, roles) x max(1, divisions) per user.
 
-    Built as an inner join of "roles or a NULL row" with "divisions or a NULL
-    row", so adaptive execution can split both sides of a user whose roles
-    and divisions are both very many, spreading that user's pairs over tasks.
-    Pairs of ids that name no user are dropped by the final join with users.
+    Built as an inner join of "roles, or one NULL row for a user with none"
+    with the same for divisions, so adaptive execution may split both sides
+    of a user whose roles and divisions are both very many.  Users without
+    roles or divisions are found from the per-user ``counts`` the lookup
+    needs anyway.  Pairs of ids that name no user are dropped by the final
+    join with the users.
     """
     ids = _only(tables.users, "id", user_id).select(F.col("id").alias("uid"))
+    known = ids.join(counts, ids["uid"] == counts["cid"], "left")
     roles = (_only(tables.user_roles, "user_id", user_id).where(F.col("user_id").isNotNull())
              .select(F.col("user_id").alias("uid"), "role"))
     divisions = (_only(tables.user_divisions, "user_id", user_id)
                  .where(F.col("user_id").isNotNull())
                  .select(F.col("user_id").alias("uid"), "division_name"))
-    r = _or_null_row(ids, roles, "role")
-    d = _or_null_row(ids, divisions, "division_name").withColumnRenamed("uid", "duid")
+    no_roles = known.where(F.coalesce(F.col("role_count"), F.lit(0)) == 0).select(
+        "uid", F.lit(None).cast("string").alias("role"))
+    no_divisions = known.where(F.coalesce(F.col("division_count"), F.lit(0)) == 0).select(
+        F.col("uid").alias("duid"), F.lit(None).cast("string").alias("division_name"))
+    r = roles.unionByName(no_roles)
+    d = divisions.withColumnRenamed("uid", "duid").unionByName(no_divisions)
     return r.join(d, r["uid"] == d["duid"], "inner").select(
         F.col("uid").alias("pid"), "role", "division_name")
 
@@ -114,7 +114,8 @@ def user_profile(tables: Tables, user_id: int | None = None) -> DataFrame:
     users = _only(tables.users, "id", user_id)
     emails = _emails_for(tables, user_id)
     wide = users.join(emails, users["auth_id"] == emails["account_id"], "left").drop("account_id")
-    wide = _with_counts(wide, "id", tables, user_id)
+    counts = _child_counts(tables, user_id)
+    wide = _join_counts(wide, "id", counts)
     if user_id is not None:
         # One user: every side is that user's few rows, so the roles and
         # divisions are joined straight onto the single user row.
@@ -125,7 +126,7 @@ def user_profile(tables: Tables, user_id: int | None = None) -> DataFrame:
         out = wide.join(roles, wide["id"] == roles["rid"], "left")
         return (out.join(divisions, out["id"] == divisions["did"], "left")
                 .select(*PROFILE_COLUMNS))
-    pairs = _fan_out(tables, user_id)
+    pairs = _fan_out(tables, user_id, counts)
     return (pairs.join(wide, pairs["pid"] == wide["id"], "inner")
             .select(*PROFILE_COLUMNS))
 
