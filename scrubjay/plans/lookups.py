@@ -82,53 +82,31 @@ def _emails_for(tables: Tables, user_id: int | None) -> DataFrame:
     return emails.where(F.col("account_id") == account)
 
 
-def _fan_out(tables: Tables, user_id: int | None, counts: DataFrame) -> DataFrame:
-    """Narrow ``(pid, role, division_name)``: max(1, roles) x max(1, divisions) per user.
-
-    Built as an inner join of "roles, or one NULL row for a user with none"
-    with the same for divisions, so adaptive execution may split both sides
-    of a user whose roles and divisions are both very many.  Users without
-    roles or divisions are found from the per-user ``counts`` the lookup
-    needs anyway.  Pairs of ids that name no user are dropped by the final
-    join with the users.
-    """
-    ids = _only(tables.users, "id", user_id).select(F.col("id").alias("uid"))
-    known = ids.join(counts, ids["uid"] == counts["cid"], "left")
-    roles = (_only(tables.user_roles, "user_id", user_id).where(F.col("user_id").isNotNull())
-             .select(F.col("user_id").alias("uid"), "role"))
-    divisions = (_only(tables.user_divisions, "user_id", user_id)
-                 .where(F.col("user_id").isNotNull())
-                 .select(F.col("user_id").alias("uid"), "division_name"))
-    no_roles = known.where(F.coalesce(F.col("role_count"), F.lit(0)) == 0).select(
-        "uid", F.lit(None).cast("string").alias("role"))
-    no_divisions = known.where(F.coalesce(F.col("division_count"), F.lit(0)) == 0).select(
-        F.col("uid").alias("duid"), F.lit(None).cast("string").alias("division_name"))
-    r = roles.unionByName(no_roles)
-    d = divisions.withColumnRenamed("uid", "duid").unionByName(no_divisions)
-    return r.join(d, r["uid"] == d["duid"], "inner").select(
-        F.col("uid").alias("pid"), "role", "division_name")
-
-
 def user_profile(tables: Tables, user_id: int | None = None) -> DataFrame:
-    """Users with e-mail, each role x division pair and per-user counts."""
+    """Users with e-mail, each role x division pair and per-user counts.
+
+    Every join is on the user id, so the wide user rows are shuffled once
+    (by id) and the later joins reuse that partitioning.  The e-mail comes
+    in through a narrow ``(id, email)`` join of users' account ids with the
+    accounts, and the three counts through one stacked aggregate.  With a
+    user id every side is that user's few rows and the account scan is
+    narrowed to the user's account.
+    """
     users = _only(tables.users, "id", user_id)
     emails = _emails_for(tables, user_id)
-    wide = users.join(emails, users["auth_id"] == emails["account_id"], "left").drop("account_id")
+    accounts = users.select(F.col("id").alias("eid"), "auth_id")
+    by_user = (accounts.join(emails, accounts["auth_id"] == emails["account_id"], "left")
+               .select("eid", "email"))
     counts = _child_counts(tables, user_id)
-    wide = _join_counts(wide, "id", counts)
-    if user_id is not None:
-        # One user: every side is that user's few rows, so the roles and
-        # divisions are joined straight onto the single user row.
-        roles = _only(tables.user_roles, "user_id", user_id).select(
-            F.col("user_id").alias("rid"), "role")
-        divisions = _only(tables.user_divisions, "user_id", user_id).select(
-            F.col("user_id").alias("did"), "division_name")
-        out = wide.join(roles, wide["id"] == roles["rid"], "left")
-        return (out.join(divisions, out["id"] == divisions["did"], "left")
-                .select(*PROFILE_COLUMNS))
-    pairs = _fan_out(tables, user_id, counts)
-    return (pairs.join(wide, pairs["pid"] == wide["id"], "inner")
-            .select(*PROFILE_COLUMNS))
+    roles = (_only(tables.user_roles, "user_id", user_id)
+             .select(F.col("user_id").alias("rid"), "role"))
+    divisions = (_only(tables.user_divisions, "user_id", user_id)
+                 .select(F.col("user_id").alias("did"), "division_name"))
+    out = users.join(by_user, users["id"] == by_user["eid"], "left")
+    out = _join_counts(out, "id", counts)
+    out = out.join(roles, out["id"] == roles["rid"], "left")
+    out = out.join(divisions, out["id"] == divisions["did"], "left")
+    return out.select(*PROFILE_COLUMNS)
 
 
 def user_profile_correlated(tables: Tables, user_id: int | None = None) -> DataFrame:
