@@ -143,10 +143,14 @@ def user_detail(tables: Tables, user_id: int | None = None) -> DataFrame:
     """Profile, e-mail and one row per role, with the latest-inserted division.
 
     The division is the one on the user's division row with the highest id,
-    taken by a grouped ``max_by`` rather than a per-user sort.
+    taken by a grouped ``max_by`` rather than a per-user sort.  All joins are
+    on the user id, so the wide user rows are shuffled once.
     """
     users = _only(tables.users, "id", user_id)
     emails = _emails_for(tables, user_id)
+    accounts = users.select(F.col("id").alias("eid"), "auth_id")
+    by_user = (accounts.join(emails, accounts["auth_id"] == emails["account_id"], "left")
+               .select("eid", "email"))
     latest = (_only(tables.user_divisions, "user_id", user_id)
               .where(F.col("user_id").isNotNull())
               .groupBy(F.col("user_id").alias("did"))
@@ -154,11 +158,10 @@ def user_detail(tables: Tables, user_id: int | None = None) -> DataFrame:
                    .alias("division_name")))
     roles = _only(tables.user_roles, "user_id", user_id).select(
         F.col("user_id").alias("rid"), "role")
-    ids = users.select(F.col("id").alias("pid"))
-    pairs = ids.join(roles, ids["pid"] == roles["rid"], "left").drop("rid")
-    wide = (users.join(emails, users["auth_id"] == emails["account_id"], "left")
-            .join(latest, users["id"] == latest["did"], "left"))
-    return pairs.join(wide, pairs["pid"] == wide["id"], "inner").select(*DETAIL_COLUMNS)
+    out = users.join(by_user, users["id"] == by_user["eid"], "left")
+    out = out.join(latest, out["id"] == latest["did"], "left")
+    out = out.join(roles, out["id"] == roles["rid"], "left")
+    return out.select(*DETAIL_COLUMNS)
 
 
 BY_DIVISION_COLUMNS = ["id", "username", "full_name", "birth_date", "bio", "address",
