@@ -88,25 +88,53 @@ def user_profile(tables: Tables, user_id: int | None = None) -> DataFrame:
     Every join is on the user id, so the wide user rows are shuffled once
     (by id) and the later joins reuse that partitioning.  The e-mail comes
     in through a narrow ``(id, email)`` join of users' account ids with the
-    accounts, and the three counts through one stacked aggregate.  With a
-    user id every side is that user's few rows and the account scan is
-    narrowed to the user's account.
+    accounts, and the three counts through one stacked aggregate, computed
+    before any join.  With a user id every table is filtered to that user
+    before joining, and the account scan to that user's account (a scalar
+    subquery Spark pushes into the Parquet reader).  Written as one SQL
+    statement so the plan is analysed once.
     """
-    users = _only(tables.users, "id", user_id)
-    emails = _emails_for(tables, user_id)
-    accounts = users.select(F.col("id").alias("eid"), "auth_id")
-    by_user = (accounts.join(emails, accounts["auth_id"] == emails["account_id"], "left")
-               .select("eid", "email"))
-    counts = _child_counts(tables, user_id)
-    roles = (_only(tables.user_roles, "user_id", user_id)
-             .select(F.col("user_id").alias("rid"), "role"))
-    divisions = (_only(tables.user_divisions, "user_id", user_id)
-                 .select(F.col("user_id").alias("did"), "division_name"))
-    out = users.join(by_user, users["id"] == by_user["eid"], "left")
-    out = _join_counts(out, "id", counts)
-    out = out.join(roles, out["id"] == roles["rid"], "left")
-    out = out.join(divisions, out["id"] == divisions["did"], "left")
-    return out.select(*PROFILE_COLUMNS)
+    spark = tables.users.sparkSession
+    only_user = "" if user_id is None else f"AND user_id = {int(user_id)}"
+    only_id = "" if user_id is None else f"WHERE id = {int(user_id)}"
+    only_account = ("" if user_id is None else
+                    f"WHERE id = (SELECT auth_id FROM {{users}} WHERE id = {int(user_id)})")
+    return spark.sql(
+        f"""
+        WITH users_selected AS (SELECT * FROM {{users}} {only_id}),
+        counts AS (
+            SELECT cid,
+                   CAST(sum(CASE WHEN kind = 0 THEN 1 ELSE 0 END) AS BIGINT) AS log_count,
+                   CAST(sum(CASE WHEN kind = 1 THEN 1 ELSE 0 END) AS BIGINT) AS role_count,
+                   CAST(sum(CASE WHEN kind = 2 THEN 1 ELSE 0 END) AS BIGINT) AS division_count
+            FROM (SELECT user_id AS cid, 0 AS kind FROM {{logs}}
+                  WHERE user_id IS NOT NULL {only_user}
+                  UNION ALL
+                  SELECT user_id, 1 FROM {{roles}} WHERE user_id IS NOT NULL {only_user}
+                  UNION ALL
+                  SELECT user_id, 2 FROM {{divisions}} WHERE user_id IS NOT NULL {only_user})
+            GROUP BY cid
+        ),
+        by_user AS (
+            SELECT u.id AS eid, a.email
+            FROM users_selected u
+            LEFT JOIN (SELECT id, email FROM {{auth}} {only_account}) a ON u.auth_id = a.id
+        )
+        SELECT u.*, b.email, r.role, d.division_name,
+               coalesce(c.log_count, 0) AS log_count,
+               coalesce(c.role_count, 0) AS role_count,
+               coalesce(c.division_count, 0) AS division_count
+        FROM users_selected u
+        LEFT JOIN by_user b ON u.id = b.eid
+        LEFT JOIN counts c ON u.id = c.cid
+        LEFT JOIN (SELECT user_id, role FROM {{roles}} WHERE true {only_user}) r
+          ON u.id = r.user_id
+        LEFT JOIN (SELECT user_id, division_name FROM {{divisions}} WHERE true {only_user}) d
+          ON u.id = d.user_id
+        """,
+        users=tables.users, auth=tables.auth, roles=tables.user_roles,
+        divisions=tables.user_divisions, logs=tables.user_logs,
+    ).select(*PROFILE_COLUMNS)
 
 
 def user_profile_correlated(tables: Tables, user_id: int | None = None) -> DataFrame:
