@@ -147,3 +147,13 @@ def test_plans_have_no_nested_loops_or_python_rows(spark, sf001, name):
     assert "BatchEvalPython" not in text
     if name != "constraint_audit":
         assert "ArrowEvalPython" not in text
+
+
+def test_one_user_lookup_filters_every_scan(spark, sf001):
+    t = load_tables(spark, sf001)
+    text = plan_text(lookups.user_profile(t, 7))
+    pushed = [line for line in text.splitlines() if "FileScan parquet" in line]
+    assert len(pushed) >= 5
+    for line in pushed:
+        assert ("EqualTo(user_id,7)" in line or "EqualTo(id,7)" in line
+                or "EqualTo(id,ScalarSubquery" in line), line
