@@ -63,25 +63,6 @@ def user_child_counts(tables: Tables, user_id: int | None = None) -> DataFrame:
         "user_id", "log_count", "role_count", "division_count")
 
 
-def _emails(auth: DataFrame) -> DataFrame:
-    return auth.select(F.col("id").alias("account_id"), "email")
-
-
-def _emails_for(tables: Tables, user_id: int | None) -> DataFrame:
-    """Account e-mails, narrowed to the one account of ``user_id`` if given.
-
-    For one user the account id is a scalar subquery (user ids are unique,
-    so it is at most one value).  Spark evaluates it before the scan and
-    pushes the equality into the Parquet reader, which skips every row group
-    that cannot hold that account instead of reading the whole table.
-    """
-    emails = _emails(tables.auth)
-    if user_id is None:
-        return emails
-    account = _only(tables.users, "id", user_id).select("auth_id").scalar()
-    return emails.where(F.col("account_id") == account)
-
-
 def user_profile(tables: Tables, user_id: int | None = None) -> DataFrame:
     """Users with e-mail, each role x division pair and per-user counts.
 
@@ -172,24 +153,40 @@ def user_detail(tables: Tables, user_id: int | None = None) -> DataFrame:
 
     The division is the one on the user's division row with the highest id,
     taken by a grouped ``max_by`` rather than a per-user sort.  All joins are
-    on the user id, so the wide user rows are shuffled once.
+    on the user id, so the wide user rows are shuffled once; with a user id
+    every scan is filtered to that user (the account scan through a scalar
+    subquery).  Written as one SQL statement so the plan is analysed once.
     """
-    users = _only(tables.users, "id", user_id)
-    emails = _emails_for(tables, user_id)
-    accounts = users.select(F.col("id").alias("eid"), "auth_id")
-    by_user = (accounts.join(emails, accounts["auth_id"] == emails["account_id"], "left")
-               .select("eid", "email"))
-    latest = (_only(tables.user_divisions, "user_id", user_id)
-              .where(F.col("user_id").isNotNull())
-              .groupBy(F.col("user_id").alias("did"))
-              .agg(F.max_by(F.struct("division_name"), "id")["division_name"]
-                   .alias("division_name")))
-    roles = _only(tables.user_roles, "user_id", user_id).select(
-        F.col("user_id").alias("rid"), "role")
-    out = users.join(by_user, users["id"] == by_user["eid"], "left")
-    out = out.join(latest, out["id"] == latest["did"], "left")
-    out = out.join(roles, out["id"] == roles["rid"], "left")
-    return out.select(*DETAIL_COLUMNS)
+    spark = tables.users.sparkSession
+    only_user = "" if user_id is None else f"AND user_id = {int(user_id)}"
+    only_id = "" if user_id is None else f"WHERE id = {int(user_id)}"
+    only_account = ("" if user_id is None else
+                    f"WHERE id = (SELECT auth_id FROM {{users}} WHERE id = {int(user_id)})")
+    return spark.sql(
+        f"""
+        WITH users_selected AS (SELECT * FROM {{users}} {only_id}),
+        by_user AS (
+            SELECT u.id AS eid, a.email
+            FROM users_selected u
+            LEFT JOIN (SELECT id, email FROM {{auth}} {only_account}) a ON u.auth_id = a.id
+        ),
+        latest AS (
+            SELECT user_id AS did, max_by(struct(division_name), id).division_name AS division_name
+            FROM {{divisions}} WHERE user_id IS NOT NULL {only_user}
+            GROUP BY user_id
+        )
+        SELECT u.id, u.username, u.full_name, u.birth_date, u.bio, u.long_bio, u.profile_json,
+               u.address, u.phone_number, u.created_at, u.updated_at, b.email, r.role,
+               l.division_name
+        FROM users_selected u
+        LEFT JOIN by_user b ON u.id = b.eid
+        LEFT JOIN latest l ON u.id = l.did
+        LEFT JOIN (SELECT user_id, role FROM {{roles}} WHERE true {only_user}) r
+          ON u.id = r.user_id
+        """,
+        users=tables.users, auth=tables.auth, roles=tables.user_roles,
+        divisions=tables.user_divisions,
+    ).select(*DETAIL_COLUMNS)
 
 
 BY_DIVISION_COLUMNS = ["id", "username", "full_name", "birth_date", "bio", "address",
