@@ -1,13 +1,13 @@
 """Severity of toxic text by cumulative-link ordinal regression.
 
-A text is described by its distinct words and the beginnings of its words.  One
+A text is described by which words, and which beginnings of words, it has.  One
 weighted sum of these features is shared by all ordered thresholds; the distance
 to each threshold gives the probability that the severity is above it, and the
 probabilities add up to the expected severity.
 
 The model is fitted on a bounded sample of labelled documents.  Labels only say
-whether a document is toxic, so toxic documents are graded by how much of their
-text is made of words that toxic documents have and clean ones don't.
+whether a document is toxic, so toxic documents are graded by how many different
+words they have that are common in toxic documents and rare in clean ones.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from scrubjay.llm.staging import ship_package
 
 #: Labelled documents that the model is fitted on at most, and features that it keeps at most.
-SAMPLE_ROWS, MOST_FEATURES = 8000, 3000
+SAMPLE_ROWS, MOST_FEATURES = 8000, 500
 #: Lengths of word beginnings used as features besides whole words.
 BEGINNINGS = (3, 4, 5, 6)
 #: Expected severity from which a document is toxic, on a scale from 0 to 2.
@@ -48,50 +48,52 @@ class SeverityModel:
 
     def scorer(self):
         """A function from a text to its expected severity."""
-        known: dict[str, float] = {}
+        known: dict[str, tuple[int, ...]] = {}
         ends = np.array(self.thresholds)
 
         def score(text: str) -> float:
-            total = 0.0
+            found: set[int] = set()
             for word in set(WORD.findall(text.lower())):
-                value = known.get(word)
-                if value is None:
+                useful = known.get(word)
+                if useful is None:
                     if len(known) > 300_000:
                         known.clear()
-                    value = known[word] = sum(self.weights.get(f, 0.0) for f in word_features(word))
-                total += value
+                    useful = known[word] = tuple(f for f in word_features(word) if f in self.weights)
+                if useful:
+                    found.update(useful)
+            total = sum(self.weights[f] for f in sorted(found))
             return float((1 / (1 + np.exp(np.clip(ends - total, -30, 30)))).sum())
 
         return score
 
 
-def fit_ordinal(x: np.ndarray, grades: np.ndarray, levels: int, rounds: int = 1000, penalty: float = 1e-5
+def fit_ordinal(x: np.ndarray, grades: np.ndarray, levels: int, rounds: int = 2000, penalty: float = 1e-5
                 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of greatest likelihood (with an L2 penalty), by Adam.
 
-    ``P(grade <= k) = sigmoid(threshold[k] - x @ weights)``.  Thresholds are kept in
-    order by fitting the logarithms of their distances.
+    ``P(grade <= k) = sigmoid(threshold[k] - x @ weights)``.  Thresholds stay in
+    order because the logarithms of their distances are fitted.  Weights are never
+    negative: no word makes a text less toxic.
     """
-    w, t = np.zeros(x.shape[1]), np.concatenate([[1.0], np.zeros(levels - 2)])
-    m, v = np.zeros(len(w) + len(t)), np.zeros(len(w) + len(t))
-    spread = np.concatenate([[1.0], np.zeros(levels - 2)])
+    kinds, count = np.unique(np.column_stack([x, grades]), axis=0, return_counts=True)
+    x, grades, share = kinds[:, :-1], kinds[:, -1].astype(np.int64), count / count.sum()
+    rows, n = np.arange(len(x)), x.shape[1]
+    values = np.concatenate([np.full(n, 0.1), [1.0], np.zeros(levels - 2)])
+    m, v = np.zeros(len(values)), np.zeros(len(values))
     for k in range(1, rounds + 1):
-        ends = np.cumsum(np.where(spread > 0, t, np.exp(t)))
-        below = 1 / (1 + np.exp(-np.clip(np.concatenate([[-30], ends, [30]])[None, :] - (x @ w)[:, None], -30, 30)))
+        weights, gaps = values[:n], np.concatenate([values[n: n + 1], np.exp(values[n + 1:])])
+        ends = np.concatenate([[-np.inf], np.cumsum(gaps), [np.inf]])
+        below = 1 / (1 + np.exp(-np.clip(ends[None, :] - (x @ weights)[:, None], -40, 40)))
         slope = below * (1 - below)
-        slope[:, [0, -1]] = 0
-        rows = np.arange(len(x))
-        p = np.maximum(below[rows, grades + 1] - below[rows, grades], 1e-9)
-        by_sum = (slope[rows, grades + 1] - slope[rows, grades]) / p / len(x)  # of the loss, by x @ w
-        by_end = np.zeros(levels + 1)
-        np.add.at(by_end, grades + 1, -slope[rows, grades + 1] / p / len(x))
-        np.add.at(by_end, grades, slope[rows, grades] / p / len(x))
-        after = np.cumsum(by_end[1:-1][::-1])[::-1]
-        g = np.concatenate([x.T @ by_sum + penalty * w, after * np.where(spread > 0, 1, np.exp(t))])
-        m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
-        step = 0.05 * (m / (1 - 0.9**k)) / (np.sqrt(v / (1 - 0.999**k)) + 1e-8)
-        w, t = w - step[: len(w)], t - step[len(w):]
-    return w, np.cumsum(np.where(spread > 0, t, np.exp(t)))
+        high, low = slope[rows, grades + 1], slope[rows, grades]
+        pull = share / np.maximum(below[rows, grades + 1] - below[rows, grades], 1e-12)
+        by_end = np.bincount(grades, low * pull, levels + 1) - np.bincount(grades + 1, high * pull, levels + 1)
+        by_gap = np.cumsum(by_end[1:-1][::-1])[::-1] * np.concatenate([[1.0], gaps[1:]])
+        g = np.concatenate([x.T @ ((high - low) * pull) + penalty * weights, by_gap])
+        m, v = 0.9 * m + 0.1 * g, 0.98 * v + 0.02 * g * g
+        values = values - 0.02 * (m / (1 - 0.9**k)) / (np.sqrt(v / (1 - 0.98**k)) + 1e-6)
+        values[:n] = np.maximum(0, values[:n])
+    return values[:n], np.cumsum(np.concatenate([values[n: n + 1], np.exp(values[n + 1:])]))
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SeverityModel:
@@ -110,11 +112,10 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
             found = [np.unique([f for w in set(WORD.findall(t.lower())) for f in word_features(w)], return_counts=True)
                      if t else (np.empty(0), np.empty(0)) for t in rows["text"]]
             yield pd.DataFrame({"toxic": rows["toxic"], "features": [f.astype(np.int64) for f, _ in found],
-                                "counts": [c.astype(np.int32) for _, c in found],
-                                "words": [len(set(WORD.findall(t.lower()))) for t in rows["text"]]})
+                                "counts": [c.astype(np.int32) for _, c in found]})
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id") \
-        .select("toxic", "text").mapInPandas(features, "toxic int, features array<bigint>, counts array<int>, words int").toPandas()
+        .select("toxic", "text").mapInPandas(features, "toxic int, features array<bigint>, counts array<int>").toPandas()
     toxic = rows["toxic"].to_numpy(dtype=np.int64) if len(rows) else np.empty(0, np.int64)
     if not 0 < toxic.sum() < len(toxic):
         return SeverityModel({}, (30.0, 31.0))
@@ -132,9 +133,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     at[useful] = np.arange(len(useful))
     x = np.zeros((len(rows), len(useful)))
     kept = at[column] >= 0
-    x[owner[kept], at[column[kept]]] = counts[kept]
+    x[owner[kept], at[column[kept]]] = 1
 
-    flagged = x.sum(axis=1) / np.maximum(1, rows["words"].to_numpy())
+    flagged = np.bincount(owner[kept], counts[kept], len(rows))
     middle = np.median(flagged[toxic == 1])
     grades = toxic + ((toxic == 1) & (flagged > middle))
     weights, thresholds = fit_ordinal(x, grades, 3)
