@@ -4,8 +4,8 @@ Markup is stripped so that every block of a page becomes a line.  A line weighs
 as much as it has text that is neither link text nor inside a menu, notice,
 advert, form or other furniture; if the page marks its article, only lines of the
 article weigh anything.  The weights are summed over sliding windows of lines.
-The text begins where the sums surge and ends where they dive for the last time;
-every line with weight between the two points is kept.
+The text begins where the sums surge and ends where they dive for the last time,
+with the lines that adjoin it; every line with weight between the two points is kept.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     def end_line() -> None:
         nonlocal counted
         joined = " ".join(html.unescape("".join(text)).split())
-        if joined or lines and lines[-1][0]:
+        if joined or skipped and lines and lines[-1][0]:  # furniture leaves an empty line
             lines.append((joined, counted, articles > 0))
         text.clear()
         counted = 0
@@ -111,7 +111,11 @@ def main_text(page: str) -> str:
     high = np.flatnonzero(sums >= min(SURGE_CHARS, sums.max()))
     if not sums.max():
         return ""
-    surge, dive = high[0], high[-1] + WINDOW
+    surge, dive = high[0], min(len(lines), high[-1] + WINDOW)
+    while surge and weight[surge - 1]:  # short lines right before and after belong to the text
+        surge -= 1
+    while dive < len(lines) and weight[dive]:
+        dive += 1
     return "\n".join(text for (text, _, _), w in zip(lines[surge:dive], weight[surge:dive]) if w)
 
 
