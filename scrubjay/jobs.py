@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.plans import audit, cleaning, lookups, quality
+from scrubjay.schemas import Tables
 from scrubjay.sources import tables as source_tables
 
 
@@ -97,23 +98,25 @@ def cleaning_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def data_quality_monitor(spark: SparkSession, root: str) -> DataFrame:
     """The monitor registered as a view over the tables, then read once."""
-    users = _tables(spark, root).users
-    quality.register_quality_monitor(users, "data_quality_monitor")
-    return spark.table("data_quality_monitor")
+    return quality.register_quality_monitor(spark, source_tables.table_path(root, "users"))
 
 
 def validate_user_data(spark: SparkSession, root: str) -> DataFrame:
     """The validation table function registered over the tables, then called."""
-    t = _tables(spark, root)
-    quality.register_validate_user_data(spark, t.users, t.auth)
+    quality.register_validate_user_data(spark, source_tables.table_path(root, "users"),
+                                        source_tables.table_path(root, "auth"))
     return spark.sql("SELECT * FROM validate_user_data()")
 
 
+def offending_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct bad value with its number of users."""
+    t = _tables(spark, root)
+    return quality.offending_values(t.users, t.auth, _today())
+
+
 def final_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The final report over the cleaned users."""
-    today = _today()
-    clean = cleaning.clean_tables(_tables(spark, root), today)
-    return quality.final_quality_report(clean.users, today)
+    """The final report over the users as they are stored."""
+    return quality.final_quality_report(_tables(spark, root).users, _today())
 
 
 def remaining_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +144,9 @@ def birth_date_status_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_before_after(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return quality.quality_before_after(t, cleaning.clean_tables(t, _today()))
+    clean = Tables(auth=cleaning.clean_auth(t.auth), users=cleaning.clean_users(t.users, t.auth, _today()),
+                   user_roles=t.user_roles, user_divisions=t.user_divisions, user_logs=t.user_logs)
+    return quality.quality_before_after(t, clean)
 
 
 def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -337,3 +342,17 @@ def users_by_division(spark: SparkSession, root: str) -> DataFrame:
 
 def user_child_counts(spark: SparkSession, root: str) -> DataFrame:
     return lookups.user_child_counts(_tables(spark, root))
+
+
+#: The user whose page is looked up unless another is asked for.
+USER = 1001
+
+
+def user_profile_one(spark: SparkSession, root: str, user_id: int = USER) -> DataFrame:
+    """The profile lookup of one user; every scan is filtered to that user."""
+    return lookups.user_profile(_tables(spark, root), user_id)
+
+
+def user_detail_one(spark: SparkSession, root: str, user_id: int = USER) -> DataFrame:
+    """The detail page of one user; every scan is filtered to that user."""
+    return lookups.user_detail(_tables(spark, root), user_id)

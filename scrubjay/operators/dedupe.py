@@ -6,11 +6,10 @@ NULL key part all stay, so a group may keep several rows; this is neither
 ``dropDuplicates`` nor ``row_number() = 1``.
 
 The earliest date per key comes from a grouped ``min`` (partially aggregated
-before the shuffle, so a hot key costs one row per map task) and is joined
-back to the rows.  Only keys held by two or more rows are joined, which keeps
-the joined side small.  A window partitioned by the key would put a hot key
-into a single task; the join lets adaptive execution split a skewed
-partition instead.
+before the shuffle, so a hot key costs one row per map task).  The dates are
+computed first and stored, only those of keys held by two or more rows, and then
+joined back.  Both sides of that join come straight from a shuffle, so adaptive
+execution can split the partition of a hot key over several tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubjay.operators.removal import live, mark, start, survivors
+from scrubjay.session import materialize
 
 _OLDEST = "__oldest"
 
@@ -52,6 +52,7 @@ def mark_against_oldest(df: DataFrame, groups: DataFrame, keys: Sequence[str], r
     """
     df = start(df)
     columns = df.columns
+    groups = materialize(groups)
     aliases = [f"__key{i}" for i in range(len(keys))]
     on = reduce(lambda a, b: a & b, [df[k] == groups[a] for k, a in zip(keys, aliases)])
     joined = df.join(groups, on=on, how="left").select(*columns, _OLDEST)

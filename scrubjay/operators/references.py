@@ -9,9 +9,9 @@ Two semantics are needed:
   is true and every row goes.
 
 Both are equi-joins on the key; the parent side is reduced to its key column
-first.  Adaptive execution broadcasts it when its measured size allows and
-otherwise shuffles both sides; a hot key on the child side is split by the
-skew-join handling.  The "any parent at all" test is an ``EXISTS``
+first and must not repeat a key.  Adaptive execution broadcasts it when its
+measured size allows and otherwise shuffles both sides.  Nothing stands between
+the join and its two shuffles, so a partition with a hot key can be split.  The "any parent at all" test is an ``EXISTS``
 subquery evaluated once, not a join.
 """
 
@@ -29,7 +29,6 @@ def _with_parent_flag(df: DataFrame, key: str, parent_keys: DataFrame) -> DataFr
     """Adds a boolean column, true when ``key`` matches a parent key."""
     pk = parent_keys.columns[0]
     parents = parent_keys.select(F.col(pk).alias("__pk")).where(F.col("__pk").isNotNull())
-    parents = parents.distinct()
     flagged = parents.withColumn(_FOUND, F.lit(True))
     columns = df.columns
     return (df.join(flagged, df[key] == flagged["__pk"], "left")

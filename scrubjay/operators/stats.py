@@ -26,8 +26,10 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     by one two-phase distinct aggregate: values are de-duplicated per map task
     first, then shuffled by ``(column, value)``.  The text form of a number,
     date or timestamp is one-to-one with its value, so the counts are exact.
+    Of long texts only a digest is shuffled.
     """
-    pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
+    text = lambda c: f"CAST(`{c}` AS STRING)"
+    pairs = ", ".join(f"'{c}', IF(length({text(c)}) > 64, sha2({text(c)}, 256), {text(c)})" for c in columns)
     long = df.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, value)")
     return (long.where(F.col("value").isNotNull()).groupBy("column_name")
             .agg(F.count_distinct("value").alias("distinct_count")))

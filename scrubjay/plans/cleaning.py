@@ -26,6 +26,7 @@ network a single time.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -46,7 +47,7 @@ from scrubjay.operators.dedupe import mark_against_oldest, mark_later_than_oldes
 from scrubjay.operators.references import mark_dangling, mark_orphans
 from scrubjay.operators.removal import REMOVED_BY, live, mark, removed, start, survivors
 from scrubjay.schemas import SCHEMAS, TABLE_NAMES, Tables
-from scrubjay.session import shared_dir
+from scrubjay.session import materialize
 
 # Names of the removal rules, as recorded in the quarantine.
 INVALID_EMAIL = "invalid_email"
@@ -248,18 +249,23 @@ def marked_auth(auth: DataFrame) -> tuple[DataFrame, DataFrame]:
 _USER_DECISION_COLUMNS = ("id", "auth_id", "username", "full_name", "created_at")
 
 
-def marked_users(users: DataFrame, auth_after_invalid: DataFrame,
-                 as_of: DateLike = None) -> DataFrame:
-    """Rewritten users with the mark of the first rule that removes them."""
-    rewritten = rewrite_users(users, as_of)
-    decisions = start(rewritten.select(*_USER_DECISION_COLUMNS))
+def user_marks(users: DataFrame, auth_after_invalid: DataFrame,
+               as_of: DateLike = None) -> DataFrame:
+    """``id`` and mark of every user, decided on the few columns that matter and stored."""
+    decisions = start(rewrite_users(users, as_of).select(*_USER_DECISION_COLUMNS))
     decisions = mark_orphan_users(decisions, auth_after_invalid)
     decisions = mark_later_than_oldest(decisions, ["username"], DUPLICATE_USERNAME)
-    decisions = mark_incomplete_users(decisions)
-    marks = decisions.select(F.col("id").alias("__mark_id"), REMOVED_BY)
-    columns = rewritten.columns
-    return (rewritten.join(marks, rewritten["id"] == marks["__mark_id"], "inner")
-            .select(*columns, REMOVED_BY))
+    return materialize(mark_incomplete_users(decisions).select("id", REMOVED_BY))
+
+
+def marked_users(users: DataFrame, marks: DataFrame, as_of: DateLike = None) -> DataFrame:
+    """Rewritten users with the mark of the first rule that removes them."""
+    return rewrite_users(users, as_of).join(marks, "id").select(*users.columns, REMOVED_BY)
+
+
+def clean_user_ids(users: DataFrame, auth: DataFrame, as_of: DateLike = None) -> DataFrame:
+    """Ids of the users that the clean keeps."""
+    return user_marks(users, marked_auth(auth)[0], as_of).filter(live()).select("id")
 
 
 def marked_child(child: DataFrame, users_marked: DataFrame, value: str,
@@ -288,26 +294,16 @@ def marked_child(child: DataFrame, users_marked: DataFrame, value: str,
     return out
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once into the shared checkpoint folder and cuts its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def marked_tables(tables: Tables, as_of: DateLike = None,
-                  reuse_user_ids: bool = True) -> Tables:
+def marked_tables(tables: Tables, as_of: DateLike = None) -> Tables:
     """All five tables, rewritten, with a ``removed_by`` mark column.
 
-    The clean user ids feed the three child tables.  With
-    ``reuse_user_ids`` they are computed once and checkpointed (one bigint
-    per user), instead of re-running the user clean inside each child's
-    plan; this runs a job when called.
+    What happens to each user is decided and stored once; the users and the
+    three child tables are marked by it.
     """
     auth_step2, auth_final = marked_auth(tables.auth)
-    users = marked_users(tables.users, auth_step2, as_of)
-    clean_user_ids = users.filter(live()).select("id")
-    if reuse_user_ids:
-        clean_user_ids = materialize(clean_user_ids)
+    marks = user_marks(tables.users, auth_step2, as_of)
+    users = marked_users(tables.users, marks, as_of)
+    clean_user_ids = marks.filter(live()).select("id")
     return Tables(
         auth=auth_final,
         users=users,
@@ -331,14 +327,10 @@ def clean_tables(tables: Tables, as_of: DateLike = None) -> Tables:
 
 
 def quarantine_tables(tables: Tables, as_of: DateLike = None) -> dict[str, DataFrame]:
-    """Per table, every removed row in full with the rule that removed it.
-
-    Rows are given as they stood when the rule removed them, that is after
-    the column rewrites that precede it.
-    """
+    """Per table, every removed row as it was given, with the rule that removed it."""
     marked = marked_tables(tables, as_of)
-    return {n: removed(df).select(*SCHEMAS[n].fieldNames(), REMOVED_BY)
-            for n, df in marked.items()}
+    return {n: tables.get(n).join(removed(df).select("id", REMOVED_BY), "id")
+            .select(*SCHEMAS[n].fieldNames(), REMOVED_BY) for n, df in marked.items()}
 
 
 def clean_auth(auth: DataFrame) -> DataFrame:
@@ -346,26 +338,20 @@ def clean_auth(auth: DataFrame) -> DataFrame:
 
 
 def clean_users(users: DataFrame, auth: DataFrame, as_of: DateLike = None) -> DataFrame:
-    step2, _ = marked_auth(auth)
-    return _ordered("users", survivors(marked_users(users, step2, as_of)))
-
-
-def _clean_user_ids(users: DataFrame, auth: DataFrame, as_of: DateLike) -> DataFrame:
-    step2, _ = marked_auth(auth)
-    return marked_users(users, step2, as_of).filter(live()).select("id")
-
+    marks = user_marks(users, marked_auth(auth)[0], as_of)
+    return _ordered("users", survivors(marked_users(users, marks, as_of)))
 
 
 def clean_user_roles(user_roles: DataFrame, users: DataFrame, auth: DataFrame,
                      as_of: DateLike = None) -> DataFrame:
-    ids = _clean_user_ids(users, auth, as_of)
+    ids = clean_user_ids(users, auth, as_of)
     return _ordered("user_roles", survivors(
         marked_child(user_roles, ids, "role", normalize_roles, ["user_id", "role"])))
 
 
 def clean_user_divisions(user_divisions: DataFrame, users: DataFrame, auth: DataFrame,
                          as_of: DateLike = None) -> DataFrame:
-    ids = _clean_user_ids(users, auth, as_of)
+    ids = clean_user_ids(users, auth, as_of)
     return _ordered("user_divisions", survivors(marked_child(
         user_divisions, ids, "division_name", normalize_divisions,
         ["user_id", "division_name"])))
@@ -373,7 +359,7 @@ def clean_user_divisions(user_divisions: DataFrame, users: DataFrame, auth: Data
 
 def clean_user_logs(user_logs: DataFrame, users: DataFrame, auth: DataFrame,
                     as_of: DateLike = None) -> DataFrame:
-    ids = _clean_user_ids(users, auth, as_of)
+    ids = clean_user_ids(users, auth, as_of)
     return _ordered("user_logs", survivors(
         marked_child(user_logs, ids, "action", normalize_actions, None)))
 
@@ -448,7 +434,7 @@ def _unchanged(before: Tables, after: Tables, compare_values: bool) -> bool:
 
 
 def clean_to_fixed_point(tables: Tables, as_of: DateLike = None,
-                         max_rounds: int = 50, checkpoint_input: bool = False) -> FixedPoint:
+                         checkpoint_input: bool = False) -> FixedPoint:
     """Cleans the output of the clean again until a round changes nothing.
 
     Each round's tables are checkpointed to the shared checkpoint folder, so
@@ -464,10 +450,9 @@ def clean_to_fixed_point(tables: Tables, as_of: DateLike = None,
     current = tables
     if checkpoint_input:
         current = Tables.from_dict({n: materialize(df) for n, df in tables.items()})
-    for rounds in range(1, max_rounds + 1):
+    for rounds in itertools.count(1):
         cleaned = clean_tables(current, as_of)
         cleaned = Tables.from_dict({n: materialize(df) for n, df in cleaned.items()})
         if _unchanged(current, cleaned, compare_values=rounds == 1):
             return FixedPoint(cleaned, rounds)
         current = cleaned
-    raise RuntimeError(f"cleaning did not settle within {max_rounds} rounds")

@@ -45,8 +45,8 @@ def _clean_in_stages(store: Store, tables: Tables, as_of: dt.date) -> Tables:
     auth_step2, auth_final = cleaning.marked_auth(tables.auth)
     _, users = _concurrently([
         lambda: put("auth", cleaning.survivors(auth_final)),
-        lambda: put("users", cleaning.survivors(
-            cleaning.marked_users(tables.users, auth_step2, as_of))),
+        lambda: put("users", cleaning.survivors(cleaning.marked_users(
+            tables.users, cleaning.user_marks(tables.users, auth_step2, as_of), as_of))),
     ])
     ids = users.select("id")
     _concurrently([
@@ -123,6 +123,7 @@ def run_etl(spark: SparkSession, tables: Tables, store_root: str,
                                                f"scrubjay_published_{run}", join_layout_buckets))
     _concurrently(tasks + [lambda n=n, df=df: _save(store, run, n, df) for n, df in post.items()])
 
-    quality.register_quality_monitor(published.users, "data_quality_monitor", as_of)
-    quality.register_validate_user_data(spark, published.users, published.auth, as_of)
+    (users_path,), (auth_path,) = (store.latest("published").entries[t].paths for t in ("users", "auth"))
+    quality.register_quality_monitor(spark, users_path)
+    quality.register_validate_user_data(spark, users_path, auth_path)
     return quality.cleaning_summary(published, now)

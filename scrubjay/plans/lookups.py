@@ -5,9 +5,7 @@ filter is applied to every table before any join, so it reaches each
 Parquet scan as a pushed filter and only that user's rows are read.
 
 For all users, the large child tables are aggregated to one row per user
-before they meet ``users`` (partial aggregation makes a hot user cheap), and
-the fan-out of roles x divisions is built on narrow ``(id, role,
-division_name)`` rows; the wide user columns are joined to it last, once.
+before they meet ``users``; partial aggregation makes a hot user cheap.
 """
 
 from __future__ import annotations
@@ -119,28 +117,22 @@ def user_profile(tables: Tables, user_id: int | None = None) -> DataFrame:
 
 
 def user_profile_correlated(tables: Tables, user_id: int | None = None) -> DataFrame:
-    """The same lookup written with per-row correlated counts.
+    """The same lookup with each count as a subquery of the user's row.
 
-    Catalyst decorrelates the three scalar subqueries into aggregates joined
-    on the user id, so this form runs like ``user_profile``.
+    Catalyst turns the three subqueries into aggregates joined on the user id.
     """
-    spark = tables.users.sparkSession
-    where = "" if user_id is None else f"WHERE u.id = {int(user_id)}"
-    return spark.sql(
-        f"""
-        SELECT u.*, a.email, ur.role, ud.division_name,
-               (SELECT count(*) FROM {{logs}} l WHERE l.user_id = u.id) AS log_count,
-               (SELECT count(*) FROM {{roles}} r WHERE r.user_id = u.id) AS role_count,
-               (SELECT count(*) FROM {{divisions}} d WHERE d.user_id = u.id) AS division_count
-        FROM {{users}} u
-        LEFT JOIN {{auth}} a ON u.auth_id = a.id
-        LEFT JOIN {{roles}} ur ON u.id = ur.user_id
-        LEFT JOIN {{divisions}} ud ON u.id = ud.user_id
-        {where}
-        """,
-        users=tables.users, auth=tables.auth, roles=tables.user_roles,
-        divisions=tables.user_divisions, logs=tables.user_logs,
-    ).select(*PROFILE_COLUMNS)
+    counted = {"log_count": tables.user_logs, "role_count": tables.user_roles,
+               "division_count": tables.user_divisions}
+    out = _only(tables.users, "id", user_id).withColumn("owner", F.col("id"))
+    owner = F.col("owner").outer()
+    for name, child in counted.items():
+        own = child.select("user_id").where(F.col("user_id") == owner)
+        out = out.withColumn(name, own.select(F.count("*")).scalar())
+    emails = tables.auth.select(F.col("id").alias("auth_id"), "email")
+    for key, other in (("auth_id", emails), ("id", tables.user_roles.select(F.col("user_id").alias("id"), "role")),
+                       ("id", tables.user_divisions.select(F.col("user_id").alias("id"), "division_name"))):
+        out = out.join(other, key, "left")
+    return out.select(*PROFILE_COLUMNS)
 
 
 DETAIL_COLUMNS = ["id", "username", "full_name", "birth_date", "bio", "long_bio", "profile_json",

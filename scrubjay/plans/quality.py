@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.functions.rules import (
+    EARLIEST_BIRTH_DATE,
+    EMAIL_PATTERN,
+    PHONE_PATTERN,
     as_date,
     as_timestamp,
     bad_birth_date,
@@ -210,17 +213,23 @@ def data_quality_monitor(users: DataFrame, as_of: DateLike | Column = None,
     )
 
 
-def register_quality_monitor(users: DataFrame, name: str = "data_quality_monitor",
-                             as_of: DateLike = None) -> DataFrame:
-    """Registers the monitor as a temporary view recomputed at every read.
+def register_quality_monitor(spark: SparkSession, users_path: str,
+                             name: str = "data_quality_monitor") -> DataFrame:
+    """Registers the monitor over a table's path as a temporary view, current at every read.
 
-    The view keeps the plan, not a result: every query of it re-reads
-    ``users`` and stamps the time of that query.  Without ``as_of`` the
-    birth-date check uses the date of each read.
+    The view keeps its SQL text, so each query of it lists the table's files
+    anew, takes that day's date and stamps that time.
     """
-    view = data_quality_monitor(users, F.current_date() if as_of is None else as_of)
-    view.createOrReplaceTempView(name)
-    return view
+    checks = {
+        "null_auth_id": "auth_id IS NULL",
+        **{f"null_{c}": f"{c} IS NULL OR trim({c}) = ''" for c in ("full_name", "username")},
+        "invalid_phone": f"phone_number NOT RLIKE r'{PHONE_PATTERN}'",
+        "invalid_birth_date": f"birth_date NOT BETWEEN DATE'{EARLIEST_BIRTH_DATE}' AND current_date()",
+    }
+    counts = ", ".join(f"count_if({test}) AS {column}" for column, test in checks.items())
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT 'users' AS table_name, count(*) AS total_rows, "
+              f"{counts}, current_timestamp() AS last_checked FROM parquet.`{users_path}`")
+    return spark.table(name)
 
 
 def cleaning_summary(tables: Tables, now: TimeLike = None) -> DataFrame:
@@ -350,21 +359,38 @@ def validate_user_data(users: DataFrame, auth: DataFrame,
     ])
 
 
-def register_validate_user_data(spark: SparkSession, users: DataFrame, auth: DataFrame,
-                                as_of: DateLike = None,
+def register_validate_user_data(spark: SparkSession, users_path: str, auth_path: str,
                                 name: str = "validate_user_data") -> None:
     """Makes ``SELECT * FROM validate_user_data()`` work in Spark SQL.
 
-    The function is a SQL table function over a temporary view of the
-    lazy result, so each call re-reads the tables it was registered with.
+    The function is SQL text over the two tables' paths, so each call reads the
+    files that are there at that time.
     """
-    view = f"__{name}_result"
-    day = F.current_date() if as_of is None else as_of
-    validate_user_data(users, auth, day).createOrReplaceTempView(view)
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}() "
-        "RETURNS TABLE (issue_type STRING, issue_count BIGINT, sample_records STRING) "
-        f"RETURN SELECT issue_type, issue_count, sample_records FROM {view}")
+    users = f"parquet.`{users_path}`"
+    bad = {
+        "Invalid Email Format": f"SELECT email AS bad FROM {users} JOIN (SELECT id AS auth_id, email FROM "
+                                f"parquet.`{auth_path}`) USING (auth_id) WHERE email NOT RLIKE r'{EMAIL_PATTERN}'",
+        "Invalid Phone Number": f"SELECT phone_number AS bad FROM {users} WHERE phone_number NOT RLIKE r'{PHONE_PATTERN}'",
+        "Future Birth Date": f"SELECT date_format(birth_date, 'yyyy-MM-dd') AS bad FROM {users} WHERE birth_date > current_date()",
+    }
+    rows = " UNION ALL ".join(
+        f"SELECT '{label}', count(*), listagg(DISTINCT bad, ', ') WITHIN GROUP (ORDER BY bad) FROM ({values})"
+        for label, values in bad.items())
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}() "
+              f"RETURNS TABLE (issue_type STRING, issue_count BIGINT, sample_records STRING) RETURN {rows}")
+
+
+def offending_values(users: DataFrame, auth: DataFrame, as_of: DateLike = None) -> DataFrame:
+    """Every distinct bad value of the three checks as a row, with its number of users.
+
+    The form of :func:`validate_user_data` for tables with many bad values.
+    """
+    future = users.where(F.col("birth_date") > as_date(as_of))
+    return _union([rows.groupBy(F.lit(label).alias("issue_type"), value.alias("offending_value"))
+                   .agg(F.count("*").alias("user_count")) for rows, value, label in (
+        (invalid_emails(users, auth), F.col("email"), "Invalid Email Format"),
+        (invalid_phones(users), F.col("phone_number"), "Invalid Phone Number"),
+        (future, F.date_format("birth_date", "yyyy-MM-dd"), "Future Birth Date"))])
 
 
 # --------------------------------------------------------------------------

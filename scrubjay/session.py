@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app: str = "scrubjay",
@@ -54,3 +56,17 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/scrubjay/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the shared checkpoint folder and cuts its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def ship_package() -> None:
+    """Sends this package's functions to the workers by value, not by import.
+
+    Executors then need no copy of the package on their path.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])

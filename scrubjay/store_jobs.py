@@ -9,10 +9,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scrubjay.plans import cleaning, etl, ingest
 from scrubjay.session import run_dir
-from scrubjay.sources.layout import write_lookup_layouts
+from scrubjay.sources.layout import lookup, write_lookup_layouts
 from scrubjay.sources.store import Entry, Store, rows_written
 from scrubjay.sources.tables import load_tables, read_incoming_logs, table_path
 
@@ -52,3 +53,27 @@ def write_lookup_layout(spark: SparkSession, root: str) -> DataFrame:
 def run_etl(spark: SparkSession, root: str) -> DataFrame:
     """The whole cleaning job into a new store; returns its closing summary."""
     return etl.run_etl(spark, load_tables(spark, root), run_dir(spark, "etl"))
+
+
+def lookup_by_key(spark: SparkSession, root: str, table: str = "user_logs", key: str = "user_id",
+                  value=1001) -> DataFrame:
+    """Lays the tables out for lookups and reads the rows of one key from the layout."""
+    folder = run_dir(spark, "layout")
+    write_lookup_layouts(load_tables(spark, root), folder, ((table, key),))
+    return lookup(spark, folder, table, key, value)
+
+
+QUARANTINE_COLUMNS = ("user_id", "auth_id", "email", "full_name", "username", "birth_date", "bio", "long_bio",
+                      "profile_json", "address", "phone_number", "role", "division_name", "action", "created_at",
+                      "updated_at")
+
+
+def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the rows that the clean removes and returns them as read back, without passwords."""
+    store = Store(spark, run_dir(spark, "quarantine"))
+    cleaning.write_quarantine(store, load_tables(spark, root), dt.date.today())
+    out = None
+    for name, rows in cleaning.read_quarantine(store).items():
+        part = rows.drop("password").select(F.lit(name).alias("table_name"), "*")
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out.select("table_name", "id", "removed_by", *QUARANTINE_COLUMNS)

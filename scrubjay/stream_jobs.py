@@ -1,6 +1,6 @@
 """Entry points of the streaming jobs: ``(spark, root)`` functions.
 
-Each reads its table file in ``root`` as a stream, runs until everything
+Each reads its table in ``root``, one file or a folder of part files, as a stream, runs until everything
 available is processed (``availableNow``), and returns the job's result
 read back from what it wrote.  Checkpoints and outputs live in a fresh
 folder under ``spark.checkpoint.dir``.
@@ -22,15 +22,14 @@ from scrubjay.streaming.sources import stream_table
 
 
 def _stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    return stream_table(spark, root, schema, file_glob=f"{name}.parquet")
+    return stream_table(spark, table_path(root, name), schema)
 
 
 def clean_user_ids(spark: SparkSession, root: str, folder: str,
                    as_of: dt.date | None = None) -> DataFrame:
     """Ids of the cleaned users, written once to ``folder`` as a bucketed table."""
     t = load_tables(spark, root)
-    step2, _ = cleaning.marked_auth(t.auth)
-    ids = cleaning.survivors(cleaning.marked_users(t.users, step2, as_of or dt.date.today()))
+    ids = cleaning.clean_user_ids(t.users, t.auth, as_of or dt.date.today())
     name = "scrubjay_clean_user_ids_" + folder.rstrip("/").rsplit("-", 1)[-1]
     return log_streams.bucketed_ids(ids, f"{folder}/clean_user_ids", name)
 

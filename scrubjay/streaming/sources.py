@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def stream_table(spark: SparkSession, folder: str, schema: T.StructType,
-                 file_glob: str | None = None, max_files_per_trigger: int | None = None
-                 ) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream, oldest file first.
+def stream_table(spark: SparkSession, path: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table as a stream, oldest file first.
 
-    ``file_glob`` selects the files of one table when the folder holds
-    several (for example ``user_logs.parquet``).
+    ``path`` is one Parquet file or the folder of part files that a table is
+    stored as; files that arrive in the folder later belong to the stream.
+    Patterns such as ``folder/*`` are taken as they are.
     """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if path[-1].isalnum():
+        # As a pattern that only this path fits: the source then takes a file as well as a folder.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)
