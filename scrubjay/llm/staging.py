@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from scrubjay.session import run_dir
+from scrubjay.session import run_dir, ship_package
+
+__all__ = ["ship_package", "stage"]
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
@@ -20,11 +19,3 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
-
-def ship_package() -> None:
-    """Sends this package's functions to the workers by value, not by import.
-
-    Executors then need no copy of the package on their path.
-    """
-    package = sys.modules[__name__.split(".")[0]]
-    cloudpickle.register_pickle_by_value(package)
