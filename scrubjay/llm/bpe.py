@@ -74,15 +74,16 @@ class Codec:
             ids = self.encode(before + after)
             ends, text = np.cumsum(self.length_of[ids]), (before + after).encode()
             seam = len(before.encode())
+            left_run, right_run = _run_end(text, 0), _run_end(text, seam)
             left_ends = np.cumsum(self.length_of[left_ids][::-1])[::-1]  # bytes from each token's start to the seam
             starts = {seam - int(e): k for k, e in enumerate(left_ends[-len(ids) - 8:], max(0, len(left_ids) - len(ids) - 8))}
             a = next(((i, starts[int(ends[i - 1])]) for i in range(1, len(ids)) if ends[i - 1] < seam
                       and (k := starts.get(int(ends[i - 1]))) and left_ids[k - 1] == ids[i - 1]
-                      and _certain(text, int(ends[i - 1]), 0)), None)
+                      and _certain(text, int(ends[i - 1]), left_run)), None)
             right_ends = {seam + int(e): k for k, e in enumerate(np.cumsum(self.length_of[right_ids[: len(ids) + 8]]), 1)}
             b = next(((i, right_ends[int(ends[i - 1])]) for i in range(1, len(ids)) if ends[i - 1] > seam
                       and (k := right_ends.get(int(ends[i - 1]))) and k < len(right_ids) and right_ids[k] == ids[i]
-                      and _certain(text, int(ends[i - 1]), seam)), None)
+                      and _certain(text, int(ends[i - 1]), right_run)), None)
             if a and b:
                 return np.concatenate([left_ids[: a[1]], ids[a[0]: b[0]], right_ids[b[1]:]])
             reach *= 2
@@ -93,18 +94,21 @@ def _kind(char: str) -> str:
     return "a" if char.isalpha() else "0" if char.isnumeric() else " " if char.isspace() else "."
 
 
-def _certain(text: bytes, at: int, start: int) -> bool:
-    """Whether an encoding that began at ``start`` can be trusted from ``at`` on.
+def _run_end(text: bytes, start: int) -> int:
+    """Where the run of characters of one kind that begins at ``start`` ends."""
+    chars = text[start:].decode()
+    kind = _kind(chars[0])
+    length = next((i for i, c in enumerate(chars) if _kind(c) != kind), len(chars))
+    return start if chars[0] == "'" else start + len(chars[:length].encode())
 
-    That is so at a single space between two words, where a new word must begin,
-    and as long as everything since ``start`` and the next character are of one kind.
+
+def _certain(text: bytes, at: int, run_end: int) -> bool:
+    """Whether an encoding can be trusted from ``at`` on, wherever it began before.
+
+    That is so at a single space between two signs or letters, where a new word
+    must begin, and inside the run of one kind that the encoding began with.
     """
-    if text[at: at + 1] == b" " and at > start:
-        around = text[at - 1: at] + text[at + 1: at + 2]
-        return len(around) == 2 and all(c < 128 and chr(c).isalpha() for c in around)
-    run = text[start: at + 4].decode("utf-8", "ignore")
-    cut = len(text[start:at].decode("utf-8", "ignore")) + 1
-    return len({_kind(c) for c in run[:cut]}) == 1 and run[0] not in "'"
+    return at < run_end or text[at: at + 1] == b" " and 32 < text[at - 1] < 127 and 32 < text[at + 1: at + 2].ljust(1)[0] < 127
 
 
 def _encode_batches(path: str):
@@ -143,8 +147,12 @@ def encode_documents(docs: DataFrame, ranks: str | None = None, piece: int = PIE
         for rows in batches:
             yield rows.assign(ids=[codec.encode(t) for t in rows["text"]])
 
+    loaded: list[Codec] = []  # once per task, not per document
+
     def join_pieces(rows: pd.DataFrame) -> pd.DataFrame:
-        codec = Codec(path)
+        if not loaded:
+            loaded.append(Codec(path))
+        codec = loaded[0]
         copies = int((rows["piece"] == 0).sum())  # rows that repeat a document share its pieces
         rows = rows.drop_duplicates("piece").sort_values("piece")
         level = list(zip(rows["text"], rows["ids"]))
