@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from scrubjay.llm.staging import ship_package
 
 #: Labelled documents that the model is fitted on at most, and features that it keeps at most.
-SAMPLE_ROWS, MOST_FEATURES = 8000, 500
+SAMPLE_ROWS, MOST_FEATURES = 4000, 500
 #: Lengths of word beginnings used as features besides whole words.
 BEGINNINGS = (3, 4, 5, 6)
 #: Expected severity from which a document is toxic, on a scale from 0 to 2.
@@ -111,17 +111,19 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
         for rows in batches:
             found = [np.unique([f for w in set(WORD.findall(t.lower())) for f in word_features(w)], return_counts=True)
                      if t else (np.empty(0), np.empty(0)) for t in rows["text"]]
-            yield pd.DataFrame({"toxic": rows["toxic"], "features": [f.astype(np.int64) for f, _ in found],
-                                "counts": [c.astype(np.int32) for _, c in found]})
+            # As bytes, millions of numbers reach the driver without an object for each.
+            yield pd.DataFrame({"toxic": rows["toxic"], "features": [f.astype(np.uint32).tobytes() for f, _ in found],
+                                "counts": [c.astype(np.uint16).tobytes() for _, c in found]})
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id") \
-        .select("toxic", "text").mapInPandas(features, "toxic int, features array<bigint>, counts array<int>").toPandas()
+        .select("toxic", "text").mapInPandas(features, "toxic int, features binary, counts binary").toPandas()
     toxic = rows["toxic"].to_numpy(dtype=np.int64) if len(rows) else np.empty(0, np.int64)
     if not 0 < toxic.sum() < len(toxic):
         return SeverityModel({}, (30.0, 31.0))
 
-    owner = np.repeat(np.arange(len(rows)), rows["features"].map(len))
-    all_features, counts = np.concatenate(rows["features"].to_list()), np.concatenate(rows["counts"].to_list())
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), rows["features"].map(len) // 4)
+    all_features = np.frombuffer(b"".join(rows["features"]), np.uint32)
+    counts = np.frombuffer(b"".join(rows["counts"]), np.uint16)
     names, column = np.unique(all_features, return_inverse=True)
     seen, seen_toxic = np.bincount(column), np.bincount(column, weights=toxic[owner])
     share = toxic.mean()
