@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubjay.plans import audit, cleaning, lookups, quality
+from scrubjay.plans import activity, audit, changes, cleaning, lookups, quality
 from scrubjay.schemas import Tables
 from scrubjay.sources import tables as source_tables
 
@@ -356,3 +356,18 @@ def user_profile_one(spark: SparkSession, root: str, user_id: int = USER) -> Dat
 def user_detail_one(spark: SparkSession, root: str, user_id: int = USER) -> DataFrame:
     """The detail page of one user; every scan is filtered to that user."""
     return lookups.user_detail(_tables(spark, root), user_id)
+
+
+# Reviews and activity -------------------------------------------------------
+
+def cleaning_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every value that the clean rewrites in the rows it keeps, old beside new."""
+    return changes.cleaning_changes(_tables(spark, root), _today())
+
+
+def division_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Active members and logged actions of each division and month, from the cleaned tables."""
+    t = _tables(spark, root)
+    ids = cleaning.clean_user_ids(t.users, t.auth, _today())
+    return activity.division_activity(cleaning.clean_logs_of(t.user_logs, ids),
+                                      cleaning.clean_divisions_of(t.user_divisions, ids))

@@ -342,26 +342,38 @@ def clean_users(users: DataFrame, auth: DataFrame, as_of: DateLike = None) -> Da
     return _ordered("users", survivors(marked_users(users, marks, as_of)))
 
 
+def clean_roles_of(user_roles: DataFrame, user_ids: DataFrame) -> DataFrame:
+    """The cleaned roles, given the ids of the clean users."""
+    return _ordered("user_roles", survivors(
+        marked_child(user_roles, user_ids, "role", normalize_roles, ["user_id", "role"])))
+
+
+def clean_divisions_of(user_divisions: DataFrame, user_ids: DataFrame) -> DataFrame:
+    """The cleaned divisions, given the ids of the clean users."""
+    return _ordered("user_divisions", survivors(marked_child(
+        user_divisions, user_ids, "division_name", normalize_divisions,
+        ["user_id", "division_name"])))
+
+
+def clean_logs_of(user_logs: DataFrame, user_ids: DataFrame) -> DataFrame:
+    """The cleaned logs, given the ids of the clean users."""
+    return _ordered("user_logs", survivors(
+        marked_child(user_logs, user_ids, "action", normalize_actions, None)))
+
+
 def clean_user_roles(user_roles: DataFrame, users: DataFrame, auth: DataFrame,
                      as_of: DateLike = None) -> DataFrame:
-    ids = clean_user_ids(users, auth, as_of)
-    return _ordered("user_roles", survivors(
-        marked_child(user_roles, ids, "role", normalize_roles, ["user_id", "role"])))
+    return clean_roles_of(user_roles, clean_user_ids(users, auth, as_of))
 
 
 def clean_user_divisions(user_divisions: DataFrame, users: DataFrame, auth: DataFrame,
                          as_of: DateLike = None) -> DataFrame:
-    ids = clean_user_ids(users, auth, as_of)
-    return _ordered("user_divisions", survivors(marked_child(
-        user_divisions, ids, "division_name", normalize_divisions,
-        ["user_id", "division_name"])))
+    return clean_divisions_of(user_divisions, clean_user_ids(users, auth, as_of))
 
 
 def clean_user_logs(user_logs: DataFrame, users: DataFrame, auth: DataFrame,
                     as_of: DateLike = None) -> DataFrame:
-    ids = clean_user_ids(users, auth, as_of)
-    return _ordered("user_logs", survivors(
-        marked_child(user_logs, ids, "action", normalize_actions, None)))
+    return clean_logs_of(user_logs, clean_user_ids(users, auth, as_of))
 
 
 def surviving_ids(tables: Tables) -> DataFrame:

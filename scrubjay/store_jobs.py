@@ -1,7 +1,8 @@
 """Entry points of the jobs that write: ``(spark, root)`` functions.
 
 Each run writes into a fresh store folder under the shared folder named by
-``spark.checkpoint.dir`` and returns what it wrote, read back.
+``spark.checkpoint.dir`` and returns what it wrote, read back.  Jobs that build
+on earlier runs take the folder of an existing store as ``store_root``.
 """
 
 from __future__ import annotations
@@ -11,16 +12,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubjay.plans import cleaning, etl, ingest
-from scrubjay.session import run_dir
+from scrubjay.plans import changes, cleaning, etl, ingest, people
+from scrubjay.session import run_dir, stage
 from scrubjay.sources.layout import lookup, write_lookup_layouts
 from scrubjay.sources.store import Entry, Store, rows_written
 from scrubjay.sources.tables import load_tables, read_incoming_logs, table_path
 
 
-def backup_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Backs the five tables up into a new store; reports what was written."""
-    store = Store(spark, run_dir(spark, "backup"))
+def backup_tables(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Backs up each of the five tables that has no backup yet; reports what was written."""
+    store = Store(spark, store_root or run_dir(spark, "backup"))
     return store.backup(load_tables(spark, root))
 
 
@@ -50,9 +51,34 @@ def write_lookup_layout(spark: SparkSession, root: str) -> DataFrame:
     return write_lookup_layouts(load_tables(spark, root), run_dir(spark, "layout"))
 
 
-def run_etl(spark: SparkSession, root: str) -> DataFrame:
-    """The whole cleaning job into a new store; returns its closing summary."""
-    return etl.run_etl(spark, load_tables(spark, root), run_dir(spark, "etl"))
+def run_etl(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """The whole cleaning job; returns its closing summary."""
+    return etl.run_etl(spark, load_tables(spark, root), store_root or run_dir(spark, "etl"))
+
+
+def restore_tables(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Undoes a clean: the backups become the published tables again.
+
+    Without an existing store the tables are backed up, cleaned and published first.
+    """
+    store = Store(spark, store_root or run_dir(spark, "restore"))
+    if store_root is None:
+        tables = load_tables(spark, root)
+        store.backup(tables)
+        store.publish(cleaning.clean_tables(tables, dt.date.today()))
+    return changes.restore_tables(store)
+
+
+def merge_duplicate_users(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the users of one person into the oldest and publishes the merged tables.
+
+    Returns which user each one was merged into.
+    """
+    store = Store(spark, run_dir(spark, "merge"))
+    tables = load_tables(spark, root)
+    duplicates = stage(people.duplicate_users(tables.users, tables.auth), "duplicate-users")
+    store.publish(people.merge_tables(tables, duplicates))
+    return duplicates
 
 
 def lookup_by_key(spark: SparkSession, root: str, table: str = "user_logs", key: str = "user_id",
