@@ -1,21 +1,5 @@
 """Helpers shared by the operators of this subpackage."""
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-
-from scrubjay.session import run_dir, ship_package
+from scrubjay.session import ship_package, stage
 
 __all__ = ["ship_package", "stage"]
-
-
-def stage(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the cluster's shared folder and read back.
-
-    The copy cuts the lineage, survives lost executors and gives the optimiser
-    the table's true size.
-    """
-    path = run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-

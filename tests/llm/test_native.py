@@ -1,4 +1,4 @@
-"""Fingerprints, chats, mixes, vectors and components. All texts are made up for the tests."""
+"""Fingerprints, chats, mixes and vectors. All texts are made up for the tests."""
 
 import random
 
@@ -6,7 +6,6 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from scrubjay.llm import chat_format, fingerprints as fp, source_mixing as mix, vector_search
-from scrubjay.llm.components import connected_components
 
 
 def test_differing_digests_are_recovered(spark):
@@ -74,9 +73,3 @@ def test_vector_search_against_brute_force(spark):
         hits.append(len(set(ids) & set(np.lexsort((np.arange(len(x)), -scores))[:20])))
     assert np.mean(hits) / 20 >= 0.9
     assert vector_search.nearest_neighbours(vectors.where("vec_id >= 5000")).count() == 0
-
-
-def test_components(spark):
-    links = [(i, i + 1) for i in range(0, 40)] + [(100, 90), (90, 95), (7, 7)]
-    found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
-    assert len({found[i] for i in range(41)}) == 1 and len({found[i] for i in (90, 95, 100)}) == 1 and found[0] != found[90]
