@@ -10,6 +10,7 @@ recall takes on the sample.  There all vectors are compared exactly.
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -49,8 +50,8 @@ class Router:
 def neighbour_graph(x: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` vectors of greatest inner product with each vector, itself left out."""
     found = []
-    for at in range(0, len(x), 1024):
-        scores = x[at: at + 1024] @ x.T
+    for at in range(0, len(x), 256):
+        scores = x[at: at + 256] @ x.T
         scores[np.arange(len(scores)), np.arange(at, at + len(scores))] = -np.inf
         found.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
     return np.concatenate(found)
@@ -171,8 +172,15 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20, recall:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     good = good.where(F.size("embedding") == lengths["n"])
     parts = min(MOST_PARTITIONS, max(1, round(lengths["count"] / PARTITION_ROWS)))
-    sample = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toPandas()
-    router = learn_router(np.stack(sample["embedding"]), parts, k, recall)
+
+    def learn(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("vec_id")
+        learned = learn_router(np.stack(rows["embedding"]), parts, k, recall)
+        return pd.DataFrame({"router": [pickle.dumps((learned.layers, learned.visits))]})
+
+    # The sample stays in a task; only the small classifier reaches the driver.
+    sample = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows)
+    router = Router(*pickle.loads(sample.groupBy().applyInPandas(learn, "router binary").first()["router"]))
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
