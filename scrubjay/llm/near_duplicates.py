@@ -216,6 +216,11 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIM
 
 
 def keep_one_per_class(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without the documents that are near-duplicates of one with a smaller id."""
-    extra = near_duplicates(docs, **options).where("class_id <> doc_id").select("doc_id")
-    return docs.join(stage(extra, "extra"), "doc_id", "left_anti").select(docs.columns)
+    """One row of every class of near-duplicates: of the smallest id and, among rows with that id, any one."""
+    found = near_duplicates(docs, **options)
+    extra = stage(found.where("class_id <> doc_id").select("doc_id"), "extra")
+    repeated = stage(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    kept = docs.join(extra, "doc_id", "left_anti")
+    # Only rows with a repeated id are moved to find the first of each.
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
