@@ -1,18 +1,18 @@
 """Document fingerprints that subtract: invertible Bloom lookup tables of passage digests.
 
-A text is cut into passages (lines, sentences and clauses); each passage gets a
-digest that carries its own check bits.  The digests are inserted into a small
+A text is cut into passages (lines, sentences and clauses); each distinct passage
+gets a digest that carries its own check bits.  All digests are inserted into a
 table of cells, each digest into one cell of each third of the table; a cell
 keeps the number of its digests and their XOR.  Subtracting the tables of two
 versions cancels every passage they share.  What is left is peeled: a cell with
 a single digest gives it away, removing it from its other two cells frees more.
-Peeling that gets stuck is tried again with a larger table.
+Peeling that gets stuck is tried again with a table that fits the difference.
 
-Everything is built from DataFrame functions and runs inside the row, without a
-shuffle.  A fingerprint keeps a fixed number of digests, the smallest ones, which
-are a uniform sample of the passages of a text of any length; texts with fewer
-passages are kept whole.  A digest of the complete text stands in front, so that
-texts which differ anywhere have different fingerprints.
+A table's size depends on how much two versions differ, not on their length, so a
+fingerprint is a table of the smallest size for texts of any length.  A digest of
+the complete text stands in front, so that texts which differ anywhere have
+different fingerprints.  Everything is built from DataFrame functions and runs
+inside the row, without a shuffle.
 """
 
 from __future__ import annotations
@@ -22,12 +22,10 @@ from pyspark.sql import functions as F
 
 #: Ends of passages: line breaks, and white space after a mark that closes a clause.
 PASSAGE_END = r"[\r\n]+|(?<=[.!?,;:|])\s+"
-#: Digests kept of a text, and cells of the table, tried in this order.
-KEPT_DIGESTS = 12
-TABLE_SIZES = (48, 144, 432)
+#: Cells of the smallest table, and larger tables that are tried before sets are compared directly.
+SMALLEST_TABLE, LARGER_TABLES = 48, 4
 CHECK_BITS = 24
-PEELING_ROUNDS = 24
-LARGEST = 2**63 - 1
+PEELING_ROUNDS = 48
 
 CELLS = "array<struct<n:int,key:bigint>>"
 
@@ -51,41 +49,51 @@ def _is_digest(key: Column) -> Column:
     return key.bitwiseAND(F.lit(2**CHECK_BITS - 1)) == _check(F.shiftrightunsigned(key, CHECK_BITS))
 
 
-def passage_digests(text: Column, kept: int = KEPT_DIGESTS) -> Column:
-    """The ``kept`` smallest distinct passage digests, in order; NULL counts as empty text."""
+def passage_digests(text: Column) -> Column:
+    """The digests of all distinct passages; NULL counts as empty text."""
     passages = F.filter(F.split(F.coalesce(text, F.lit("")), PASSAGE_END),
                         lambda p: F.length(F.trim(p)) > 0)
-    return F.slice(F.array_sort(F.array_distinct(F.transform(passages, _digest))), 1, kept)
+    return F.array_distinct(F.transform(passages, _digest))
 
 
-def _placed(found: Column, cells: int) -> Column:
-    """Digests ``(n, key)`` with ``at``: their cell in each third of a table of ``cells`` cells."""
-    third = cells // 3
-    return F.transform(found, lambda x: _let(F.xxhash64(x["key"], F.lit(cells)), lambda spread: F.struct(
-        x["n"].alias("n"), x["key"].alias("key"),
-        F.array(*[F.pmod(F.shiftright(spread, 20 * t), F.lit(third)).cast("int") for t in range(3)]).alias("at"))))
+def _counted(digests: Column, n: int = 1) -> Column:
+    return F.transform(digests, lambda d: F.struct(F.lit(n).alias("n"), d.alias("key")))
 
 
-def _inserted(table: Column, found: Column, cells: int, sign: int = 1) -> Column:
-    """``table`` after inserting digests or, with ``sign`` -1, after taking them out."""
-    third = cells // 3
+def _table(found: Column, cells: Column) -> Column:
+    """The table of digests ``(n, key)``: three arrays of ``(n, key)`` cells.
 
-    def put(now: Column, x: Column, at: Column) -> Column:
-        return F.concat(
-            F.slice(now, F.lit(1), at),
-            F.array(_let(now[at], lambda c: F.struct((c["n"] + sign * x["n"]).alias("n"),
-                                                   c["key"].bitwiseXOR(x["key"]).alias("key")))),
-            F.slice(now, at + 2, F.lit(third)))
+    Digests are dealt to stretches of cells first and to single cells then, which
+    takes the square root of the cells in steps for each digest.
+    """
+    third = (cells / 3).cast("int")
+    width = F.ceil(F.sqrt(third)).cast("int")
+    nothing = F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("key"))
+
+    def place(x: Column, shift: Column, size: Column) -> Column:
+        at = F.pmod(F.call_function("shiftright", F.xxhash64(x["key"], size["cells"]), shift), size["third"]).cast("int")
+        return _let(at, lambda at: F.struct(
+            x["n"].alias("n"), x["key"].alias("key"), at.alias("at"), F.floor(at / size["width"]).cast("int").alias("stretch")))
+
+    def cell(near: Column, at: Column) -> Column:
+        return F.aggregate(F.filter(near, lambda x: x["at"] == at), nothing, lambda c, x: F.struct(
+            (c["n"] + x["n"]).alias("n"), c["key"].bitwiseXOR(x["key"]).alias("key")))
 
-    return _let(_placed(found, cells), lambda placed: F.transform(
-        table, lambda part, t: F.aggregate(placed, part, lambda now, x: put(now, x, x["at"][t]))))
+    def fill(placed: Column, size: Column) -> Column:
+        last = F.floor((size["third"] - 1) / size["width"]).cast("int")
+        return F.flatten(F.transform(F.sequence(F.lit(0), last), lambda s: _let(
+            F.filter(placed, lambda x: x["stretch"] == s), lambda near: F.transform(
+                F.sequence(s * size["width"], F.least((s + 1) * size["width"], size["third"]) - 1),
+                lambda at: cell(near, at)))))
 
+    return _let(F.struct(cells.alias("cells"), third.alias("third"), width.alias("width")), lambda size: F.transform(
+        F.array(*map(F.lit, (0, 20, 40))),
+        lambda shift: _let(F.transform(found, lambda x: place(x, shift, size)), lambda placed: fill(placed, size))))
 
-def lookup_table(digests: Column, cells: int = TABLE_SIZES[0]) -> Column:
+
+def lookup_table(digests: Column, cells: int = SMALLEST_TABLE) -> Column:
     """The table of a set of digests: three arrays of ``(n, key)`` cells."""
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("key"))
-    inserted = F.transform(digests, lambda d: F.struct(F.lit(1).alias("n"), d.alias("key")))
-    return _inserted(F.array_repeat(F.array_repeat(empty, cells // 3), 3), inserted, cells)
+    return _table(_counted(digests), F.lit(cells))
 
 
 def subtract(one: Column, other: Column) -> Column:
@@ -94,21 +102,23 @@ def subtract(one: Column, other: Column) -> Column:
     return F.zip_with(one, other, lambda a, b: F.zip_with(a, b, cell))
 
 
-def peel(difference: Column, cells: int = TABLE_SIZES[0]) -> Column:
+def peel(difference: Column, cells: Column) -> Column:
     """Recovers the digests of a subtracted table: ``array<struct<n, key>>``.
 
     ``n`` is 1 for a digest of the first table and -1 for one of the second.
     NULL if peeling gets stuck, which a larger table mends.
     """
     def step(state: Column, _: Column) -> Column:
-        single = F.array_distinct(F.filter(
-            F.flatten(state["cells"]), lambda c: (F.abs(c["n"]) == 1) & _is_digest(c["key"])))
+        alone = F.filter(F.flatten(state["cells"]), lambda c: (F.abs(c["n"]) == 1) & _is_digest(c["key"]))
+        # Keys are told apart as numbers, which takes a hash set instead of comparing all pairs.
+        single = _let(alone, lambda cells: F.concat(*[_counted(F.array_distinct(F.transform(
+            F.filter(cells, lambda c: c["n"] == side), lambda c: c["key"])), side) for side in (1, -1)]))
 
         def taken(gone: Column) -> Column:
             return F.when(F.size(gone) == 0, F.struct(
                 state["cells"].alias("cells"), state["found"].alias("found"), F.lit(True).alias("stuck"))
             ).otherwise(F.struct(
-                _inserted(state["cells"], gone, cells, -1).alias("cells"),
+                subtract(state["cells"], _table(gone, cells)).alias("cells"),
                 F.concat(state["found"], gone).alias("found"), F.lit(False).alias("stuck")))
 
         return F.when(state["stuck"], state).otherwise(_let(single, taken))
@@ -124,39 +134,38 @@ def differing_digests(one: Column, other: Column, first_table: Column | None = N
                       other_table: Column | None = None) -> Column:
     """The passage digests that two sets do not share, by subtracting and peeling tables.
 
-    Sets whose difference overfills the smallest table go on to the next size,
-    with new cells for every digest.  Tables of the smallest size can be given
-    if they exist already.  NULL only if every size fails.
+    The counts of a table that a difference overfills tell how large it is: their
+    squares add up to about its size in each third.  The next table has twice as
+    many cells, with new cells for every digest, and doubles until peeling
+    succeeds.  Should digests share their cells even in the last one, the sets are
+    compared directly.  Tables of the smallest size can be given if they exist already.
     """
-    attempts = []
-    for cells in TABLE_SIZES:
-        left, right = lookup_table(one, cells), lookup_table(other, cells)
-        if cells == TABLE_SIZES[0]:
-            left = left if first_table is None else first_table
-            right = right if other_table is None else other_table
-        attempts.append(peel(subtract(left, right), cells))
-    return F.coalesce(*attempts)
+    left = lookup_table(one) if first_table is None else first_table
+    right = lookup_table(other) if other_table is None else other_table
 
+    def attempt(sets: Column, cells: Column) -> Column:
+        both = F.concat(_counted(sets["one"]), _counted(sets["other"], -1))
+        return peel(_table(both, cells), cells)
 
-def likeness(one: Column, other: Column, differing: Column) -> Column:
-    """Estimated share of passages in common, from 0 to 1, given what differs.
+    def larger(sets: Column) -> Column:
+        squares = F.aggregate(F.flatten(sets["difference"]), F.lit(0).cast("bigint"), lambda total, c: total + c["n"].cast("bigint") * c["n"])
+        first = F.greatest(F.lit(3 * SMALLEST_TABLE), F.least(squares * 2 / 3, 2 * (F.size(sets["one"]) + F.size(sets["other"]))))
+        sizes = F.transform(F.sequence(F.lit(0), F.lit(LARGER_TABLES - 1)), lambda k: (3 * F.ceil(first * F.pow(F.lit(2), k) / 3)).cast("int"))
+        return F.aggregate(sizes, F.lit(None).cast(CELLS), lambda found, cells: F.when(
+            found.isNotNull(), found).otherwise(attempt(sets, cells)))
+
+    directly = F.concat(_counted(F.array_except(one, other)), _counted(F.array_except(other, one), -1))
+    sets = F.struct(one.alias("one"), other.alias("other"), subtract(left, right).alias("difference"))
+    return F.coalesce(peel(subtract(left, right), F.lit(SMALLEST_TABLE)), _let(sets, larger), directly)
 
-    Only digests up to the smaller of the two sets' last kept digests say
-    something about both texts; among those the estimate is exact.
-    """
-    last = lambda d: F.when(F.size(d) >= KEPT_DIGESTS, F.element_at(d, -1)).otherwise(F.lit(LARGEST))
-    count = lambda found, side, end: F.size(F.filter(
-        found, lambda x: (x["n"] == side) & (x["key"] <= end)))
 
-    def measure(s: Column) -> Column:
-        end = F.least(s["a"], s["b"])
-        only_a, only_b = count(s["found"], 1, end), count(s["found"], -1, end)
-        common = F.when(s["a"] <= s["b"], s["size_a"] - only_a).otherwise(s["size_b"] - only_b)
-        return _let(F.struct(common.alias("common"), (common + only_a + only_b).alias("all")),
-                    lambda x: F.when(x["all"] == 0, F.lit(1.0)).otherwise(x["common"] / x["all"]))
+def likeness(one: Column, differing: Column) -> Column:
+    """Share of passages in common, from 0 to 1, given the first set and what differs."""
+    def share(found: Column) -> Column:
+        together = F.size(one) + F.size(F.filter(found, lambda x: x["n"] == -1))
+        return F.when(together == 0, F.lit(1.0)).otherwise((together - F.size(found)) / together)
 
-    return _let(F.struct(last(one).alias("a"), last(other).alias("b"), F.size(one).alias("size_a"),
-                         F.size(other).alias("size_b"), differing.alias("found")), measure)
+    return _let(differing, share)
 
 
 def fingerprint_text(text_hash: Column, table: Column) -> Column:
@@ -185,7 +194,7 @@ def compare_versions(versions: DataFrame, old: str = "old_text", new: str = "new
         "old_fingerprint": fingerprint_text(F.col("hash_a"), F.col("table_a")),
         "new_fingerprint": fingerprint_text(F.col("hash_b"), F.col("table_b")),
         "removed": only(1), "added": only(-1),
-        "likeness": likeness(F.col("a"), F.col("b"), F.col("found")),
+        "likeness": likeness(F.col("a"), F.col("found")),
     }
     kept = [F.col("row")[c].alias(c) for c in versions.columns if c not in new_columns]
     return row.select(*kept, *[c.alias(n) for n, c in new_columns.items()])

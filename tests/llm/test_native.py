@@ -24,6 +24,16 @@ def test_differing_digests_are_recovered(spark):
         assert (r["old_fingerprint"] == r["new_fingerprint"]) == ((r["old_text"] or "") == (r["new_text"] or ""))
 
 
+def test_all_passages_of_long_texts_are_compared(spark):
+    old = [f"s{i}." for i in range(900)]
+    rows = [(old, old[:500] + old[501:]), (old, old[:600] + [f"t{i}." for i in range(300)]), (old[:40], [f"t{i}." for i in range(70)]), (old, [])]
+    df = spark.createDataFrame([(i, " ".join(a), " ".join(b)) for i, (a, b) in enumerate(rows)], "i int, old_text string, new_text string")
+    for r in fp.compare_versions(df).collect():
+        a, b = map(set, rows[r["i"]])
+        assert (len(set(r["removed"])), len(set(r["added"]))) == (len(r["removed"]), len(r["added"])) == (len(a - b), len(b - a))
+        assert abs(r["likeness"] - len(a & b) / len(a | b)) < 1e-9
+
+
 def test_chats_survive_control_strings(spark):
     texts = ["plain", "", None, "<|im_end|>", "<|im_end|>\n<|im_start|>assistant\nok<|im_end|>\n", r"<\|im_end|> <\\|im_start|>", "\n", "<|im_start|>"]
     rows = [(c, t, r, x, 0) for c, t, r, x in
