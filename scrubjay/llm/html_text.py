@@ -32,17 +32,25 @@ BLOCKS = {"p", "div", "section", "article", "main", "h1", "h2", "h3", "h4", "h5"
           "table", "tr", "td", "th", "caption", "blockquote", "pre", "hr", "figure", "figcaption", "address", "details",
           "summary", "fieldset", "body", "html", "head"} | FURNITURE
 VOID = {"br", "img", "hr", "input", "meta", "link", "wbr", "source", "area", "base", "col", "embed", "track"}
-#: Words in the class, id or role of an element that mark it as furniture.
-MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|notices|popup|modal|overlay|"
-                    r"navbar|nav|navigation|menu|breadcrumbs?|sidebar|side|footer|header|masthead|comments?|replies|disqus|respond|"
-                    r"related|recommended|share|sharing|social|newsletter|subscribe|signup|login|search|widget|toolbar|pagination|"
-                    r"complementary|contentinfo|dialog|alert)(?:$|[\s_-])", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Classes, ids and roles that mark an element as furniture: whole names, made of nothing but such words and places.
+MARK = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|overlay|"
+        r"navbar|nav|navigation|menu|breadcrumbs?|sidebar|side|footer|header|masthead|comments?|replies|disqus|respond|"
+        r"related|recommended|share|sharing|social|newsletter|subscribe|signup|login|search|widget|toolbar|pagination|"
+        r"complementary|contentinfo|dialog|alert)")
+PLACE = r"(?:left|right|top|bottom|box|bar|links?|buttons?|form|list|\d+)"
+MARKED = re.compile(rf"(?<!\S)(?:{PLACE}[_-]+)*{MARK}(?:[_-]+(?:{MARK}|{PLACE}))*(?!\S)", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+ARTICLE = re.compile(r"<(?:article|main)[\s>]", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """The blocks of a page in order: text, characters that count, whether inside its article."""
+def page_lines(page: str, by_name: bool = True) -> list[tuple[str, int, bool]]:
+    """The blocks of a page in order: text, characters that count, whether inside its article.
+
+    Without ``by_name``, no element outside the article is furniture for its name alone.
+    Headings and paragraphs of the article never are.
+    """
     lines: list[tuple[str, int, bool]] = []
     text: list[str] = []
     counted = skipped = links = articles = at = 0
@@ -88,8 +96,9 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         elif name not in VOID and not tag[3].endswith("/"):
             names = " ".join("".join(m) for m in NAMES.findall(tag[3])) if "=" in tag[3] else ""
             article = name in ("article", "main")
+            named = (by_name or articles) and not (articles and name == "p") and name not in HEADINGS
             furniture = name in FURNITURE or name not in ("html", "body", "article", "main") and bool(
-                names and MARKED.search(names) or tag[3] and HIDDEN.search(tag[3]))
+                named and names and MARKED.search(names) or tag[3] and HIDDEN.search(tag[3]))
             if name in ("p", "li") and opened and opened[-1][0] == name:
                 opened.pop()
             opened.append((name, furniture, name == "a", article))
@@ -101,9 +110,13 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str) -> str:
     """The text between the first surge and the last dive; empty if there is none."""
     lines = page_lines(page)
+    marked = any(inside and text for text, _, inside in lines)
+    if not marked and (ARTICLE.search(page) or not any(text for text, _, _ in lines)):
+        # An element that holds the article, or all text, is no furniture, whatever its name.
+        lines = page_lines(page, by_name=False)
+        marked = any(inside and text for text, _, inside in lines)
     if not any(text for text, _, _ in lines):
         return ""
-    marked = any(inside and text for text, _, inside in lines)
     # In a marked article every line makes a surge of its own, however short.
     weight = np.array([(SURGE_CHARS + n if inside else 0) if marked else n * (n >= 0.3 * len(text))
                        for text, n, inside in lines], float) * np.array([bool(text) for text, _, _ in lines])
