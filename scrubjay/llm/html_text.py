@@ -5,7 +5,8 @@ as much as it has text that is neither link text nor inside a menu, notice,
 advert, form or other furniture; if the page marks its article, only lines of the
 article weigh anything.  The weights are summed over sliding windows of lines.
 The text begins where the sums surge and ends where they dive for the last time,
-with the lines that adjoin it; every line with weight between the two points is kept.
+with the lines that adjoin it; every line between the two points that is no furniture
+is kept, also one that is all links.
 """
 
 from __future__ import annotations
@@ -90,6 +91,8 @@ def page_lines(page: str, by_name: bool = True) -> list[tuple[str, int, bool]]:
                     skipped, links, articles = skipped - furniture, links - link, articles - article
                     if was == name:
                         break
+        elif name in ("svg", "math") and tag[3].endswith("/"):
+            continue
         elif name in RAW:
             close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = close.end() if close else len(page)
@@ -129,7 +132,11 @@ def main_text(page: str) -> str:
         surge -= 1
     while dive < len(lines) and weight[dive]:
         dive += 1
-    return "\n".join(text for (text, _, _), w in zip(lines[surge:dive], weight[surge:dive]) if w)
+    while not weight[surge]:
+        surge += 1
+    while not weight[dive - 1]:
+        dive -= 1
+    return "\n".join(text for text, _, inside in lines[surge:dive] if text and (inside or not marked))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
