@@ -1,17 +1,17 @@
 """Secrets in texts: fixed patterns, and a linear-chain conditional random field for the rest.
 
 The patterns find assigned passwords and tokens, access keys and long hexadecimal
-strings.  The random field reads the surroundings of every string that could be a
-secret (long, with letters and digits) as a chain of tokens and tags each one as
-beginning of a secret, inside or outside, from its shape, the words around it and
-features of the file.  It learns from a bounded sample of such surroundings, in
-which the patterns' finds are the secrets, and adds the spans that it finds
-elsewhere.
+strings.  The random field reads every text as one chain of all its tokens and tags
+each one as beginning of a secret, inside or outside, from its shape, the words
+around it and features of the file.  It learns from a bounded sample of stretches,
+around strings that could be a secret and anywhere else, in which the patterns'
+finds are the secrets, and adds the spans that it finds elsewhere.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +29,10 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 #: Strings that could be a secret, if they have a letter and a digit.
 LIKELY = re.compile(r"[A-Za-z0-9+/_.=-]{12,}+")
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
+#: The same tokens, each with a space before it if there is one.
+SPACED = re.compile(r"\s?(?:[^\W_]+|[^\w\s]|_)")
+#: Tokens tagged at once, and different ones whose scores are remembered.
+TAGGED_AT_ONCE, REMEMBERED = 200_000, 200_000
 #: Characters read before and after such a string, and surroundings that the field learns from.
 BEFORE, AFTER, SAMPLE_CHAINS = 48, 24, 4000
 #: A span added by the field is at least this long.
@@ -65,21 +69,31 @@ def file_features(text: str) -> str:
     return f"file:{min(4, int(200 * signs / max(200, len(text))))}"
 
 
+def plain_stretch(text: str) -> tuple[int, int]:
+    """A stretch from anywhere in a text, so that the field also learns what ordinary text is like."""
+    start = zlib.crc32(text.encode("utf-8", "replace")) % max(1, len(text) - BEFORE - AFTER)
+    return start, min(len(text), start + BEFORE + AFTER)
+
+
+def word_of(token: str) -> str:
+    return token.lower() if len(token) < 12 and not any(c.isdigit() for c in token) else "#"
+
+
+def shape_features(t: str) -> list[str]:
+    """Features of a token that do not depend on its place."""
+    kinds = re.sub(r"[a-z]+", "a", re.sub(r"[A-Z]+", "A", re.sub(r"\d+", "0", t)))
+    mixed = "".join(sorted(set(kinds) & set("aA0")))
+    return ["bias", f"size:{min(10, len(t) // 4)}", f"mixed:{mixed}", f"changes:{min(6, len(kinds))}",
+            f"size and mixed:{min(10, len(t) // 4)}{mixed}", f"hex:{not t.strip('0123456789abcdef')}", f"word:{word_of(t)}"]
+
+
 def chain(part: str, file: str) -> tuple[list[tuple[int, int]], list[list[str]]]:
     """Spans and features of the tokens of a stretch of text."""
     tokens = list(TOKEN.finditer(part))
-    words = ["", "", *(m[0].lower() if len(m[0]) < 12 and not any(c.isdigit() for c in m[0]) else "#" for m in tokens), "", ""]
-    features = []
-    for i, m in enumerate(tokens, 2):
-        t = m[0]
-        kinds = re.sub(r"[a-z]+", "a", re.sub(r"[A-Z]+", "A", re.sub(r"\d+", "0", t)))
-        mixed = "".join(sorted(set(kinds) & set("aA0")))
-        features.append([
-            "bias", file, f"size:{min(10, len(t) // 4)}", f"mixed:{mixed}", f"changes:{min(6, len(kinds))}",
-            f"size and mixed:{min(10, len(t) // 4)}{mixed}", f"hex:{not t.strip('0123456789abcdef')}",
-            f"glued:{m.start() > 0 and not part[m.start() - 1].isspace()}",
-            f"word:{words[i]}", f"before:{words[i - 1]}", f"two before:{words[i - 2]}", f"after:{words[i + 1]}"])
-    return [m.span() for m in tokens], features
+    words = ["", "", *(word_of(m[0]) for m in tokens), ""]
+    return [m.span() for m in tokens], [
+        [*shape_features(m[0]), file, f"glued:{m.start() > 0 and not part[m.start() - 1].isspace()}",
+         f"before:{words[i - 1]}", f"two before:{words[i - 2]}", f"after:{words[i + 1]}"] for i, m in enumerate(tokens, 2)]
 
 
 @dataclass(frozen=True)
@@ -90,38 +104,83 @@ class SecretTagger:
     weights: np.ndarray
     moves: np.ndarray
 
-    def tag(self, features: list[list[str]]) -> list[int]:
-        """The most probable tags of a chain (Viterbi)."""
-        scores = [self.weights[[self.names[f] for f in fs if f in self.names]].sum(axis=0) for fs in features]
-        best, back = scores[0] + self.moves[OUT], []
-        for s in scores[1:]:
-            reached = best[:, None] + self.moves
-            back.append(reached.argmax(axis=0))
-            best = reached.max(axis=0) + s
-        tags = [int(best.argmax())]
-        for b in reversed(back):
-            tags.append(int(b[tags[-1]]))
-        return tags[::-1]
-
-    def spans(self, text: str, known: list[tuple[str, int, int, int]], file: str | None = None,
-              stretches: list[tuple[int, str]] | None = None) -> list[tuple[str, int, int, int]]:
-        """Spans that the field adds to the known ones, none of which it touches."""
-        added = []
-        file = file or file_features(text)
-        for start, part in stretches if stretches is not None else [(a, text[a:b]) for a, b in surroundings(text)]:
-            places, features = chain(part, file)
-            if not features or not self.names:
+    def _score(self, features: list[str]) -> np.ndarray:
+        return self.weights[[self.names[f] for f in features if f in self.names]].sum(axis=0)
+
+    def _token_scores(self, spaced: str) -> np.ndarray:
+        """What a token adds to its own score, to those of the next two tokens and to that of the one before."""
+        t = spaced.lstrip() if len(spaced) > 1 else spaced
+        word = word_of(t) if t else ""
+        own = [*shape_features(t), f"glued:{spaced == t}"] if t else []
+        return np.stack([self._score(x) for x in (own, [f"before:{word}"], [f"two before:{word}"], [f"after:{word}"])])
+
+    def _tag(self, scores: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The most probable tags of chains that stand one after the other (Viterbi), all chains in step."""
+        order = np.argsort(-sizes, kind="stable")
+        begins, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
+        running = len(sizes) - np.searchsorted(sizes[::-1], np.arange(sizes[0]), "right")
+        best, back = scores[begins] + self.moves[OUT], np.zeros(scores.shape, np.int8)
+        for t in range(1, sizes[0]):
+            k = running[t]
+            at = begins[:k] + t
+            reached = best[:k, :, None] + self.moves
+            back[at] = reached.argmax(axis=1)
+            best[:k] = reached.max(axis=1) + scores[at]
+        now, tags = best.argmax(axis=1), np.zeros(len(scores), np.int8)
+        for t in range(sizes[0] - 1, -1, -1):
+            k = running[t]
+            at = begins[:k] + t
+            tags[at] = now[:k]
+            now[:k] = back[at, now[:k]]
+        return tags
+
+    def spans(self, texts: list[str], known: list[list[tuple[str, int, int, int]]]) -> list[list[tuple[str, int, int, int]]]:
+        """For each text, the spans that the field adds to the known ones, none of which it touches."""
+        added: list[list[tuple[str, int, int, int]]] = [[] for _ in texts]
+        if not self.names:
+            return added
+        memory: dict[str, np.ndarray] = {}
+        part: list[tuple[int, list[str]]] = []
+        waiting = 0
+        for i, text in enumerate(texts):
+            tokens = SPACED.findall(text)
+            if tokens:
+                part.append((i, tokens))
+                waiting += len(tokens)
+            if part and (waiting >= TAGGED_AT_ONCE or i == len(texts) - 1):
+                self._add(part, texts, known, added, memory)
+                part, waiting = [], 0
+        return added
+
+    def _add(self, part, texts, known, added, memory) -> None:
+        if len(memory) > REMEMBERED:
+            memory.clear()
+        numbers: dict[str, int] = {"": 0}  # stands around every text
+        ids = []
+        for _, tokens in part:
+            first = tokens[0] if tokens[0][0].isspace() else " " + tokens[0]
+            ids += [0, 0, *(numbers.setdefault(t, len(numbers)) for t in (first, *tokens[1:])), 0]
+        for t in numbers:
+            if t not in memory:
+                memory[t] = self._token_scores(t)
+        table, ids = np.stack([memory[t] for t in numbers]), np.array(ids)
+        sizes = np.array([len(tokens) for _, tokens in part])
+        at = np.arange(sizes.sum()) + np.repeat(3 * np.arange(len(part)) + 2, sizes)
+        scores = table[ids[at], 0] + table[ids[at - 1], 1] + table[ids[at - 2], 2] + table[ids[at + 1], 3]
+        scores += np.repeat(np.stack([self._score([file_features(texts[i])]) for i, _ in part]), sizes, axis=0)
+        tags, end = self._tag(scores, sizes), 0
+        for (i, tokens), size in zip(part, sizes):
+            own, end = tags[end: end + size], end + size
+            if not own.any():
                 continue
-            tags = self.tag(features)
             runs: list[list[int]] = []
-            for (a, b), t in zip(places, tags):
-                if t == BEGIN or t == INSIDE and not runs:
-                    runs.append([start + a, start + b])
+            for m, t in zip(TOKEN.finditer(texts[i]), own):
+                if t == BEGIN:
+                    runs.append([m.start(), m.end()])
                 elif t == INSIDE:
-                    runs[-1][1] = start + b
-            added += [("tagged", a, b, a) for a, b in runs if b - a >= LEAST_TAGGED
-                      and not any(a < e and s < b for _, s, e, _ in known)]
-        return added
+                    runs[-1][1] = m.end()
+            added[i] += [("tagged", a, b, a) for a, b in runs if b - a >= LEAST_TAGGED
+                         and not any(a < e and s < b for _, s, e, _ in known[i])]
 
 
 def fit_chains(chains: list[tuple[list[list[str]], list[int]]], rounds: int = 120, penalty: float = 1e-4) -> SecretTagger:
@@ -182,12 +241,12 @@ SPANS = "array<struct<kind:string,start:int,end:int,secret:int>>"
 
 
 def _read(docs: DataFrame) -> DataFrame:
-    """``doc_id``, pattern ``spans``, file features and the stretches that the field reads."""
+    """``doc_id``, pattern ``spans``, file features and the stretches that the field can learn from."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            around = [surroundings(t) for t in rows["text"]]
+            around = [[*surroundings(t), plain_stretch(t)] if t else [] for t in rows["text"]]
             yield pd.DataFrame({
                 "doc_id": rows["doc_id"],
                 "spans": [[dict(zip(("kind", "start", "end", "secret"), s)) for s in pattern_spans(t)] for t in rows["text"]],
@@ -228,21 +287,18 @@ def find_secrets(docs: DataFrame, sample_chains: int = SAMPLE_CHAINS) -> DataFra
     Repeated rows are searched each; other columns are ignored.
     """
     ship_package()
-    read = stage(_read(docs), "secret-stretches")
-    tagger = _learn(read, sample_chains)
+    tagger = fit_secret_tagger(docs, sample_chains)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            out = []
-            for spans, file, stretches in zip(rows["spans"], rows["file"], rows["stretches"]):
-                known = [(s["kind"], s["start"], s["end"], s["secret"]) for s in spans]
-                known += tagger.spans("", known, file, [(s["start"], s["text"]) for s in stretches])
-                out.append([dict(zip(("kind", "start", "end", "secret"), s))
-                            for s in sorted(known, key=lambda s: (s[1], KINDS.index(s[0])))])
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "spans": out})
+            texts = rows["text"].to_list()
+            known = [pattern_spans(t) for t in texts]
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "spans": [
+                [dict(zip(("kind", "start", "end", "secret"), s)) for s in sorted(a + b, key=lambda s: (s[1], KINDS.index(s[0])))]
+                for a, b in zip(known, tagger.spans(texts, known))]})
 
-    return read.mapInPandas(run, f"doc_id {kind}, spans {SPANS}")
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(run, f"doc_id {kind}, spans {SPANS}")
 
 
 def secret_digests(found: DataFrame) -> DataFrame:
@@ -256,9 +312,8 @@ def secret_digests(found: DataFrame) -> DataFrame:
 
 def _hide(tagger: SecretTagger):
     def hide(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        def one(text: str | None) -> str | None:
-            known = pattern_spans(text) if text else []
-            spans = sorted((s, e) for _, _, e, s in known + (tagger.spans(text, known) if text else []))
+        def one(text: str | None, found: list[tuple[str, int, int, int]]) -> str | None:
+            spans = sorted((s, e) for _, _, e, s in found)
             if not spans:
                 return text
             parts, at = [], 0
@@ -269,7 +324,9 @@ def _hide(tagger: SecretTagger):
             return "".join([*parts, text[at:]])
 
         for texts in batches:
-            yield pd.Series([one(t) for t in texts], dtype=object)
+            read = [t or "" for t in texts]
+            known = [pattern_spans(t) for t in read]
+            yield pd.Series([one(t, a + b) for t, a, b in zip(texts, known, tagger.spans(read, known))], dtype=object)
 
     return hide
 
