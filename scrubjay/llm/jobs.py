@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrubjay.llm import bpe, html_text, near_duplicates, secret_spans, severity, source_mixing, token_attribution, vector_search
+from scrubjay.llm import bpe, html_text, near_duplicates, packing, secret_spans, severity, source_mixing, token_attribution, vector_search
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,3 +50,8 @@ def toxic_severity(spark: SparkSession, root: str) -> DataFrame:
 def secret_documents(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document."""
     return secret_spans.secret_digests(secret_spans.find_secrets(_table(spark, root, "documents")))
+
+
+def pack_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Training sequences of 2048 tokens from all documents."""
+    return packing.pack_documents(_table(spark, root, "documents"))
