@@ -24,26 +24,28 @@ from scrubjay.llm.staging import ship_package, stage
 
 KINDS = ("assign", "access", "hex", "tagged")
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
+#: One of these stands in every name of an assigned secret.
+NAMED = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 #: Strings that could be a secret, if they have a letter and a digit.
 LIKELY = re.compile(r"[A-Za-z0-9+/_.=-]{12,}+")
-TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
+TOKEN = re.compile(r"[^\W_]+|\S")
 #: The same tokens, each with a space before it if there is one.
-SPACED = re.compile(r"\s?(?:[^\W_]+|[^\w\s]|_)")
-#: Tokens tagged at once, and different ones whose scores are remembered.
-TAGGED_AT_ONCE, REMEMBERED = 200_000, 200_000
+SPACED = re.compile(r"\s?(?:[^\W_]+|\S)")
+#: Tokens tagged at once, different ones that are remembered, and tokens of a chain that the field learns from.
+TAGGED_AT_ONCE, REMEMBERED, CHAIN_TOKENS = 200_000, 400_000, 400
 #: Characters read before and after such a string, and surroundings that the field learns from.
 BEFORE, AFTER, SAMPLE_CHAINS = 48, 24, 4000
-#: A span added by the field is at least this long.
-LEAST_TAGGED = 10
 OUT, BEGIN, INSIDE = 0, 1, 2
 HIDDEN_TEXT = "[secret]"
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int, int]]:
     """``(kind, start, end, start of the secret itself)`` of the patterns' finds, by start and kind."""
-    found = [("assign", m.start(), m.end(), m.start(1)) for m in ASSIGN.finditer(text) if m.end() - m.start(1) >= 12]
+    found, lower = [], text.lower()
+    if any(name in lower for name in NAMED):
+        found = [("assign", m.start(), m.end(), m.start(1)) for m in ASSIGN.finditer(text) if m.end() - m.start(1) >= 12]
     found += [("access", m.start(), m.end(), m.start()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     found += [("hex", m.start(), m.end(), m.start()) for m in HEX.finditer(text)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
@@ -79,12 +81,19 @@ def word_of(token: str) -> str:
     return token.lower() if len(token) < 12 and not any(c.isdigit() for c in token) else "#"
 
 
-def shape_features(t: str) -> list[str]:
-    """Features of a token that do not depend on its place."""
-    kinds = re.sub(r"[a-z]+", "a", re.sub(r"[A-Z]+", "A", re.sub(r"\d+", "0", t)))
-    mixed = "".join(sorted(set(kinds) & set("aA0")))
-    return ["bias", f"size:{min(10, len(t) // 4)}", f"mixed:{mixed}", f"changes:{min(6, len(kinds))}",
-            f"size and mixed:{min(10, len(t) // 4)}{mixed}", f"hex:{not t.strip('0123456789abcdef')}", f"word:{word_of(t)}"]
+def shape_of(t: str) -> tuple[int, str, int, bool]:
+    """Size, kinds of characters, changes between them and whether all are hexadecimal digits."""
+    if t.isascii() and t.islower() and t.isalpha():
+        kinds = mixed = "a"
+    else:
+        kinds = re.sub(r"[a-z]+", "a", re.sub(r"[A-Z]+", "A", re.sub(r"\d+", "0", t)))
+        mixed = "".join(sorted(set(kinds) & set("aA0")))
+    return min(10, len(t) // 4), mixed, min(6, len(kinds)), not t.strip("0123456789abcdef")
+
+
+def shape_features(size: int, mixed: str, changes: int, all_hex: bool) -> list[str]:
+    """Features of all tokens of one shape."""
+    return ["bias", f"size:{size}", f"mixed:{mixed}", f"changes:{changes}", f"size and mixed:{size}{mixed}", f"hex:{all_hex}"]
 
 
 def chain(part: str, file: str) -> tuple[list[tuple[int, int]], list[list[str]]]:
@@ -92,7 +101,7 @@ def chain(part: str, file: str) -> tuple[list[tuple[int, int]], list[list[str]]]
     tokens = list(TOKEN.finditer(part))
     words = ["", "", *(word_of(m[0]) for m in tokens), ""]
     return [m.span() for m in tokens], [
-        [*shape_features(m[0]), file, f"glued:{m.start() > 0 and not part[m.start() - 1].isspace()}",
+        [*shape_features(*shape_of(m[0])), f"word:{word_of(m[0])}", file, f"glued:{m.start() > 0 and not part[m.start() - 1].isspace()}",
          f"before:{words[i - 1]}", f"two before:{words[i - 2]}", f"after:{words[i + 1]}"] for i, m in enumerate(tokens, 2)]
 
 
@@ -104,16 +113,9 @@ class SecretTagger:
     weights: np.ndarray
     moves: np.ndarray
 
-    def _score(self, features: list[str]) -> np.ndarray:
+    def score(self, features: list[str]) -> np.ndarray:
         return self.weights[[self.names[f] for f in features if f in self.names]].sum(axis=0)
 
-    def _token_scores(self, spaced: str) -> np.ndarray:
-        """What a token adds to its own score, to those of the next two tokens and to that of the one before."""
-        t = spaced.lstrip() if len(spaced) > 1 else spaced
-        word = word_of(t) if t else ""
-        own = [*shape_features(t), f"glued:{spaced == t}"] if t else []
-        return np.stack([self._score(x) for x in (own, [f"before:{word}"], [f"two before:{word}"], [f"after:{word}"])])
-
     def _tag(self, scores: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The most probable tags of chains that stand one after the other (Viterbi), all chains in step."""
         order = np.argsort(-sizes, kind="stable")
@@ -134,12 +136,49 @@ class SecretTagger:
             now[:k] = back[at, now[:k]]
         return tags
 
-    def spans(self, texts: list[str], known: list[list[tuple[str, int, int, int]]]) -> list[list[tuple[str, int, int, int]]]:
-        """For each text, the spans that the field adds to the known ones, none of which it touches."""
+    def _doubtful(self, scores: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Tokens that could be part of a secret, whatever the tags around them.
+
+        For all others, being outside beats each other tag by more than any moves
+        between tags can make up for, even if a secret that goes on after the token
+        has to begin anew there.
+        """
+        m, tags = self.moves, (OUT, BEGIN, INSIDE)
+        after = np.append(scores[1:, INSIDE] - scores[1:, BEGIN], 0)
+        doubtful = np.zeros(len(scores), bool)
+        for tag in (BEGIN, INSIDE):
+            before = max(m[p, tag] - m[p, OUT] for p in (tags if tag == BEGIN else (BEGIN, INSIDE)))
+            ends = max(0, *(m[tag, n] - m[OUT, n] for n in (OUT, BEGIN)))
+            goes_on = m[tag, INSIDE] - m[OUT, BEGIN] + max(0, *(m[INSIDE, n] - m[BEGIN, n] for n in tags))
+            most = before + np.maximum(ends, np.where(last, -np.inf, goes_on + after))
+            doubtful |= scores[:, OUT] - scores[:, tag] <= most
+        return doubtful
+
+    def tags(self, scores: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The most probable tags of texts that stand one after the other, given each token's scores."""
+        last = np.zeros(len(scores), bool)
+        last[np.cumsum(sizes) - 1] = True
+        doubtful = self._doubtful(scores, last)
+        tags = np.full(len(scores), OUT, np.int8)
+        at = np.flatnonzero(doubtful)
+        if len(at):
+            # Chains of doubtful tokens: what stands around them is outside, or the end of the text.
+            ends = np.append((np.diff(at) > 1) | last[at[:-1]], True)
+            chained = scores[at]
+            chained[ends & ~last[at]] += self.moves[:, OUT]
+            tags[at] = self._tag(chained, np.diff(np.append(-1, np.flatnonzero(ends))))
+        return tags
+
+    def spans(self, texts: list[str], known: list[list[tuple[str, int, int, int]]],
+              memory: TokenScores | None = None) -> list[list[tuple[str, int, int, int]]]:
+        """For each text, the spans that the field adds to the known ones, none of which it touches.
+
+        ``memory`` keeps what is known of tokens from one call to the next.
+        """
         added: list[list[tuple[str, int, int, int]]] = [[] for _ in texts]
         if not self.names:
             return added
-        memory: dict[str, np.ndarray] = {}
+        memory = memory if memory is not None else TokenScores(self)
         part: list[tuple[int, list[str]]] = []
         waiting = 0
         for i, text in enumerate(texts):
@@ -152,35 +191,67 @@ class SecretTagger:
                 part, waiting = [], 0
         return added
 
-    def _add(self, part, texts, known, added, memory) -> None:
-        if len(memory) > REMEMBERED:
-            memory.clear()
-        numbers: dict[str, int] = {"": 0}  # stands around every text
-        ids = []
+    def token_scores(self, part: list[tuple[str, list[str]]], memory: TokenScores) -> np.ndarray:
+        """Scores of all tokens of texts, each given as its file features and its tokens with the space before them."""
+        ids: list[int] = []
         for _, tokens in part:
             first = tokens[0] if tokens[0][0].isspace() else " " + tokens[0]
-            ids += [0, 0, *(numbers.setdefault(t, len(numbers)) for t in (first, *tokens[1:])), 0]
-        for t in numbers:
-            if t not in memory:
-                memory[t] = self._token_scores(t)
-        table, ids = np.stack([memory[t] for t in numbers]), np.array(ids)
+            ids += [0, 0, memory[first], *map(memory.__getitem__, tokens[1:]), 0]
+        own, next_one, second_next, one_before = memory.table()
+        sizes, numbers = np.array([len(tokens) for _, tokens in part]), np.array(ids)
+        scores = own.take(numbers[2:-1], axis=0)
+        scores += next_one.take(numbers[1:-2], axis=0)
+        scores += second_next.take(numbers[:-3], axis=0)
+        scores += one_before.take(numbers[3:], axis=0)
+        inside = np.arange(sizes.sum()) + np.repeat(3 * np.arange(len(part)), sizes)
+        return scores[inside] + np.repeat(np.stack([self.score([file]) for file, _ in part]), sizes, axis=0)
+
+    def _add(self, part, texts, known, added, memory) -> None:
+        scores = self.token_scores([(file_features(texts[i]), tokens) for i, tokens in part], memory)
         sizes = np.array([len(tokens) for _, tokens in part])
-        at = np.arange(sizes.sum()) + np.repeat(3 * np.arange(len(part)) + 2, sizes)
-        scores = table[ids[at], 0] + table[ids[at - 1], 1] + table[ids[at - 2], 2] + table[ids[at + 1], 3]
-        scores += np.repeat(np.stack([self._score([file_features(texts[i])]) for i, _ in part]), sizes, axis=0)
-        tags, end = self._tag(scores, sizes), 0
-        for (i, tokens), size in zip(part, sizes):
-            own, end = tags[end: end + size], end + size
-            if not own.any():
-                continue
+        tags, ends = self.tags(scores, sizes), np.cumsum(sizes)
+        for k in np.unique(np.searchsorted(ends, np.flatnonzero(tags), "right")):
+            i = part[k][0]
             runs: list[list[int]] = []
-            for m, t in zip(TOKEN.finditer(texts[i]), own):
+            for m, t in zip(TOKEN.finditer(texts[i]), tags[ends[k] - sizes[k]: ends[k]]):
                 if t == BEGIN:
                     runs.append([m.start(), m.end()])
                 elif t == INSIDE:
                     runs[-1][1] = m.end()
-            added[i] += [("tagged", a, b, a) for a, b in runs if b - a >= LEAST_TAGGED
-                         and not any(a < e and s < b for _, s, e, _ in known[i])]
+            added[i] += [("tagged", a, b, a) for a, b in runs if not any(a < e and s < b for _, s, e, _ in known[i])]
+
+
+class TokenScores(dict):
+    """Numbers of tokens, by what the field can tell of them: their shape and their word, if it knows that.
+
+    Few rows of scores serve all tokens.  A row holds what a token adds to its own
+    score, to those of the next two tokens and to that of the one before.
+    """
+
+    def __init__(self, tagger: SecretTagger):
+        super().__init__()
+        self._tagger, self._numbers, self._rows = tagger, {}, [np.zeros((4, 3))]
+        known = {name.split(":", 1)[1] for name in tagger.names if name.split(":")[0] in ("word", "before", "two before", "after")}
+        self._words = {word: np.stack([tagger.score([f"{k}:{word}"]) for k in ("word", "before", "two before", "after")]) for word in known}
+        # Texts begin and end with two empty words.
+        self._rows[0][1:] = self._words.get("", np.zeros((4, 3)))[1:]
+
+    def __missing__(self, spaced: str) -> int:
+        t = spaced.lstrip() if len(spaced) > 1 else spaced
+        word = word_of(t)
+        kind = (shape_of(t), spaced == t, word if word in self._words else None)
+        number = self._numbers.get(kind)
+        if number is None:
+            row = self._words[word].copy() if word in self._words else np.zeros((4, 3))
+            row[0] += self._tagger.score([*shape_features(*kind[0]), f"glued:{kind[1]}"])
+            number = self._numbers[kind] = len(self._rows)
+            self._rows.append(row)
+        if len(self) < REMEMBERED:
+            self[spaced] = number
+        return number
+
+    def table(self) -> np.ndarray:
+        return np.ascontiguousarray(np.stack(self._rows, axis=1))
 
 
 def fit_chains(chains: list[tuple[list[list[str]], list[int]]], rounds: int = 120, penalty: float = 1e-4) -> SecretTagger:
@@ -268,8 +339,7 @@ def _learn(read: DataFrame, sample_chains: int) -> SecretTagger:
             inside = next((x["secret"] for x in r["spans"] if x["secret"] < r["s"]["start"] + b and r["s"]["start"] + a < x["end"]), None)
             tags.append(OUT if inside is None else INSIDE if last is not None else BEGIN)
             last = inside
-        if tags and len(tags) <= 400:
-            chains.append((features, tags))
+        chains += [(features[i: i + CHAIN_TOKENS], tags[i: i + CHAIN_TOKENS]) for i in range(0, len(tags), CHAIN_TOKENS)]
     return fit_chains(chains)
 
 
@@ -291,12 +361,13 @@ def find_secrets(docs: DataFrame, sample_chains: int = SAMPLE_CHAINS) -> DataFra
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        memory = TokenScores(tagger)
         for rows in batches:
             texts = rows["text"].to_list()
             known = [pattern_spans(t) for t in texts]
             yield pd.DataFrame({"doc_id": rows["doc_id"], "spans": [
                 [dict(zip(("kind", "start", "end", "secret"), s)) for s in sorted(a + b, key=lambda s: (s[1], KINDS.index(s[0])))]
-                for a, b in zip(known, tagger.spans(texts, known))]})
+                for a, b in zip(known, tagger.spans(texts, known, memory))]})
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(run, f"doc_id {kind}, spans {SPANS}")
 
@@ -323,10 +394,11 @@ def _hide(tagger: SecretTagger):
                 at = max(at, end)
             return "".join([*parts, text[at:]])
 
+        memory = TokenScores(tagger)
         for texts in batches:
             read = [t or "" for t in texts]
             known = [pattern_spans(t) for t in read]
-            yield pd.Series([one(t, a + b) for t, a, b in zip(texts, known, tagger.spans(read, known))], dtype=object)
+            yield pd.Series([one(t, a + b) for t, a, b in zip(texts, known, tagger.spans(read, known, memory))], dtype=object)
 
     return hide
 
