@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubjay.plans import activity, audit, changes, cleaning, lookups, quality
+from scrubjay.plans import activity, audit, changes, cleaning, lookups, people, quality, timelines
 from scrubjay.schemas import Tables
 from scrubjay.sources import tables as source_tables
 
@@ -371,3 +371,22 @@ def division_activity(spark: SparkSession, root: str) -> DataFrame:
     ids = cleaning.clean_user_ids(t.users, t.auth, _today())
     return activity.division_activity(cleaning.clean_logs_of(t.user_logs, ids),
                                       cleaning.clean_divisions_of(t.user_divisions, ids))
+
+
+# What users did when --------------------------------------------------------
+
+def role_at_action(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return timelines.role_at_action(t.user_logs, t.user_roles)
+
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.user_sessions(_tables(spark, root).user_logs)
+
+
+def rolling_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.rolling_active_users(_tables(spark, root).user_logs)
+
+
+def similar_names(spark: SparkSession, root: str) -> DataFrame:
+    return people.similar_names(_tables(spark, root).users)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubjay.functions.rules import lower_trim
+from scrubjay.functions.rules import collapse_whitespace, lower_trim
 from scrubjay.operators.components import connected_components
 from scrubjay.schemas import SCHEMAS, Tables
 from scrubjay.session import stage
@@ -67,3 +67,31 @@ def merge_tables(tables: Tables, duplicates: DataFrame) -> Tables:
         changed[name] = tables.get(name).join(gone, "user_id", "left") \
             .withColumn("user_id", F.coalesce("kept_user_id", "user_id"))
     return tables.with_tables(**{n: df.select(*SCHEMAS[n].fieldNames()) for n, df in changed.items()})
+
+
+def similar_names(users: DataFrame) -> DataFrame:
+    """Pairs of full names that one inserted, deleted or replaced character turns into each other.
+
+    Names are compared in lower case with their white space collapsed; NULL and empty
+    names take no part.  Two such names are equal once a character is left out, of
+    both at the same place or of the longer one; names meet on hashes of what is left
+    and are then compared themselves.  ``name_a`` comes first by code point;
+    ``users_a`` and ``users_b`` count the users of each.
+    """
+    names = stage(users.select(F.lower(collapse_whitespace("full_name")).alias("name")).where("name <> ''")
+                  .groupBy("name").agg(F.count("*").alias("users")), "names")
+    place = F.sequence(F.lit(1), F.length("name"))
+    without = lambda i: F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.length("name")))
+    shorter = names.select("name", "users", F.explode(F.transform(place, lambda i: F.struct(
+        i.alias("place"), F.xxhash64(without(i)).alias("left"),
+        # Leaving out any of several equal characters in a row leaves the same name.
+        (F.substring("name", i, F.lit(1)) != F.substring("name", i + 1, F.lit(1))).alias("last")))).alias("x")).select("name", "users", "x.*")
+    other = lambda df: df.withColumnsRenamed({"name": "other", "users": "other_users"})
+    replaced = shorter.join(other(shorter.drop("last")), ["place", "left"]).where("name < other")
+    inserted = shorter.where("last").join(other(names).withColumn("left", F.xxhash64("other")), "left")
+    pairs = replaced.select("name", "users", "other", "other_users") \
+        .unionByName(inserted.select("name", "users", "other", "other_users")).where(F.levenshtein("name", "other", 1) == 1)
+    first = F.col("name") < F.col("other")
+    pick = lambda a, b: F.when(first, F.col(a)).otherwise(F.col(b))
+    return pairs.select(pick("name", "other").alias("name_a"), pick("other", "name").alias("name_b"),
+                        pick("users", "other_users").alias("users_a"), pick("other_users", "users").alias("users_b"))

@@ -10,17 +10,24 @@ damage a committed version nor a backup.
 
 Layout under the store root::
 
-    _commits/<name>/<version>-<attempt>/   commit records (JSON)
+    _commits/<name>/<version>/             commit records (JSON)
+    _attempts/<name>/<version>-<attempt>/  records on their way there
     data/<name>/<version>-<attempt>/       Parquet data of one write
 
-A version of a table is a list of data folders, so appending rows adds a
-folder to the list instead of copying the table.
+A version of a table is a list of data folders and files, so appending rows adds a
+folder to the list instead of copying the table, and removing rows rewrites only the
+files that hold them.
+
+Several writers may work on a store.  A record is written aside and moved to the
+folder of its version, which file systems with an atomic rename (HDFS, local disks)
+allow once.  Who comes second builds on the version that was faster.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -56,6 +63,10 @@ class Version:
     entries: dict[str, Entry]
 
 
+class CommitConflict(Exception):
+    """Another writer committed this version first."""
+
+
 def new_attempt() -> str:
     return uuid.uuid4().hex[:12]
 
@@ -69,25 +80,18 @@ class Store:
 
     # -- commit records -----------------------------------------------------
 
-    def _records(self, name: str) -> DataFrame:
-        return (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                .json(f"{self.root}/_commits/{name}"))
-
     def _committed_folders(self, name: str) -> list[tuple[int, str]]:
-        """``(version, folder)`` of every complete commit record, by listing only.
-
-        A record folder is named ``<version>-<attempt>``; a write stopped
-        part-way leaves only Spark's hidden temporary files, which the
-        listing skips.
-        """
+        """``(version, folder)`` of every commit record, by listing only."""
+        root = f"/_commits/{name}/"
         try:
             listing = (self.spark.read.format("binaryFile")
                        .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
-                       .load(f"{self.root}/_commits/{name}").select("path").collect())
+                       .load(f"{self.root}{root}").select("path").collect())
         except AnalysisException:
             return []
-        folders = {r["path"].rsplit("/", 2)[-2] for r in listing}
-        return sorted((int(f.split("-", 1)[0]), f) for f in folders)
+        # A record that came too late may lie inside the folder of the one before it.
+        inside = [r["path"].split(root, 1)[1].split("/") for r in listing]
+        return sorted({(int(p[0].split("-", 1)[0]), p[0]) for p in inside if len(p) == 2})
 
     def latest(self, name: str) -> Version | None:
         """The highest committed version of ``name``, or None.
@@ -106,11 +110,21 @@ class Store:
         return Version(number, entries)
 
     def commit(self, name: str, version: int, attempt: str, entries: list[Entry]) -> Version:
-        """Makes a version visible; one Spark write, atomic at job commit."""
+        """Makes a version visible at once, or raises :class:`CommitConflict` if it exists."""
         now = dt.datetime.now(dt.timezone.utc)
         rows = [(version, attempt, e.table_name, e.paths, e.rows, now) for e in entries]
+        aside = f"{self.root}/_attempts/{name}/{version:012d}-{attempt}"
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write
-         .mode("errorifexists").json(f"{self.root}/_commits/{name}/{version:012d}-{attempt}"))
+         .mode("errorifexists").json(aside))
+        place = f"{self.root}/_commits/{name}/{version:012d}"
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        files = path(place).getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        files.mkdirs(path(f"{self.root}/_commits/{name}"))
+        if files.exists(path(place)) or not files.rename(path(aside), path(place)):
+            raise CommitConflict(f"version {version} of {name} exists")
+        # Moved into a folder that another writer made just before, the record lies one level too deep.
+        if self.spark.read.schema(COMMIT_SCHEMA).json(place).where(F.col("attempt") == attempt).isEmpty():
+            raise CommitConflict(f"version {version} of {name} exists")
         return Version(version, {e.table_name: e for e in entries})
 
     # -- data ---------------------------------------------------------------
@@ -142,7 +156,10 @@ class Store:
                 return (name, backup_name, existing.entries[backup_name].rows, False)
             attempt = new_attempt()
             entry = self.write(df, backup_name, 1, attempt)
-            self.commit(backup_name, 1, attempt, [entry])
+            try:
+                self.commit(backup_name, 1, attempt, [entry])
+            except CommitConflict:
+                return (name, backup_name, self.latest(backup_name).entries[backup_name].rows, False)
             return (name, backup_name, entry.rows, True)
 
         # The five copies are independent Spark jobs and run side by side.
@@ -161,15 +178,21 @@ class Store:
 
     def publish(self, tables: Tables, name: str = "published",
                 write_order: tuple[str, ...] = TABLE_NAMES) -> Version:
-        """Writes all five tables, then commits them as one new version."""
-        previous = self.latest(name)
-        version = 1 if previous is None else previous.number + 1
-        attempt = new_attempt()
+        """Writes all five tables, then commits them as the next version that is free."""
+        version, attempt = self._next(name), new_attempt()
         with ThreadPoolExecutor(max_workers=len(write_order)) as pool:
             entries = list(pool.map(
                 lambda t: self.write(tables.get(t), f"{name}/{t}", version, attempt), write_order))
         entries = [Entry(t, e.paths, e.rows) for t, e in zip(write_order, entries)]
-        return self.commit(name, version, attempt, entries)
+        while True:
+            try:
+                return self.commit(name, version, attempt, entries)
+            except CommitConflict:
+                version, attempt = self._next(name), new_attempt()
+
+    def _next(self, name: str) -> int:
+        previous = self.latest(name)
+        return 1 if previous is None else previous.number + 1
 
     def published(self, name: str = "published") -> Tables:
         """The five tables of the latest complete version."""
@@ -181,24 +204,68 @@ class Store:
 
     def history(self, name: str) -> list[tuple[int, Entry]]:
         """Every committed ``(version, entry)`` of ``name``, oldest first."""
-        try:
-            rows = self._records(name).orderBy("version").collect()
-        except AnalysisException:
+        folders = [f"{self.root}/_commits/{name}/{folder}" for _, folder in self._committed_folders(name)]
+        if not folders:
             return []
+        rows = self.spark.read.schema(COMMIT_SCHEMA).json(folders).orderBy("version").collect()
         return [(r["version"], Entry(r["table_name"], list(r["paths"]), r["rows"])) for r in rows]
 
-    def append(self, name: str, rows: DataFrame, base: Entry | None,
-               version: int | None = None) -> Version:
-        """A new version of one table: the previous data folders plus ``rows``."""
-        previous = self.latest(name)
-        if version is None:
-            version = 1 if previous is None else previous.number + 1
-        attempt = new_attempt()
-        added = self.write(rows, name, version, attempt)
-        before = previous.entries[name] if previous is not None else base
-        paths = (before.paths if before else []) + added.paths
-        total = (before.rows if before else 0) + added.rows
-        return self.commit(name, version, attempt, [Entry(name, paths, total)])
+    def append(self, name: str, rows: DataFrame | Callable[[DataFrame | None], DataFrame],
+               base: Entry | None) -> Version:
+        """A new version of one table: the previous data folders plus ``rows``.
+
+        ``rows`` may be a function of the table as it stands (None if there is none),
+        for rows that depend on it, such as those with the next free ids.  It is asked
+        again if another writer committed in the meantime, so no append is lost.
+        """
+        while True:
+            previous = self.latest(name)
+            version, attempt = (previous.number + 1 if previous else 1), new_attempt()
+            before = previous.entries[name] if previous is not None else base
+            added = self.write(rows(self.read(before, SCHEMAS.get(name)) if before else None) if callable(rows) else rows,
+                               name, version, attempt)
+            paths = (before.paths if before else []) + added.paths
+            total = (before.rows if before else 0) + added.rows
+            try:
+                return self.commit(name, version, attempt, [Entry(name, paths, total)])
+            except CommitConflict:
+                continue
+
+    def change(self, changes: dict[str, tuple[DataFrame, DataFrame]], name: str = "published") -> Version:
+        """A new version of the published tables with rows added and removed.
+
+        ``changes`` has, for each table, the rows to add and the ``id`` of those to remove.
+        Only files that hold a removed row are written anew; the others and the
+        tables without changes stay where they are.  Raises :class:`CommitConflict`
+        if another version was committed since.
+        """
+        previous, attempt = self.latest(name), new_attempt()
+        version = previous.number + 1
+
+        def one(table: str) -> Entry:
+            entry, (added, removed) = previous.entries[table], changes[table]
+            removed = removed.select("id")
+            held = self.read(entry, SCHEMAS[table]).select("id", F.col("_metadata.file_path").alias("file"))
+            files = {r["file"] for r in held.join(removed, "id", "left_semi").select("file").distinct().collect()}
+            paths, rows = entry.paths, entry.rows
+            if files:
+                touched = self.spark.read.schema(SCHEMAS[table]).parquet(*sorted(files))
+                rows -= touched.count()
+                added = added.unionByName(touched.join(removed, "id", "left_anti"))
+                names = {file.rsplit("/", 1)[-1] for file in files}  # unique, however a path is written
+                paths = []
+                for path in entry.paths:
+                    within = self.spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles()
+                    stay = sorted(file for file in within if file.rsplit("/", 1)[-1] not in names)
+                    paths += [path] if len(stay) == len(within) else stay
+            elif added.isEmpty():
+                return entry
+            fresh = self.write(added, f"{name}/{table}", version, attempt)
+            return Entry(table, paths + fresh.paths, rows + fresh.rows)
+
+        with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
+            entries = list(pool.map(lambda t: one(t) if t in changes else previous.entries[t], TABLE_NAMES))
+        return self.commit(name, version, attempt, entries)
 
 
 def rows_written(version: Version) -> DataFrame:

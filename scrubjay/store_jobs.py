@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubjay.plans import changes, cleaning, etl, ingest, people
+from scrubjay.plans import changes, cleaning, etl, increment, ingest, people
 from scrubjay.session import run_dir, stage
 from scrubjay.sources.layout import lookup, write_lookup_layouts
 from scrubjay.sources.store import Entry, Store, rows_written
@@ -39,9 +39,9 @@ def append_rows(spark: SparkSession, root: str) -> DataFrame:
     """
     store = Store(spark, run_dir(spark, "append"))
     logs = load_tables(spark, root).user_logs
-    rows = ingest.append_rows(logs, read_incoming_logs(spark, root), dt.datetime.now())
+    incoming, now = read_incoming_logs(spark, root), dt.datetime.now()
     base = Entry("user_logs", [table_path(root, "user_logs")], logs.count())
-    version = store.append("user_logs", rows, base)
+    version = store.append("user_logs", lambda current: ingest.append_rows(current, incoming, now), base)
     added = version.entries["user_logs"].paths[-1]
     return spark.read.schema(logs.schema).parquet(added)
 
@@ -89,6 +89,21 @@ def lookup_by_key(spark: SparkSession, root: str, table: str = "user_logs", key:
     return lookup(spark, folder, table, key, value)
 
 
+def clean_increment(spark: SparkSession, root: str, since: dt.datetime = dt.datetime(2025, 12, 1),
+                    as_of: dt.date | None = None, store_root: str | None = None) -> DataFrame:
+    """Brings the published, cleaned tables up to date with the rows changed ``since``.
+
+    Without an existing store, the tables cleaned from all earlier rows are published
+    first.  Returns which cleaned rows came and went.
+    """
+    as_of = as_of or dt.date.today()
+    earlier, batch = increment.split_by_change(load_tables(spark, root), since)
+    store = Store(spark, store_root or run_dir(spark, "increment"))
+    if store_root is None:
+        store.publish(cleaning.clean_tables(earlier, as_of))
+    return increment.clean_increment(store, earlier, batch, as_of)
+
+
 QUARANTINE_COLUMNS = ("user_id", "auth_id", "email", "full_name", "username", "birth_date", "bio", "long_bio",
                       "profile_json", "address", "phone_number", "role", "division_name", "action", "created_at",
                       "updated_at")
