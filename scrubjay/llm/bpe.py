@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Characters of a piece of a long text, and of the first window on each side of a join.
 PIECE_CHARS, WINDOW_CHARS = 32_768, 48
+#: Bytes of text or tokens that a task works on at once, unless a single text has more.
+SIZE_AT_ONCE = 4_000_000
 
 
 def default_ranks() -> str:
@@ -60,34 +63,45 @@ class Codec:
 
     def encode_long(self, text: str, piece: int = PIECE_CHARS) -> np.ndarray:
         """The tokens of a text by halves, joined as they return."""
-        if len(text) <= piece:
-            return self.encode(text)
-        middle = len(text) // 2
-        return self.join(text[:middle], self.encode_long(text[:middle], piece),
-                         text[middle:], self.encode_long(text[middle:], piece))
-
-    def join(self, left: str, left_ids: np.ndarray, right: str, right_ids: np.ndarray) -> np.ndarray:
-        """The tokens of ``left + right`` from the tokens of both."""
+        def part(start: int, end: int) -> np.ndarray:
+            if end - start <= piece:
+                return self.encode(text[start:end])
+            middle = (start + end) // 2
+            return self.join(text, start, middle, end, part(start, middle), part(middle, end))
+
+        return part(0, len(text))
+
+    def join_pieces(self, pieces: list[str], ids: list[np.ndarray]) -> np.ndarray:
+        """The tokens of the text of all pieces from those of each, joined two by two."""
+        text, at = "".join(pieces), [0, *np.cumsum([len(p) for p in pieces]).tolist()]
+        while len(ids) > 1:
+            joined = [self.join(text, *at[i: i + 3], *ids[i: i + 2]) for i in range(0, len(ids) - 1, 2)]
+            ids, at = joined + ids[len(joined) * 2:], [*at[:-1:2], at[-1]]
+        return ids[0]
+
+    def join(self, text: str, start: int, seam: int, end: int, left_ids: np.ndarray, right_ids: np.ndarray) -> np.ndarray:
+        """The tokens of ``text`` from ``start`` to ``end``, given those up to the seam and from there on."""
         reach = WINDOW_CHARS
-        while reach < max(len(left), len(right)):
-            before, after = left[-reach:], right[:reach]
+        while reach < max(seam - start, end - seam):
+            before, after = text[max(start, seam - reach): seam], text[seam: min(end, seam + reach)]
             ids = self.encode(before + after)
-            ends, text = np.cumsum(self.length_of[ids]), (before + after).encode()
-            seam = len(before.encode())
-            left_run, right_run = _run_end(text, 0), _run_end(text, seam)
-            left_ends = np.cumsum(self.length_of[left_ids][::-1])[::-1]  # bytes from each token's start to the seam
-            starts = {seam - int(e): k for k, e in enumerate(left_ends[-len(ids) - 8:], max(0, len(left_ids) - len(ids) - 8))}
-            a = next(((i, starts[int(ends[i - 1])]) for i in range(1, len(ids)) if ends[i - 1] < seam
+            ends, window = np.cumsum(self.length_of[ids]), (before + after).encode()
+            middle = len(before.encode())
+            left_run, right_run = _run_end(window, 0), _run_end(window, middle)
+            near, skipped = left_ids[-len(ids) - 8:], max(0, len(left_ids) - len(ids) - 8)
+            left_ends = np.cumsum(self.length_of[near][::-1])[::-1]  # bytes from each token's start to the seam
+            starts = {middle - int(e): k for k, e in enumerate(left_ends, skipped)}
+            a = next(((i, starts[int(ends[i - 1])]) for i in range(1, len(ids)) if ends[i - 1] < middle
                       and (k := starts.get(int(ends[i - 1]))) and left_ids[k - 1] == ids[i - 1]
-                      and _certain(text, int(ends[i - 1]), left_run)), None)
-            right_ends = {seam + int(e): k for k, e in enumerate(np.cumsum(self.length_of[right_ids[: len(ids) + 8]]), 1)}
-            b = next(((i, right_ends[int(ends[i - 1])]) for i in range(1, len(ids)) if ends[i - 1] > seam
+                      and _certain(window, int(ends[i - 1]), left_run)), None)
+            right_ends = {middle + int(e): k for k, e in enumerate(np.cumsum(self.length_of[right_ids[: len(ids) + 8]]), 1)}
+            b = next(((i, right_ends[int(ends[i - 1])]) for i in range(1, len(ids)) if ends[i - 1] > middle
                       and (k := right_ends.get(int(ends[i - 1]))) and k < len(right_ids) and right_ids[k] == ids[i]
-                      and _certain(text, int(ends[i - 1]), right_run)), None)
+                      and _certain(window, int(ends[i - 1]), right_run)), None)
             if a and b:
                 return np.concatenate([left_ids[: a[1]], ids[a[0]: b[0]], right_ids[b[1]:]])
             reach *= 2
-        return self.encode(left + right)
+        return self.encode(text[start:end])
 
 
 def _kind(char: str) -> str:
@@ -111,10 +125,20 @@ def _certain(text: bytes, at: int, run_end: int) -> bool:
     return at < run_end or text[at: at + 1] == b" " and 32 < text[at - 1] < 127 and 32 < text[at + 1: at + 2].ljust(1)[0] < 127
 
 
+def _small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a bounded number of characters or tokens, or of one row."""
+    for batch in batches:
+        sizes = pc.fill_null((pc.list_value_length if pa.types.is_list(batch.column(column).type) else pc.binary_length)(batch.column(column)), 0)
+        at, part = 0, np.cumsum(sizes.to_numpy(zero_copy_only=False)) // SIZE_AT_ONCE
+        for end in [*(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]:
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def _encode_batches(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(path)
-        for batch in batches:
+        for batch in _small_batches(batches, "text"):
             ids = [codec.encode(t or "") for t in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             values = pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32), pa.int32())
@@ -155,11 +179,8 @@ def encode_documents(docs: DataFrame, ranks: str | None = None, piece: int = PIE
         codec = loaded[0]
         copies = int((rows["piece"] == 0).sum())  # rows that repeat a document share its pieces
         rows = rows.drop_duplicates("piece").sort_values("piece")
-        level = list(zip(rows["text"], rows["ids"]))
-        while len(level) > 1:
-            pairs = zip(level[::2], level[1::2])
-            level = [(a + b, codec.join(a, np.asarray(x), b, np.asarray(y))) for (a, x), (b, y) in pairs] + level[len(level) // 2 * 2:]
-        return pd.DataFrame({"doc_id": [rows["doc_id"].iloc[0]] * copies, "ids": [level[0][1]] * copies})
+        ids = codec.join_pieces(rows["text"].to_list(), rows["ids"].to_list())
+        return pd.DataFrame({"doc_id": [rows["doc_id"].iloc[0]] * copies, "ids": [ids] * copies})
 
     encoded = pieces.mapInPandas(encode_pieces, f"doc_id {kind}, text_hash bigint, piece int, text string, ids array<int>")
     long = encoded.groupBy("doc_id", "text_hash").applyInPandas(join_pieces, f"doc_id {kind}, ids array<int>")
@@ -176,8 +197,10 @@ def decode_documents(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(path)
-        for batch in batches:
-            texts = pa.array([codec.decode(x or ()) for x in batch.column("ids").to_pylist()], pa.string())
+        for batch in _small_batches(batches, "ids"):
+            # The numbers of one text at a time become Python objects.
+            texts = pa.array([codec.decode(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else ())
+                              for x in batch.column("ids")], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), texts], ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
