@@ -5,6 +5,10 @@ few edges cross.  A small classifier learns to tell, from a vector alone, in whi
 partitions its neighbours lie.  It files every vector under its most probable
 partition and sends each query to as many probable partitions as the wanted
 recall takes on the sample.  There all vectors are compared exactly.
+
+Queries are dealt out in blocks, those of one partition together.  A task keeps the
+queries of a block and their best neighbours so far, while the vectors of all
+partitions that the block visits stream past; only the best ever leave it.
 """
 
 from __future__ import annotations
@@ -25,8 +29,8 @@ from scrubjay.llm.staging import ship_package, stage
 #: Vectors that the partitions are learned from at most; vectors of a partition on average.
 SAMPLE_ROWS, PARTITION_ROWS, MOST_PARTITIONS = 8192, 2048, 256
 GRAPH_NEIGHBOURS, HIDDEN, TARGET_RECALL = 10, 96, 0.96
-#: Vectors and queries that meet in one task at most.
-BLOCK = 8192
+#: Queries of a block at most, and vectors that they are compared with at once.
+BLOCK_QUERIES, VECTORS_AT_ONCE = 4096, 4096
 
 
 @dataclass(frozen=True)
@@ -135,43 +139,94 @@ def learn_router(x: np.ndarray, parts: int, k: int, recall: float = TARGET_RECAL
     return Router(router.layers, next(n for n, r in enumerate(reached, 1) if r >= recall or n == parts))
 
 
-def top_matches(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
-    """For each query its ``k`` best of the vectors, ties to smaller ids."""
-    found = []
-    for at in range(0, len(queries), 512):
-        scores = queries[at: at + 512] @ x.T
-        scores[query_ids[at: at + 512][:, None] == ids[None, :]] = -np.inf
-        least = np.partition(scores, max(0, scores.shape[1] - k), axis=1)[:, max(0, scores.shape[1] - k)] - 1e-9
-        for q, (row, end) in enumerate(zip(scores, least), at):
-            near = np.flatnonzero((row >= end) & (row > -np.inf))
-            exact = (x[near] * queries[q]).sum(axis=1)  # the same rounding wherever a vector stands
-            best = np.lexsort((ids[near], -exact))[:k]
-            found.append((np.full(len(best), query_ids[q]), ids[near][best], exact[best]))
-    columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
-    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
+class Best:
+    """The ``k`` best neighbours so far of each query of a block, ties to smaller ids."""
+
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int):
+        self.ids, self.queries, self.k = ids, queries, k
+        self.least = np.full(len(ids), -np.inf)  # a neighbour must reach this
+        self.found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+
+    def compare(self, rows: np.ndarray, ids: np.ndarray, x: np.ndarray) -> None:
+        """Compares the queries in ``rows`` with vectors ``x``."""
+        new = [self.found]
+        for at in range(0, len(rows), 512):
+            part = rows[at: at + 512]
+            scores = self.queries[part] @ x.T
+            scores[self.ids[part][:, None] == ids[None, :]] = -np.inf
+            least = self.least[part]
+            if len(ids) > self.k:
+                least = np.maximum(least, np.partition(scores, len(ids) - self.k, axis=1)[:, len(ids) - self.k])
+            row, near = np.nonzero((scores >= least[:, None] - 1e-9 * (1 + np.abs(np.nan_to_num(least[:, None], neginf=0)))) & (scores > -np.inf))
+            # The same rounding wherever a vector stands.
+            new.append((part[row], ids[near], (x[near] * self.queries[part[row]]).sum(axis=1)))
+        row, ids, score = map(np.concatenate, zip(*new))
+        order = np.lexsort((ids, -score, row))
+        row, ids, score = row[order], ids[order], score[order]
+        rank = np.arange(len(row)) - np.searchsorted(row, row)
+        self.found = row[rank < self.k], ids[rank < self.k], score[rank < self.k]
+        self.least[row[rank == self.k - 1]] = score[rank == self.k - 1]
+
+    def table(self) -> pd.DataFrame:
+        row, ids, score = self.found
+        return pd.DataFrame({"query_id": self.ids[row], "rank": np.arange(len(row)) - np.searchsorted(row, row) + 1,
+                             "vec_id": ids, "score": score})
+
+
+def _compare_blocks(k: int):
+    """Compares blocks of queries with the vectors after them; rows come by block, queries first."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, waiting, best = None, [], None
+        for batch in batches:
+            for (number, asks), rows in batch.groupby(["block", "asks"], sort=False):
+                if number != block:
+                    if best is not None:
+                        yield best.table()
+                    block, waiting, best = number, [], None
+                if asks == 0:
+                    waiting.append(rows)
+                    continue
+                if best is None:
+                    queries = pd.concat(waiting)
+                    best = Best(queries["vec_id"].to_numpy(), np.stack(queries["embedding"]), k)
+                    visits = np.stack(queries["parts"])
+                for part, held in rows.groupby("part"):
+                    asking = np.flatnonzero((visits == part).any(axis=1))
+                    for at in range(0, len(held), VECTORS_AT_ONCE):
+                        some = held.iloc[at: at + VECTORS_AT_ONCE]
+                        best.compare(asking, some["vec_id"].to_numpy(), np.stack(some["embedding"]))
+        if best is not None:
+            yield best.table()
+    return run
 
 
 def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20, recall: float = TARGET_RECALL,
-                       sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+                       sample_rows: int = SAMPLE_ROWS, partition_rows: int = PARTITION_ROWS) -> DataFrame:
     """The ``k`` nearest vectors of each vector whose ``vec_id`` is divisible by ``every``.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product of
-    the original vectors.  A vector is not its own neighbour.  NULL and zero vectors,
-    vectors with NULL or non-finite components and those whose length is not the
-    most common one take no part.  Other columns are ignored.
+    the original vectors.  A vector is not its own neighbour.  NULL and zero vectors
+    and those with NULL or non-finite components take no part.  Vectors of different
+    lengths have no inner product, so each length is searched by itself.  Of rows with
+    the same ``vec_id`` one counts, that of the least vector.  Other columns are ignored.
     """
     ship_package()
-    parts_of = F.col("embedding")
-    good = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), parts_of.cast("array<double>").alias("embedding")) \
+    good = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")) \
         .where("vec_id is not null and embedding is not null") \
         .where(F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))) \
-        .where(F.exists("embedding", lambda v: v != 0))
-    lengths = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    schema = "query_id bigint, vec_id bigint, score double"
-    if lengths is None:
-        return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    good = good.where(F.size("embedding") == lengths["n"])
-    parts = min(MOST_PARTITIONS, max(1, round(lengths["count"] / PARTITION_ROWS)))
+        .where(F.exists("embedding", lambda v: v != 0)) \
+        .groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    good = stage(good, "vectors")
+    found = vectors.sparkSession.createDataFrame([], "query_id bigint, rank bigint, vec_id bigint, score double")
+    for length, rows in good.groupBy(F.size("embedding")).count().collect():
+        found = found.unionByName(_search(good.where(F.size("embedding") == length), rows, every, k, recall, sample_rows, partition_rows))
+    return found.withColumn("rank", F.col("rank").cast("int"))
+
+
+def _search(good: DataFrame, rows: int, every: int, k: int, recall: float, sample_rows: int, partition_rows: int) -> DataFrame:
+    """The search over vectors of one length."""
+    spark = good.sparkSession
+    parts = min(MOST_PARTITIONS, max(1, round(rows / partition_rows)))
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("vec_id")
@@ -186,35 +241,30 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20, recall:
         for rows in batches:
             if len(rows):
                 ranked = router.ranked(np.stack(rows["embedding"]))[:, : router.visits]
-                yield rows.assign(parts=list(ranked.astype(np.int32)))
+                yield rows.assign(parts=list(ranked.astype(np.int32)), part=ranked[:, 0].astype(np.int32))
+
+    routed = stage(good.mapInPandas(route, "vec_id bigint, embedding array<double>, parts array<int>, part int"), "routed")
+    asked = routed.where(F.col("vec_id") % every == 0)
+    # Blocks of equal size in the order of partitions, a row per partition deciding where each begins.
+    sizes = dict(asked.groupBy("part").count().collect())
+    total = sum(sizes.values())
+    if not total:
+        return spark.createDataFrame([], "query_id bigint, rank bigint, vec_id bigint, score double")
+    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(total / BLOCK_QUERIES))
+    begins, at = [], 0
+    for part in range(router.partitions):
+        begins.append(at)
+        at += sizes.get(part, 0)
+    of_part = lambda values: F.element_at(F.array(*map(F.lit, values)), F.col("part") + 1)
+    within = F.pmod(F.xxhash64("vec_id"), F.lit(2**20)) / 2**20
+    place = of_part(begins) + within * of_part([sizes.get(p, 0) for p in range(router.partitions)])
+    asked = stage(asked.withColumn("block", F.floor(place * blocks / total).cast("int")), "vector-queries")
 
-    routed = stage(good.mapInPandas(route, "vec_id bigint, embedding array<double>, parts array<int>"), "routed")
     # Of equal vectors only the smallest ids can be among the nearest; one more for a query's own id.
     same = Window.partitionBy("embedding").orderBy("vec_id")
-    filed = routed.withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1) \
-        .select("vec_id", "embedding", F.element_at("parts", 1).alias("part"))
-    asked = routed.where(F.col("vec_id") % every == 0).select("vec_id", "embedding", F.explode("parts").alias("part"))
-
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        """Blocks of each partition: one row per partition."""
-        return rows.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-
-    sizes = stage(blocks(filed, "vector_blocks").join(blocks(asked, "query_blocks"), "part"), "blocks")
-    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
-    every_block = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = asked.join(F.broadcast(sizes), "part").withColumn("q", block("query_blocks")).withColumn("v", every_block("vector_blocks"))
-    right = filed.join(F.broadcast(sizes), "part").withColumn("v", block("vector_blocks")).withColumn("q", every_block("query_blocks"))
-
-    def compare(queries: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if not len(queries) or not len(held):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return top_matches(np.stack(queries["query"]), queries["query_id"].to_numpy(),
-                           np.stack(held["embedding"]), held["vec_id"].to_numpy(), k)
-
-    keys = ("part", "q", "v")
-    left = left.select(*[F.col(c).alias(f"asked_{c}") for c in keys], F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
-    found = left.groupBy(*[f"asked_{c}" for c in keys]).cogroup(right.select(*keys, "vec_id", "embedding").groupBy(*keys)) \
-        .applyInPandas(compare, schema)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
-        .select("query_id", "rank", "vec_id", "score")
+    filed = routed.drop("parts").withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1).drop("place")
+    visited = asked.select("block", F.explode("parts").alias("part")).distinct()
+    rows_of = lambda df, asks: df.select("block", F.lit(asks).alias("asks"), "part", "vec_id", "embedding", "parts")
+    meeting = rows_of(asked, 0).unionByName(rows_of(filed.join(visited, "part").withColumn("parts", F.lit(None).cast("array<int>")), 1))
+    return meeting.repartition(blocks, "block").sortWithinPartitions("block", "asks", "part") \
+        .mapInPandas(_compare_blocks(k), "query_id bigint, rank bigint, vec_id bigint, score double")

@@ -72,10 +72,15 @@ def test_vector_search_against_brute_force(spark):
     x[100:400] = x[100]
     rows = [(i, v.tolist(), 1) for i, v in enumerate(x)] + [(5000, None, 1), (5020, [0.0] * 16, 1), (5040, [float("nan")] * 16, 1), (5060, [None] * 16, 1)]
     vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, rank int")
-    found = {}
-    for r in vector_search.nearest_neighbours(vectors, every=20, k=20).orderBy("query_id", "rank").collect():
-        found.setdefault(r["query_id"], []).append(r["vec_id"])
-    assert sorted(found) == list(range(0, 3000, 20))
+    # Repeated rows, and vectors of another length, which only meet each other.
+    odd = spark.createDataFrame([(6000 + 20 * i, [float(i), 1.0], 1) for i in range(3)], vectors.schema)
+    found, others = {}, {}
+    rows = vector_search.nearest_neighbours(vectors.union(vectors.limit(500)).union(odd), every=20, k=20, partition_rows=300)
+    for r in rows.orderBy("query_id", "rank").collect():
+        (found if r["query_id"] < 6000 else others).setdefault(r["query_id"], []).append(r["vec_id"])
+        assert r["rank"] == len((found if r["query_id"] < 6000 else others)[r["query_id"]])
+    assert sorted(found) == list(range(0, 3000, 20)) and all(len(set(ids)) == 20 for ids in found.values())
+    assert others == {6000: [6020, 6040], 6020: [6040, 6000], 6040: [6020, 6000]}
     hits = []
     for q, ids in found.items():
         scores = (x.astype("f8") * x[q].astype("f8")).sum(axis=1)
