@@ -17,7 +17,7 @@ from scrubjay.schemas import INCOMING_LOGS_SCHEMA, SCHEMAS
 from scrubjay.session import run_dir
 from scrubjay.sources.tables import load_tables, table_path
 from scrubjay.streaming import logs as log_streams
-from scrubjay.streaming import monitor
+from scrubjay.streaming import logins, monitor
 from scrubjay.streaming.sources import stream_table
 
 
@@ -67,3 +67,10 @@ def stream_append_logs(spark: SparkSession, root: str) -> DataFrame:
         f"{work}/checkpoint", [table_path(root, "user_logs")])
     q.awaitTermination()
     return log_streams.appended_logs(spark, work)
+
+
+def unclosed_logins(spark: SparkSession, root: str) -> DataFrame:
+    work = run_dir(spark, "stream-logins")
+    q = logins.start_unclosed_logins(_stream(spark, root, "user_logs", SCHEMAS["user_logs"]), work, f"{work}/checkpoint")
+    q.awaitTermination()
+    return logins.unclosed_logins(spark, work)
