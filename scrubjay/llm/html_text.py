@@ -28,7 +28,7 @@ WINDOW, SURGE_CHARS = 3, 80
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
 #: Elements whose content is no markup.
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "math", "object", "canvas"}
-FURNITURE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "figcaption"} - {"figcaption"}
+FURNITURE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 BLOCKS = {"p", "div", "section", "article", "main", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd",
           "table", "tr", "td", "th", "caption", "blockquote", "pre", "hr", "figure", "figcaption", "address", "details",
           "summary", "fieldset", "body", "html", "head"} | FURNITURE
@@ -39,8 +39,13 @@ MARK = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?
         r"navbar|nav|navigation|menu|breadcrumbs?|sidebar|side|footer|header|masthead|comments?|replies|disqus|respond|"
         r"related|recommended|share|sharing|social|newsletter|subscribe|signup|login|search|widget|toolbar|pagination|"
         r"complementary|contentinfo|dialog|alert)")
-PLACE = r"(?:left|right|top|bottom|box|bar|links?|buttons?|form|list|\d+)"
-MARKED = re.compile(rf"(?<!\S)(?:{PLACE}[_-]+)*{MARK}(?:[_-]+(?:{MARK}|{PLACE}))*(?!\S)", re.I)
+PLACE = (r"(?:left|right|top|bottom|box|bar|links?|buttons?|form|list|section|area|users?|site|main|global|primary|secondary|"
+         r"slot|unit|block|container|wrapper|wrap|inner|outer|\d+)")
+#: What furniture links to; in front of a word they name parts of the article, such as post-header.
+LINKED = r"(?:posts?|articles?|stories|items?|content|threads?)"
+MARKED = re.compile(rf"(?<!\S)(?:{PLACE}[_-]+)*{MARK}(?:[_-]+(?:{MARK}|{PLACE}|{LINKED}))*(?!\S)", re.I)
+#: Names that make even a paragraph of the article furniture.
+ADVERT = re.compile(rf"(?<!\S)(?:{PLACE}[_-]+)*(?:ads?|advert\w*|sponsor\w*|promo\w*)(?:[_-]+{PLACE})*(?!\S)", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 ARTICLE = re.compile(r"<(?:article|main)[\s>]", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -50,7 +55,7 @@ def page_lines(page: str, by_name: bool = True) -> list[tuple[str, int, bool]]:
     """The blocks of a page in order: text, characters that count, whether inside its article.
 
     Without ``by_name``, no element outside the article is furniture for its name alone.
-    Headings and paragraphs of the article never are.
+    Headings of the article never are, and its paragraphs only if they are adverts.
     """
     lines: list[tuple[str, int, bool]] = []
     text: list[str] = []
@@ -101,7 +106,8 @@ def page_lines(page: str, by_name: bool = True) -> list[tuple[str, int, bool]]:
             article = name in ("article", "main")
             named = (by_name or articles) and not (articles and name == "p") and name not in HEADINGS
             furniture = name in FURNITURE or name not in ("html", "body", "article", "main") and bool(
-                named and names and MARKED.search(names) or tag[3] and HIDDEN.search(tag[3]))
+                named and names and MARKED.search(names) or articles and name == "p" and names and ADVERT.search(names)
+                or tag[3] and HIDDEN.search(tag[3]))
             if name in ("p", "li") and opened and opened[-1][0] == name:
                 opened.pop()
             opened.append((name, furniture, name == "a", article))
