@@ -4,6 +4,10 @@
 the step before it kept and the folder of the tables, and returns documents with
 their columns; the last returns token ids.  :func:`run` applies them all and
 writes the result of each to shared storage.
+
+NULL and empty texts are clean, equal to no other text, and have no tokens.  Of repeated
+rows and of documents with equal texts the one with the smallest id stays, once.  A NULL
+source is a source of its own.  An empty table gives an empty result at every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
