@@ -2,16 +2,20 @@
 
 A text is cut into passages (lines, sentences and clauses); each distinct passage
 gets a digest that carries its own check bits.  All digests are inserted into a
-table of cells, each digest into one cell of each third of the table; a cell
-keeps the number of its digests and their XOR.  Subtracting the tables of two
-versions cancels every passage they share.  What is left is peeled: a cell with
-a single digest gives it away, removing it from its other two cells frees more.
-Peeling that gets stuck is tried again with a table that fits the difference.
-
-A table's size depends on how much two versions differ, not on their length, so a
-fingerprint is a table of the smallest size for texts of any length.  A digest of
-the complete text stands in front, so that texts which differ anywhere have
-different fingerprints.  Everything is built from DataFrame functions and runs
+table of cells, each digest into one cell of each third of the table; a cell keeps
+the XOR of its digests.  Subtracting the tables of two versions, which is XOR
+again, cancels every passage they share.  What is left is peeled: a cell with a
+single digest shows by its check bits, and removing it from its other two cells
+frees more.
+
+A fingerprint is one table, for texts of any length, and is enough for versions
+that differ in few passages.  Where peeling gets stuck, the digests are dealt into
+several tables by their leading bits, and only those tables that are still stuck are
+dealt again.  So the cells grow with the difference, and the work stays
+proportional to the passages.
+
+A digest of the complete text stands in front, so that texts which differ anywhere
+have different fingerprints.  Everything is built from DataFrame functions and runs
 inside the row, without a shuffle.
 """
 
@@ -22,12 +26,14 @@ from pyspark.sql import functions as F
 
 #: Ends of passages: line breaks, and white space after a mark that closes a clause.
 PASSAGE_END = r"[\r\n]+|(?<=[.!?,;:|])\s+"
-#: Cells of the smallest table, and larger tables that are tried before sets are compared directly.
-SMALLEST_TABLE, LARGER_TABLES = 48, 4
-CHECK_BITS = 24
-PEELING_ROUNDS = 48
-
-CELLS = "array<struct<n:int,key:bigint>>"
+#: A digest, from its low bits: a check of the others, its cell in each third, and the bits that deal it to tables.
+CHECK_BITS, CELL_BITS, DEAL_BITS = 24, 4, 3
+CHECK_MASK = 2**CHECK_BITS - 1
+CELL_SHIFTS = [CHECK_BITS + CELL_BITS * third for third in range(3)]
+DEAL_SHIFTS = list(range(64 - DEAL_BITS, CELL_SHIFTS[-1] + CELL_BITS - 1, -DEAL_BITS))
+PEELING_ROUNDS = 24
+#: A stuck table with fewer empty cells than this, of 48, is dealt into eight instead of two.
+EMPTY_CELLS = 6
 
 
 def _let(value: Column, body) -> Column:
@@ -35,18 +41,26 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _none() -> Column:
+    return F.array().cast("array<bigint>")
+
+
+def _long(number: int) -> Column:
+    return F.lit(number).cast("bigint")
+
+
+def _check(high: Column) -> Column:
+    return F.xxhash64(high, F.lit(1)).bitwiseAND(F.lit(CHECK_MASK))
+
+
 def _digest(passage: Column) -> Column:
     """A 64-bit digest whose low bits check the high ones."""
     high = F.shiftrightunsigned(F.xxhash64(passage), CHECK_BITS)
     return _let(high, lambda h: F.shiftleft(h, CHECK_BITS).bitwiseOR(_check(h)))
 
 
-def _check(high: Column) -> Column:
-    return F.xxhash64(high, F.lit(1)).bitwiseAND(F.lit(2**CHECK_BITS - 1))
-
-
-def _is_digest(key: Column) -> Column:
-    return key.bitwiseAND(F.lit(2**CHECK_BITS - 1)) == _check(F.shiftrightunsigned(key, CHECK_BITS))
+def _is_digest(cell: Column) -> Column:
+    return (cell != 0) & (cell.bitwiseAND(F.lit(CHECK_MASK)) == _check(F.shiftrightunsigned(cell, CHECK_BITS)))
 
 
 def passage_digests(text: Column) -> Column:
@@ -56,131 +70,127 @@ def passage_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(passages, _digest))
 
 
-def _counted(digests: Column, n: int = 1) -> Column:
-    return F.transform(digests, lambda d: F.struct(F.lit(n).alias("n"), d.alias("key")))
+def _deal(digests: Column, shift: int, bits: int) -> Column:
+    """Deals digests into ``2**bits`` arrays by their bits from ``shift`` on."""
+    values = F.array(*[_long(_signed(value << shift)) for value in range(2**bits)])
+    mask = _long(_signed((2**bits - 1) << shift))
+    return F.transform(values, lambda value: F.filter(digests, lambda d: d.bitwiseAND(mask) == value))
 
 
-def _table(found: Column, cells: Column) -> Column:
-    """The table of digests ``(n, key)``: three arrays of ``(n, key)`` cells.
+def _signed(number: int) -> int:
+    return number - 2**64 if number >= 2**63 else number
 
-    Digests are dealt to stretches of cells first and to single cells then, which
-    takes the square root of the cells in steps for each digest.
-    """
-    third = (cells / 3).cast("int")
-    width = F.ceil(F.sqrt(third)).cast("int")
-    nothing = F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("key"))
-
-    def place(x: Column, shift: Column, size: Column) -> Column:
-        at = F.pmod(F.call_function("shiftright", F.xxhash64(x["key"], size["cells"]), shift), size["third"]).cast("int")
-        return _let(at, lambda at: F.struct(
-            x["n"].alias("n"), x["key"].alias("key"), at.alias("at"), F.floor(at / size["width"]).cast("int").alias("stretch")))
-
-    def cell(near: Column, at: Column) -> Column:
-        return F.aggregate(F.filter(near, lambda x: x["at"] == at), nothing, lambda c, x: F.struct(
-            (c["n"] + x["n"]).alias("n"), c["key"].bitwiseXOR(x["key"]).alias("key")))
 
-    def fill(placed: Column, size: Column) -> Column:
-        last = F.floor((size["third"] - 1) / size["width"]).cast("int")
-        return F.flatten(F.transform(F.sequence(F.lit(0), last), lambda s: _let(
-            F.filter(placed, lambda x: x["stretch"] == s), lambda near: F.transform(
-                F.sequence(s * size["width"], F.least((s + 1) * size["width"], size["third"]) - 1),
-                lambda at: cell(near, at)))))
+def lookup_table(digests: Column) -> Column:
+    """The table of a set of digests: the cells of its three thirds, one after another."""
+    def third(shift: int) -> Column:
+        # Dealt by the upper half of the bits first, a digest is looked at 8 times instead of 16.
+        half = CELL_BITS // 2
+        return F.flatten(F.transform(_deal(digests, shift + half, half), lambda near: F.transform(
+            _deal(near, shift, half), lambda cell: F.aggregate(cell, _long(0), lambda all, d: all.bitwiseXOR(d)))))
 
-    return _let(F.struct(cells.alias("cells"), third.alias("third"), width.alias("width")), lambda size: F.transform(
-        F.array(*map(F.lit, (0, 20, 40))),
-        lambda shift: _let(F.transform(found, lambda x: place(x, shift, size)), lambda placed: fill(placed, size))))
+    return F.concat(*map(third, CELL_SHIFTS))
 
 
-def lookup_table(digests: Column, cells: int = SMALLEST_TABLE) -> Column:
-    """The table of a set of digests: three arrays of ``(n, key)`` cells."""
-    return _table(_counted(digests), F.lit(cells))
+def subtract(one: Column, other: Column) -> Column:
+    """The table of the digests that two tables do not share."""
+    return F.zip_with(one, other, lambda a, b: a.bitwiseXOR(b))
 
 
-def subtract(one: Column, other: Column) -> Column:
-    """The table of what two tables do not share; digests of ``other`` count -1."""
-    cell = lambda a, b: F.struct((a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"))
-    return F.zip_with(one, other, lambda a, b: F.zip_with(a, b, cell))
+def _remove(table: Column, digests: Column) -> Column:
+    """The table without a few of its digests."""
+    def third(number: int, shift: int) -> Column:
+        mask, size = _long((2**CELL_BITS - 1) << shift), 2**CELL_BITS
+        return F.zip_with(
+            F.slice(table, number * size + 1, size), F.array(*[_long(at << shift) for at in range(size)]),
+            lambda cell, at: F.aggregate(F.filter(digests, lambda d: d.bitwiseAND(mask) == at), cell,
+                                         lambda all, d: all.bitwiseXOR(d)))
 
+    return F.concat(*[third(number, shift) for number, shift in enumerate(CELL_SHIFTS)])
 
-def peel(difference: Column, cells: Column) -> Column:
-    """Recovers the digests of a subtracted table: ``array<struct<n, key>>``.
 
-    ``n`` is 1 for a digest of the first table and -1 for one of the second.
-    NULL if peeling gets stuck, which a larger table mends.
-    """
+def peel(difference: Column) -> Column:
+    """Recovers all digests of a subtracted table, or NULL if it holds too many for its cells."""
     def step(state: Column, _: Column) -> Column:
-        alone = F.filter(F.flatten(state["cells"]), lambda c: (F.abs(c["n"]) == 1) & _is_digest(c["key"]))
-        # Keys are told apart as numbers, which takes a hash set instead of comparing all pairs.
-        single = _let(alone, lambda cells: F.concat(*[_counted(F.array_distinct(F.transform(
-            F.filter(cells, lambda c: c["n"] == side), lambda c: c["key"])), side) for side in (1, -1)]))
-
-        def taken(gone: Column) -> Column:
-            return F.when(F.size(gone) == 0, F.struct(
-                state["cells"].alias("cells"), state["found"].alias("found"), F.lit(True).alias("stuck"))
+        def without(single: Column) -> Column:
+            return F.when(F.size(single) == 0, F.struct(
+                state["cells"].alias("cells"), state["found"].alias("found"), F.lit(True).alias("ended"))
             ).otherwise(F.struct(
-                subtract(state["cells"], _table(gone, cells)).alias("cells"),
-                F.concat(state["found"], gone).alias("found"), F.lit(False).alias("stuck")))
+                _remove(state["cells"], single).alias("cells"),
+                F.concat(state["found"], single).alias("found"), F.lit(False).alias("ended")))
 
-        return F.when(state["stuck"], state).otherwise(_let(single, taken))
+        return F.when(state["ended"], state).otherwise(
+            _let(F.array_distinct(F.filter(state["cells"], _is_digest)), without))
 
-    start = F.struct(difference.alias("cells"), F.array().cast(CELLS).alias("found"),
-                     F.lit(False).alias("stuck"))
-    empty = lambda table: F.forall(F.flatten(table), lambda c: (c["n"] == 0) & (c["key"] == 0))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_ROUNDS)), start, step,
-                       lambda end: F.when(empty(end["cells"]), end["found"]))
+    def result(end: Column) -> Column:
+        # A mixed cell that passes for a digest by chance leaves cells filled, or is found twice.
+        whole = F.forall(end["cells"], lambda c: c == 0) & (F.size(F.array_distinct(end["found"])) == F.size(end["found"]))
+        return F.when(whole, end["found"])
 
+    start = F.struct(difference.alias("cells"), _none().alias("found"), F.lit(False).alias("ended"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_ROUNDS)), start, step, result)
 
-def differing_digests(one: Column, other: Column, first_table: Column | None = None,
-                      other_table: Column | None = None) -> Column:
-    """The passage digests that two sets do not share, by subtracting and peeling tables.
 
-    The counts of a table that a difference overfills tell how large it is: their
-    squares add up to about its size in each third.  The next table has twice as
-    many cells, with new cells for every digest, and doubles until peeling
-    succeeds.  Should digests share their cells even in the last one, the sets are
-    compared directly.  Tables of the smallest size can be given if they exist already.
-    """
-    left = lookup_table(one) if first_table is None else first_table
-    right = lookup_table(other) if other_table is None else other_table
-
-    def attempt(sets: Column, cells: Column) -> Column:
-        both = F.concat(_counted(sets["one"]), _counted(sets["other"], -1))
-        return peel(_table(both, cells), cells)
-
-    def larger(sets: Column) -> Column:
-        squares = F.aggregate(F.flatten(sets["difference"]), F.lit(0).cast("bigint"), lambda total, c: total + c["n"].cast("bigint") * c["n"])
-        first = F.greatest(F.lit(3 * SMALLEST_TABLE), F.least(squares * 2 / 3, 2 * (F.size(sets["one"]) + F.size(sets["other"]))))
-        sizes = F.transform(F.sequence(F.lit(0), F.lit(LARGER_TABLES - 1)), lambda k: (3 * F.ceil(first * F.pow(F.lit(2), k) / 3)).cast("int"))
-        return F.aggregate(sizes, F.lit(None).cast(CELLS), lambda found, cells: F.when(
-            found.isNotNull(), found).otherwise(attempt(sets, cells)))
+def _overfull(table: Column) -> Column:
+    """Whether hardly a cell is empty, so that the table holds far more digests than can be peeled."""
+    return F.size(F.filter(table, lambda cell: cell == 0)) < EMPTY_CELLS
 
-    directly = F.concat(_counted(F.array_except(one, other)), _counted(F.array_except(other, one), -1))
-    sets = F.struct(one.alias("one"), other.alias("other"), subtract(left, right).alias("difference"))
-    return F.coalesce(peel(subtract(left, right), F.lit(SMALLEST_TABLE)), _let(sets, larger), directly)
 
+def differing_digests(one: Column, other: Column, one_table: Column, other_table: Column) -> Column:
+    """The digests that only one of two sets holds, given the sets and their tables.
 
-def likeness(one: Column, differing: Column) -> Column:
-    """Share of passages in common, from 0 to 1, given the first set and what differs."""
-    def share(found: Column) -> Column:
-        together = F.size(one) + F.size(F.filter(found, lambda x: x["n"] == -1))
-        return F.when(together == 0, F.lit(1.0)).otherwise((together - F.size(found)) / together)
-
-    return _let(differing, share)
+    The table of a difference is the same whether two tables are subtracted or both
+    sets are put into one table, where shared digests cancel.  The second way is
+    taken for the tables that a stuck one is dealt into: two, or eight if it is
+    overfull.
+    """
+    def deal(state: Column, shift: Column) -> Column:
+        def parts(stuck: Column) -> Column:
+            # Two parts differ in the highest of the bits only.
+            mask = F.when(stuck["overfull"], F.lit(2**DEAL_BITS - 1)).otherwise(F.lit(2**(DEAL_BITS - 1))).cast("bigint")
+            values = F.when(stuck["overfull"], F.array(*map(_long, range(2**DEAL_BITS)))).otherwise(
+                F.array(_long(0), _long(2**(DEAL_BITS - 1))))
+            return _let(F.call_function("shiftleft", mask, shift), lambda mask: F.transform(values, lambda value: _let(
+                F.call_function("shiftleft", value, shift), lambda value: F.filter(
+                    stuck["digests"], lambda d: d.bitwiseAND(mask) == value))))
+
+        def attempt(digests: Column) -> Column:
+            return _let(lookup_table(digests), lambda table: F.struct(
+                digests.alias("digests"), _overfull(table).alias("overfull"), peel(table).alias("found")))
+
+        tried = F.transform(F.flatten(F.transform(state["stuck"], parts)), attempt)
+        return F.when(F.size(state["stuck"]) == 0, state).otherwise(_let(tried, lambda tried: F.struct(
+            F.transform(F.filter(tried, lambda t: t["found"].isNull()), lambda t: F.struct(
+                t["digests"].alias("digests"), t["overfull"].alias("overfull"))).alias("stuck"),
+            F.concat(state["found"], F.flatten(F.transform(
+                F.filter(tried, lambda t: t["found"].isNotNull()), lambda t: t["found"]))).alias("found"))))
+
+    def dealt(table: Column) -> Column:
+        start = F.struct(F.array(F.struct(
+            F.concat(one, other).alias("digests"), _overfull(table).alias("overfull"))).alias("stuck"), _none().alias("found"))
+        return F.aggregate(F.array(*map(F.lit, DEAL_SHIFTS)), start, deal,
+                           lambda end: F.when(F.size(end["stuck"]) == 0, end["found"]))
+
+    # Digests that agree in all bits that deal them are not told apart by any table.
+    directly = F.concat(F.array_except(one, other), F.array_except(other, one))
+    return _let(subtract(one_table, other_table), lambda table: F.coalesce(peel(table), dealt(table), directly))
 
 
 def fingerprint_text(text_hash: Column, table: Column) -> Column:
-    """A fingerprint as text: the hash of the whole text, then every cell's XOR and count."""
+    """A fingerprint as text: the hash of the whole text, then every cell."""
     return F.concat_ws("-", F.hex(text_hash), F.array_join(F.transform(
-        F.flatten(table), lambda c: F.when(c["n"] == 0, F.lit("")).otherwise(F.concat_ws(".", F.hex(c["key"]), c["n"]))), ","))
+        table, lambda c: F.when(c == 0, F.lit("")).otherwise(F.hex(c))), ","))
 
 
 def compare_versions(versions: DataFrame, old: str = "old_text", new: str = "new_text") -> DataFrame:
     """Adds the fingerprints of two text columns, the digests that differ and the likeness.
 
     Added: ``old_fingerprint``, ``new_fingerprint`` (string), ``removed``, ``added``
-    (passage digests only in the old or new text) and ``likeness`` (double).
+    (passage digests only in the old or new text) and ``likeness`` (double), the
+    share of all distinct passages that both texts hold.
     NULL text counts as empty; two texts without passages have likeness 1.
-    Existing columns of those names are replaced.
+    Every row is compared by itself, so repeated rows give repeated results and an
+    empty table an empty one.  Existing columns of those names are replaced.
     """
     row = versions.select(F.struct("*").alias("row"), F.coalesce(old, F.lit("")).alias("a"),
                           F.coalesce(new, F.lit("")).alias("b"))
@@ -189,12 +199,12 @@ def compare_versions(versions: DataFrame, old: str = "old_text", new: str = "new
     row = row.select("*", lookup_table(F.col("a")).alias("table_a"), lookup_table(F.col("b")).alias("table_b"))
     row = row.select("*", differing_digests(F.col("a"), F.col("b"), F.col("table_a"),
                                             F.col("table_b")).alias("found"))
-    only = lambda side: F.transform(F.filter("found", lambda x: x["n"] == side), lambda x: x["key"])
+    together = (F.size("a") + F.size("b") + F.size("found")) / 2
     new_columns = {
         "old_fingerprint": fingerprint_text(F.col("hash_a"), F.col("table_a")),
         "new_fingerprint": fingerprint_text(F.col("hash_b"), F.col("table_b")),
-        "removed": only(1), "added": only(-1),
-        "likeness": likeness(F.col("a"), F.col("found")),
+        "removed": F.array_intersect("a", "found"), "added": F.array_intersect("b", "found"),
+        "likeness": F.when(together == 0, F.lit(1.0)).otherwise((together - F.size("found")) / together),
     }
     kept = [F.col("row")[c].alias(c) for c in versions.columns if c not in new_columns]
     return row.select(*kept, *[c.alias(n) for n, c in new_columns.items()])
