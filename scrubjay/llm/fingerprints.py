@@ -32,8 +32,8 @@ CHECK_MASK = 2**CHECK_BITS - 1
 CELL_SHIFTS = [CHECK_BITS + CELL_BITS * third for third in range(3)]
 DEAL_SHIFTS = list(range(64 - DEAL_BITS, CELL_SHIFTS[-1] + CELL_BITS - 1, -DEAL_BITS))
 PEELING_ROUNDS = 24
-#: A stuck table with fewer empty cells than this, of 48, is dealt into eight instead of two.
-EMPTY_CELLS = 6
+#: A stuck table with fewer empty cells than this, of 48, is dealt into more than two; into four up to so many digests.
+EMPTY_CELLS, FEW_DIGESTS = 6, 80
 
 
 def _let(value: Column, body) -> Column:
@@ -131,9 +131,13 @@ def peel(difference: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_ROUNDS)), start, step, result)
 
 
-def _overfull(table: Column) -> Column:
-    """Whether hardly a cell is empty, so that the table holds far more digests than can be peeled."""
-    return F.size(F.filter(table, lambda cell: cell == 0)) < EMPTY_CELLS
+def _bits_to_deal_by(table: Column, digests: Column) -> Column:
+    """1 to 3 bits, by which the digests of a stuck table are dealt into 2 to 8 tables.
+
+    If hardly a cell is empty, the difference can be as large as the sets are.
+    """
+    empty = F.size(F.filter(table, lambda cell: cell == 0))
+    return F.when(empty >= EMPTY_CELLS, 1).when(F.size(digests) <= FEW_DIGESTS, 2).otherwise(DEAL_BITS)
 
 
 def differing_digests(one: Column, other: Column, one_table: Column, other_table: Column) -> Column:
@@ -141,33 +145,33 @@ def differing_digests(one: Column, other: Column, one_table: Column, other_table
 
     The table of a difference is the same whether two tables are subtracted or both
     sets are put into one table, where shared digests cancel.  The second way is
-    taken for the tables that a stuck one is dealt into: two, or eight if it is
-    overfull.
+    taken for the tables that a stuck one is dealt into.
     """
     def deal(state: Column, shift: Column) -> Column:
         def parts(stuck: Column) -> Column:
-            # Two parts differ in the highest of the bits only.
-            mask = F.when(stuck["overfull"], F.lit(2**DEAL_BITS - 1)).otherwise(F.lit(2**(DEAL_BITS - 1))).cast("bigint")
-            values = F.when(stuck["overfull"], F.array(*map(_long, range(2**DEAL_BITS)))).otherwise(
-                F.array(_long(0), _long(2**(DEAL_BITS - 1))))
+            # Every level has three bits; of these, the highest are used.
+            chosen = [[part << (DEAL_BITS - bits) for part in range(2**bits)] for bits in range(1, DEAL_BITS + 1)]
+            values = F.array(*[F.array(*map(_long, parts)) for parts in chosen])[stuck["bits"] - 1]
+            mask = F.array(*[_long(max(parts)) for parts in chosen])[stuck["bits"] - 1]
             return _let(F.call_function("shiftleft", mask, shift), lambda mask: F.transform(values, lambda value: _let(
                 F.call_function("shiftleft", value, shift), lambda value: F.filter(
                     stuck["digests"], lambda d: d.bitwiseAND(mask) == value))))
 
         def attempt(digests: Column) -> Column:
             return _let(lookup_table(digests), lambda table: F.struct(
-                digests.alias("digests"), _overfull(table).alias("overfull"), peel(table).alias("found")))
+                digests.alias("digests"), _bits_to_deal_by(table, digests).alias("bits"), peel(table).alias("found")))
 
         tried = F.transform(F.flatten(F.transform(state["stuck"], parts)), attempt)
         return F.when(F.size(state["stuck"]) == 0, state).otherwise(_let(tried, lambda tried: F.struct(
             F.transform(F.filter(tried, lambda t: t["found"].isNull()), lambda t: F.struct(
-                t["digests"].alias("digests"), t["overfull"].alias("overfull"))).alias("stuck"),
+                t["digests"].alias("digests"), t["bits"].alias("bits"))).alias("stuck"),
             F.concat(state["found"], F.flatten(F.transform(
                 F.filter(tried, lambda t: t["found"].isNotNull()), lambda t: t["found"]))).alias("found"))))
 
     def dealt(table: Column) -> Column:
-        start = F.struct(F.array(F.struct(
-            F.concat(one, other).alias("digests"), _overfull(table).alias("overfull"))).alias("stuck"), _none().alias("found"))
+        first = _let(F.concat(one, other), lambda both: F.struct(
+            both.alias("digests"), _bits_to_deal_by(table, both).alias("bits")))
+        start = F.struct(F.array(first).alias("stuck"), _none().alias("found"))
         return F.aggregate(F.array(*map(F.lit, DEAL_SHIFTS)), start, deal,
                            lambda end: F.when(F.size(end["stuck"]) == 0, end["found"]))
 
