@@ -390,3 +390,13 @@ def rolling_active_users(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_names(spark: SparkSession, root: str) -> DataFrame:
     return people.similar_names(_tables(spark, root).users)
+
+
+# What the tables hold, declared or not -----------------------------------------
+
+def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    return audit.column_dependencies(_tables(spark, root))
+
+
+def profile_json_paths(spark: SparkSession, root: str) -> DataFrame:
+    return audit.profile_json_paths(_tables(spark, root).users)
