@@ -32,8 +32,8 @@ CHECK_MASK = 2**CHECK_BITS - 1
 CELL_SHIFTS = [CHECK_BITS + CELL_BITS * third for third in range(3)]
 DEAL_SHIFTS = list(range(64 - DEAL_BITS, CELL_SHIFTS[-1] + CELL_BITS - 1, -DEAL_BITS))
 PEELING_ROUNDS = 24
-#: A stuck table with fewer empty cells than this, of 48, is dealt into eight instead of two.
-EMPTY_CELLS = 6
+#: A stuck table with fewer empty cells than this, of 48, is dealt into four instead of two, and from so many digests on into eight.
+EMPTY_CELLS, MANY_DIGESTS = 6, 100
 
 
 def _let(value: Column, body) -> Column:
@@ -81,13 +81,24 @@ def _signed(number: int) -> int:
     return number - 2**64 if number >= 2**63 else number
 
 
+def _places(shift: int, bits: int) -> Column:
+    """All values of ``bits`` bits, from ``shift`` on."""
+    return F.array(*[_long(at << shift) for at in range(2**bits)])
+
+
+def _mix(cell: Column, digests: Column, shift: int, bits: int, at: Column) -> Column:
+    """``cell`` XOR all digests whose bits from ``shift`` on equal ``at``."""
+    mask = _long((2**bits - 1) << shift)
+    return F.aggregate(digests, cell, lambda all, d: F.when(d.bitwiseAND(mask) == at, all.bitwiseXOR(d)).otherwise(all))
+
+
 def lookup_table(digests: Column) -> Column:
     """The table of a set of digests: the cells of its three thirds, one after another."""
     def third(shift: int) -> Column:
         # Dealt by the upper half of the bits first, a digest is looked at 8 times instead of 16.
         half = CELL_BITS // 2
         return F.flatten(F.transform(_deal(digests, shift + half, half), lambda near: F.transform(
-            _deal(near, shift, half), lambda cell: F.aggregate(cell, _long(0), lambda all, d: all.bitwiseXOR(d)))))
+            _places(shift, half), lambda at: _mix(_long(0), near, shift, half, at))))
 
     return F.concat(*map(third, CELL_SHIFTS))
 
@@ -100,11 +111,8 @@ def subtract(one: Column, other: Column) -> Column:
 def _remove(table: Column, digests: Column) -> Column:
     """The table without a few of its digests."""
     def third(number: int, shift: int) -> Column:
-        mask, size = _long((2**CELL_BITS - 1) << shift), 2**CELL_BITS
-        return F.zip_with(
-            F.slice(table, number * size + 1, size), F.array(*[_long(at << shift) for at in range(size)]),
-            lambda cell, at: F.aggregate(F.filter(digests, lambda d: d.bitwiseAND(mask) == at), cell,
-                                         lambda all, d: all.bitwiseXOR(d)))
+        return F.zip_with(F.slice(table, number * 2**CELL_BITS + 1, 2**CELL_BITS), _places(shift, CELL_BITS),
+                          lambda cell, at: _mix(cell, digests, shift, CELL_BITS, at))
 
     return F.concat(*[third(number, shift) for number, shift in enumerate(CELL_SHIFTS)])
 
@@ -131,9 +139,10 @@ def peel(difference: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_ROUNDS)), start, step, result)
 
 
-def _overfull(table: Column) -> Column:
-    """Whether hardly a cell is empty, so that the table holds far more digests than can be peeled."""
-    return F.size(F.filter(table, lambda cell: cell == 0)) < EMPTY_CELLS
+def _step(table: Column, digests: Column) -> Column:
+    """How far apart the values of the dealing bits are at which a stuck table's parts begin."""
+    overfull = F.size(F.filter(table, lambda cell: cell == 0)) < EMPTY_CELLS
+    return F.when(~overfull, 2**(DEAL_BITS - 1)).when(F.size(digests) < MANY_DIGESTS, 2).otherwise(1).cast("bigint")
 
 
 def differing_digests(one: Column, other: Column, one_table: Column, other_table: Column) -> Column:
@@ -141,33 +150,32 @@ def differing_digests(one: Column, other: Column, one_table: Column, other_table
 
     The table of a difference is the same whether two tables are subtracted or both
     sets are put into one table, where shared digests cancel.  The second way is
-    taken for the tables that a stuck one is dealt into: two, or eight if it is
-    overfull.
+    taken for the tables that a stuck one is dealt into: two, or four or eight if it
+    is overfull.
     """
     def deal(state: Column, shift: Column) -> Column:
         def parts(stuck: Column) -> Column:
-            # Two parts differ in the highest of the bits only.
-            mask = F.when(stuck["overfull"], F.lit(2**DEAL_BITS - 1)).otherwise(F.lit(2**(DEAL_BITS - 1))).cast("bigint")
-            values = F.when(stuck["overfull"], F.array(*map(_long, range(2**DEAL_BITS)))).otherwise(
-                F.array(_long(0), _long(2**(DEAL_BITS - 1))))
+            mask = _long(2**DEAL_BITS) - stuck["step"]
+            values = F.sequence(_long(0), _long(2**DEAL_BITS - 1), stuck["step"])
             return _let(F.call_function("shiftleft", mask, shift), lambda mask: F.transform(values, lambda value: _let(
                 F.call_function("shiftleft", value, shift), lambda value: F.filter(
                     stuck["digests"], lambda d: d.bitwiseAND(mask) == value))))
 
         def attempt(digests: Column) -> Column:
             return _let(lookup_table(digests), lambda table: F.struct(
-                digests.alias("digests"), _overfull(table).alias("overfull"), peel(table).alias("found")))
+                digests.alias("digests"), _step(table, digests).alias("step"), peel(table).alias("found")))
 
         tried = F.transform(F.flatten(F.transform(state["stuck"], parts)), attempt)
         return F.when(F.size(state["stuck"]) == 0, state).otherwise(_let(tried, lambda tried: F.struct(
             F.transform(F.filter(tried, lambda t: t["found"].isNull()), lambda t: F.struct(
-                t["digests"].alias("digests"), t["overfull"].alias("overfull"))).alias("stuck"),
+                t["digests"].alias("digests"), t["step"].alias("step"))).alias("stuck"),
             F.concat(state["found"], F.flatten(F.transform(
                 F.filter(tried, lambda t: t["found"].isNotNull()), lambda t: t["found"]))).alias("found"))))
 
     def dealt(table: Column) -> Column:
-        start = F.struct(F.array(F.struct(
-            F.concat(one, other).alias("digests"), _overfull(table).alias("overfull"))).alias("stuck"), _none().alias("found"))
+        both = F.concat(one, other)
+        start = F.struct(F.array(F.struct(both.alias("digests"), _step(table, both).alias("step"))).alias("stuck"),
+                         _none().alias("found"))
         return F.aggregate(F.array(*map(F.lit, DEAL_SHIFTS)), start, deal,
                            lambda end: F.when(F.size(end["stuck"]) == 0, end["found"]))
 
