@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.schemas import LOOKUP_KEYS, SCHEMAS, SECRET_COLUMNS, Tables
+from scrubjay.sources.store import CommitConflict, Entry, Store, new_attempt
 
 
 def layout_path(root: str, table: str, key: str) -> str:
@@ -54,6 +55,35 @@ def lookup(spark: SparkSession, root: str, table: str, key: str, value) -> DataF
             .where(F.col(key) == F.lit(value)))
 
 
+def write_published_layouts(store: Store, name: str = "published") -> DataFrame:
+    """Lays out the latest published tables and records the layouts under the same version number.
+
+    Returns what :func:`write_lookup_layouts` does.  If another writer recorded layouts of
+    this version first, lookups use those.
+    """
+    version, attempt = store.latest(name), new_attempt()
+    root = f"{store.root}/layouts/{version.number:012d}-{attempt}"
+    written = write_lookup_layouts(store.tables_of(version), root)
+    entries = [Entry(f"{r['table_name']}.{r['key_column']}", [root], r["rows_written"]) for r in written.collect()]
+    try:
+        store.commit(f"{name}-layouts", version.number, attempt, entries)
+    except CommitConflict:
+        pass
+    return written
+
+
+def lookup_published(store: Store, table: str, key: str, value, name: str = "published") -> DataFrame:
+    """Rows of a published table whose ``key`` equals ``value``, read from the layout of its current version.
+
+    Layouts are written only if this version has none yet.
+    """
+    while True:
+        layouts = store.latest(f"{name}-layouts")
+        if layouts is not None and layouts.number >= store.latest(name).number:
+            return lookup(store.spark, layouts.entries[f"{table}.{key}"].paths[0], table, key, value)
+        write_published_layouts(store, name)
+
+
 # Join keys of the lookups: users by id, the child tables by user_id.
 JOIN_KEYS = (("users", "id"), ("user_roles", "user_id"), ("user_divisions", "user_id"),
              ("user_logs", "user_id"), ("auth", "id"))

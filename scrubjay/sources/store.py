@@ -199,6 +199,10 @@ class Store:
         version = self.latest(name)
         if version is None:
             raise FileNotFoundError(f"nothing published under {self.root}")
+        return self.tables_of(version)
+
+    def tables_of(self, version: Version) -> Tables:
+        """The five tables of a published version."""
         return Tables.from_dict({t: self.read(version.entries[t], SCHEMAS[t])
                                  for t in TABLE_NAMES})
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scrubjay.plans import changes, cleaning, etl, increment, ingest, people
 from scrubjay.session import run_dir, stage
-from scrubjay.sources.layout import lookup, write_lookup_layouts
+from scrubjay.sources.layout import lookup_published, write_lookup_layouts
 from scrubjay.sources.store import Entry, Store, rows_written
 from scrubjay.sources.tables import load_tables, read_incoming_logs, table_path
 
@@ -82,11 +82,15 @@ def merge_duplicate_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_by_key(spark: SparkSession, root: str, table: str = "user_logs", key: str = "user_id",
-                  value=1001) -> DataFrame:
-    """Lays the tables out for lookups and reads the rows of one key from the layout."""
-    folder = run_dir(spark, "layout")
-    write_lookup_layouts(load_tables(spark, root), folder, ((table, key),))
-    return lookup(spark, folder, table, key, value)
+                  value=1001, store_root: str | None = None) -> DataFrame:
+    """The rows of one key, read from the layout of the published tables' current version.
+
+    Without an existing store the tables are published as they are and laid out first.
+    """
+    store = Store(spark, store_root or run_dir(spark, "lookup"))
+    if store_root is None:
+        store.publish(load_tables(spark, root))
+    return lookup_published(store, table, key, value)
 
 
 def clean_increment(spark: SparkSession, root: str, since: dt.datetime = dt.datetime(2025, 12, 1),

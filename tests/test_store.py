@@ -131,3 +131,19 @@ def test_join_layout_gives_the_same_lookups(spark, sf001):
         lookups.user_profile(t).collect())
     assert as_multiset(lookups.user_child_counts(bucketed).collect()) == as_multiset(
         lookups.user_child_counts(t).collect())
+
+
+def test_lookups_write_a_layout_once_for_each_version(spark, sf001):
+    from scrubjay.schemas import LOOKUP_KEYS
+    from scrubjay.store_jobs import lookup_by_key
+
+    t, store = load_tables(spark, sf001), Store(spark, fresh("lookups"))
+    store.publish(t)
+    for table, key in LOOKUP_KEYS:
+        value = t.get(table).where(f"{key} IS NOT NULL").select(F.max(key)).first()[0]
+        found = lookup_by_key(spark, sf001, table, key, value, store.root)
+        assert sorted(map(str, found.collect())) == sorted(map(str, t.get(table).where(F.col(key) == value).collect()))
+    assert [version for version, _ in store.history("published-layouts")] == [1] * len(LOOKUP_KEYS)
+    store.publish(t.with_tables(user_logs=t.user_logs.where("user_id <> 7")))
+    assert lookup_by_key(spark, sf001, value=7, store_root=store.root).isEmpty()
+    assert {version for version, _ in store.history("published-layouts")} == {1, 2}
