@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scrubjay.plans import audit, cleaning, quality
 from scrubjay.schemas import SCHEMAS, TABLE_NAMES, Tables
-from scrubjay.sources.layout import write_join_layout, write_lookup_layouts
+from scrubjay.sources.layout import write_join_layout, write_published_layouts
 from scrubjay.sources.store import Entry, Store, new_attempt
 
 
@@ -117,7 +117,7 @@ def run_etl(spark: SparkSession, tables: Tables, store_root: str,
         "duplicate_usernames_sample_after": quality.duplicate_usernames_sample(published.users),
     }
     layouts = f"{store.root}/layouts/{version:012d}-{run}"
-    tasks = [lambda: write_lookup_layouts(published, layouts)]
+    tasks = [lambda: write_published_layouts(store)]
     if join_layout_buckets:
         tasks.append(lambda: write_join_layout(published, f"{layouts}/joins",
                                                f"scrubjay_published_{run}", join_layout_buckets))

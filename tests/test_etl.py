@@ -41,3 +41,5 @@ def test_run_etl_publishes_the_clean_and_reruns_the_same(spark, odd):
     assert second == first
     assert store.latest("published").number == 2
     assert all(not r["created"] for r in store.backup(t).collect())
+    # Lookups find layouts of the tables that are current now.
+    assert store.latest("published-layouts").number == 2
