@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def stretch_of(time: str, hours: int) -> Column:
+def stretch_of(time: Column | str, hours: int) -> Column:
     """The number of the stretch of ``hours`` that ``time`` (without a zone) lies in."""
-    return F.floor(F.unix_micros(F.col(time).cast("timestamp")) / (hours * 3_600_000_000))
+    return F.floor((F.unix_date(F.to_date(time)) * 24 + F.hour(time)) / hours)
 
 
 def latest_before(rows: DataFrame, events: DataFrame, key: str, time: str, values: list[str], tie: str,
@@ -53,20 +53,26 @@ def sessions(rows: DataFrame, key: str, time: str, pause: str, hours: int = 24)
     """Rows of each key that follow one another within ``pause``: ``key``, ``start``, ``end`` and ``rows``.
 
     ``pause`` is an interval such as ``30 minutes``.  Rows without a key or a time
-    belong to no session.  Sessions are found within stretches of time first and then
-    joined; a key has no more of them than pauses fit into its time.
+    belong to no session.  Sessions are found within stretches of time first; then those
+    that are near the edge of their stretch are joined.  A task reads its rows in order
+    and holds no table of them, so it needs little memory however many there are.
     """
     gap = F.expr(f"interval {pause}")
 
-    def islands(df: DataFrame, within: list[str], start: str, end: str, count: Column) -> DataFrame:
-        order = Window.partitionBy(*within).orderBy(start, end)
-        upto = order.rowsBetween(Window.unboundedPreceding, -1)
-        opens = F.coalesce(F.col(start) > F.max(end).over(upto) + gap, F.lit(True))
-        return df.withColumn("__opens", opens.cast("int")).withColumn("__session", F.sum("__opens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))) \
-            .groupBy(*within, "__session").agg(F.min(start).alias("start"), F.max(end).alias("end"), count.alias("rows")).drop("__session")
+    def islands(df: DataFrame, within: list[str], end: Column, count: Column) -> DataFrame:
+        order = Window.partitionBy(*within).orderBy("start")
+        marked = df.select("*", F.coalesce(F.col("start") > F.lag(end).over(order) + gap, F.lit(True)).alias("__opens"),
+                           F.coalesce(F.lead("start").over(order) > end + gap, F.lit(True)).alias("__closes"),
+                           F.sum(count).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__upto"))
+        # A session is told by its last row: both values below only grow, so the greatest so far is that of its first row.
+        opened = lambda value: F.max(F.when(F.col("__opens"), value)).over(order)
+        return marked.select(*within, opened(F.col("start")).alias("__start"), end.alias("end"), "__closes",
+                             (F.col("__upto") - opened(F.col("__upto") - count)).alias("rows")) \
+            .where("__closes").select(*within, F.col("__start").alias("start"), "end", "rows")
 
-    # Rows of one time are one row with a count, so bursts shrink before anything is sorted.
-    held = rows.where(F.col(key).isNotNull() & F.col(time).isNotNull()).groupBy(key, F.col(time).alias("start")).agg(F.count("*").alias("rows")) \
-        .withColumn("end", F.col("start")).withColumn("__part", stretch_of("start", hours))
-    local = islands(held, [key, "__part"], "start", "end", F.sum("rows")).drop("__part")
-    return islands(local, [key], "start", "end", F.sum("rows"))
+    held = rows.where(F.col(key).isNotNull() & F.col(time).isNotNull()) \
+        .select(key, F.col(time).alias("start"), stretch_of(time, hours).alias("__part"))
+    local = islands(held, [key, "__part"], F.col("start"), F.lit(1))
+    inside = (stretch_of(F.col("start") - gap, hours) == F.col("__part")) & (stretch_of(F.col("end") + gap, hours) == F.col("__part"))
+    edges = local.withColumn("__part", F.when(~inside, F.lit(None)).otherwise(F.col("__part")))
+    return islands(edges, [key, "__part"], F.col("end"), F.col("rows")).drop("__part")

@@ -55,6 +55,12 @@ def test_sessions_equal_brute_force_however_time_is_cut(spark):
         assert [list(r) for r in cut] == expected
 
 
+def test_sessions_hold_no_table_of_rows_in_memory(spark, capsys):
+    timelines.user_sessions(frame(spark, "user_logs", made_up_logs(random.Random(5), 20))).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Aggregate" not in plan
+
+
 def test_active_users_equal_brute_force(spark):
     logs = made_up_logs(random.Random(3), 25, days=150) + [dict(id=99, user_id=None, created_at=START)]
     active = {(r["user_id"], r["created_at"].date()) for r in logs if r["user_id"] and r["created_at"]}
