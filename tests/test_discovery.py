@@ -1,12 +1,15 @@
 """Undeclared keys and rules, and the paths of free-form documents.  All rows are made up."""
 
+import datetime as dt
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import Row
 
 from scrubjay import jobs
 from scrubjay.functions.json_text import typed_paths
+from scrubjay.operators import dependencies
 from scrubjay.operators.dependencies import column_dependencies
 from scrubjay.plans import audit
 from scrubjay.schemas import SCHEMAS, SECRET_COLUMNS
@@ -48,6 +51,15 @@ def test_dependencies_equal_the_definition(spark, odd, name):
     assert len(found) == len(set(found)) and set(found) == plain_dependencies(df.collect(), columns)
 
 
+def test_narrow_tables_are_counted_without_a_stored_copy(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "stage", None)
+    texts = ["", "x" * 15, "x" * 16, "é" * 8, None]
+    times = [dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(1970, 1, 1), dt.datetime(1970, 1, 1, 0, 0, 0, 1), None]
+    rows = [Row(n=n % 3 - 1 or None, text=texts[n % 7 % 5], at=times[n % 11 % 4]) for n in range(60)]
+    found = column_dependencies(spark.createDataFrame(rows, "n long, text string, at timestamp_ntz"), ["n", "text", "at"])
+    assert set(found) == plain_dependencies(rows, ["n", "text", "at"])
+
+
 def test_dependencies_of_all_tables(spark):
     t = tables(spark, user_roles=[{"id": 1, "user_id": 1, "role": "admin", "created_at": T1},
                                   {"id": 2, "user_id": 1, "role": "admin", "created_at": T2}])
