@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -135,7 +135,8 @@ def _small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[p
             at = end
 
 
-def _encode_batches(path: str):
+def _encode_batches(path: str, dropped: Sequence[str] = ("text",)):
+    """Adds ``ids``, a few texts at a time, so that neither side holds the tokens of a whole batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(path)
         for batch in _small_batches(batches, "text"):
@@ -143,8 +144,8 @@ def _encode_batches(path: str):
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             values = pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in batch.schema.names if c != "text"), pa.ListArray.from_arrays(ends, values)],
-                [*(c for c in batch.schema.names if c != "text"), "ids"])
+                [*(batch.column(c) for c in batch.schema.names if c not in dropped), pa.ListArray.from_arrays(ends, values)],
+                [*(c for c in batch.schema.names if c not in dropped), "ids"])
     return run
 
 
@@ -160,17 +161,13 @@ def encode_documents(docs: DataFrame, ranks: str | None = None, piece: int = PIE
     kind = docs.schema["doc_id"].dataType.simpleString()
     short = texts.where(F.length("text") <= piece).mapInArrow(_encode_batches(path), f"doc_id {kind}, ids array<int>")
 
+    # Cut before they are dealt out, so that no piece drags its whole text along.
+    starts = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / piece).cast("int"))
     pieces = texts.where(F.length("text") > piece) \
-        .select("doc_id", F.xxhash64("text").alias("text_hash"), "text", F.explode(F.sequence(
-            F.lit(0), F.floor((F.length("text") - 1) / piece).cast("int"))).alias("piece")) \
-        .select("doc_id", "text_hash", "piece", F.substring("text", F.col("piece") * piece + 1, F.lit(piece)).alias("text")) \
+        .select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.transform(
+            starts, lambda n: F.substring("text", n * piece + 1, F.lit(piece)))).alias("piece", "text")) \
         .repartition("doc_id", "text_hash", "piece")
 
-    def encode_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = Codec(path)
-        for rows in batches:
-            yield rows.assign(ids=[codec.encode(t) for t in rows["text"]])
-
     loaded: list[Codec] = []  # once per task, not per document
 
     def join_pieces(rows: pd.DataFrame) -> pd.DataFrame:
@@ -182,7 +179,7 @@ def encode_documents(docs: DataFrame, ranks: str | None = None, piece: int = PIE
         ids = codec.join_pieces(rows["text"].to_list(), rows["ids"].to_list())
         return pd.DataFrame({"doc_id": [rows["doc_id"].iloc[0]] * copies, "ids": [ids] * copies})
 
-    encoded = pieces.mapInPandas(encode_pieces, f"doc_id {kind}, text_hash bigint, piece int, text string, ids array<int>")
+    encoded = pieces.mapInArrow(_encode_batches(path, dropped=()), f"doc_id {kind}, text_hash bigint, piece int, text string, ids array<int>")
     long = encoded.groupBy("doc_id", "text_hash").applyInPandas(join_pieces, f"doc_id {kind}, ids array<int>")
     return short.unionByName(long)
 
